@@ -1,0 +1,57 @@
+"""Approximate most-frequent keys in one bounded-memory pass (Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters while it streams its Arrow
+batches: a batch's exact counts are merged into the counters and, when more
+than ``capacity`` remain, the ``(capacity + 1)``-th largest count is subtracted
+from all of them and non-positive ones are dropped. Such summaries are
+mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): the per-task
+summaries are summed by a group-by whose input is at most
+``capacity x tasks`` rows. Every estimate is an undercount by at most
+``N / (capacity + 1)`` where ``N`` is the number of input rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(keys: Sequence[str], capacity: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: pa.Table | None = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            counted = pa.Table.from_batches([batch]).group_by(list(keys)).aggregate([([], "count_all")])
+            counted = counted.rename_columns([*keys, "n"])
+            if counters is not None:
+                counted = pa.concat_tables([counters, counted]).group_by(list(keys)).aggregate([("n", "sum")])
+                counted = counted.rename_columns([*keys, "n"])
+            if counted.num_rows > capacity:
+                ordered = pc.sort_indices(counted, sort_keys=[("n", "descending")])
+                cut = counted["n"].take(ordered)[capacity].as_py()
+                shrunk = pc.subtract(counted["n"], pa.scalar(cut, counted["n"].type))
+                counted = counted.set_column(counted.schema.get_field_index("n"), "n", shrunk)
+                counted = counted.filter(pc.greater(counted["n"], 0))
+            counters = counted
+        if counters is not None and counters.num_rows:
+            for b in counters.combine_chunks().to_batches():
+                yield b
+    return run
+
+
+def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int = 10, capacity: int = 2000,
+                  estimate: str = "n_est") -> DataFrame:
+    """The ``k`` keys with the largest estimated counts: ``*keys, <estimate>``.
+
+    ``capacity`` counters per task bound the error by ``N / (capacity + 1)``.
+    """
+    sel = df.select(*keys)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sel.schema.fields) + ", n bigint"
+    partial = sel.mapInArrow(_summaries(list(keys), capacity), schema)
+    merged = partial.groupBy(*keys).agg(F.sum("n").alias(estimate))
+    return merged.orderBy(F.desc(estimate), *[F.asc(c) for c in keys]).limit(k)
