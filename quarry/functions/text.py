@@ -10,12 +10,13 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A word is a maximal run of Unicode letters; digits, apostrophes and marks split words.
 WORD_PATTERN = r"\p{L}+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form of each string; NULL stays NULL."""
     return text.str.normalize("NFC")

@@ -18,7 +18,7 @@ def _non_missing(df: DataFrame, name: str) -> F.Column:
     dtype = df.schema[name].dataType
     col = F.col(f"`{name}`")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.count(F.when(~F.isnan(col), F.lit(1)))
+        return F.count(F.when(col.isNotNull() & ~F.isnan(col), F.lit(1)))
     return F.count(col)
 
 

@@ -91,9 +91,9 @@ def station_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
 def rides_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Hires per ISO weekday and hour of start, with the members' share."""
     h = hires_of(spark, folder)
-    member = F.when(F.col("member_type") == "member", 1.0).otherwise(0.0)
+    members = F.count(F.when(F.col("member_type") == "member", 1))
     return h.groupBy(iso_weekday("start_ts").alias("weekday"), F.hour("start_ts").cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n_trips"), F.avg(member).alias("member_share"))
+        F.count(F.lit(1)).alias("n_trips"), (members / F.count(F.lit(1))).cast("double").alias("member_share"))
 
 
 # ---------------------------------------------------------------- durations
