@@ -43,3 +43,21 @@ def daypart(ts: Column | str, parts=DAYPARTS, other: str = NIGHT) -> Column:
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     expr = expr.when(hour.isNotNull(), F.lit(other)) if expr is not None else F.when(hour.isNotNull(), F.lit(other))
     return expr
+
+
+def _ntz_epoch() -> Column:
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the instant with the same wall clock in UTC (independent of the session zone).
+
+    Streaming watermarks and windows need instants; this keeps the conversion
+    exact across daylight-saving changes of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _ntz_epoch(), _c(ts)))
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """The inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(ts)), _ntz_epoch())
