@@ -7,9 +7,9 @@ or after it. Features use orders before the cutoff only:
 * ``recency_days`` - days from the latest such order to the cutoff;
 * ``spend``        - total price of those orders' lines (each line once).
 
-Plan: line prices are reduced per order on the ``order_id`` partitioning and
-joined to de-duplicated headers (co-partitioned), then one shuffle on
-``customer_id`` builds the feature table. Fitting is MLlib's distributed
+Plan: line prices are de-duplicated by ``line_id``, reduced per order with
+map-side partial sums and joined to de-duplicated headers; one more shuffle on
+``customer_id`` (of per-order rows) builds the feature table. Fitting is MLlib's distributed
 L-BFGS over standardised features.
 """
 
@@ -19,11 +19,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.kpi import MONEY_SUM
-from quarry.plans.sales import distinct_lines_by_order, sales_tables
+from quarry.plans.sales import distinct_lines, sales_tables
 from quarry.plans.sales_quality import output_folder
 
 CUTOFF = "2024-10-01 00:00:00"
@@ -37,7 +37,7 @@ def churn_feature_table(lines: DataFrame, orders: DataFrame, cutoff: str = CUTOF
     headers = (orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
                .select("order_id", "customer_id", "order_ts")
                .dropDuplicates(["order_id"]))
-    spend = (distinct_lines_by_order(lines.select("order_id", "line_id", "total_price"))
+    spend = (distinct_lines(lines.select("order_id", "line_id", "total_price"))
              .groupBy("order_id").agg(F.sum("total_price").alias("order_spend")))
     joined = headers.join(spend, "order_id", "left")
     before = F.col("order_ts") < cut
@@ -83,7 +83,6 @@ def coefficients(model: PipelineModel, spark: SparkSession) -> DataFrame:
     coef = model.stages[-1].coefficients.toArray().tolist()
     rows = [(f, float(c)) for f, c in zip(FEATURES, coef)]
     df = spark.createDataFrame(rows, "feature string, coefficient double")
-    from pyspark.sql import Window
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc(F.abs("coefficient")))).cast("int"))
 
 

@@ -49,6 +49,6 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str, rsd: fl
 def approx_order_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 95th percentile of order value per store (rank error 1/accuracy)."""
     q = F.percentile_approx(F.col("revenue").cast("double"), [0.25, 0.5, 0.75, 0.95], accuracy)
-    return (order_totals_of(spark, folder).where(F.col("revenue").isNotNull())
+    return (order_totals_of(spark, folder, header=("store_id",)).where(F.col("revenue").isNotNull())
             .groupBy("store_id").agg(q.alias("q"))
             .select("store_id", *[F.col("q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75", "p95"))]))

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_name, month_name
-from quarry.operators.kpi import kpis, money_sum, per_order
-from quarry.plans.sales import (distinct_lines_by_order, in_period, known_item_lines, order_headers, pizza_metrics,
-                                sales_tables)
+from quarry.operators.kpi import kpis, money_sum
+from quarry.plans.sales import in_period, order_items, pizza_metrics, regroup, sales_tables
 from quarry.plans.sales_quality import output_folder
 
 FINDING_SCHEMA = "finding string, value_text string, value_number double"
@@ -40,10 +39,8 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
     Five KPIs, best and worst pizza by revenue, units and orders, peak weekday
     and month by orders, and top category and size by revenue.
     """
-    headers = order_headers(orders).where(in_period("order_ts", start, months))
-    deduped = distinct_lines_by_order(known_item_lines(lines, menu))
-    sold = deduped.join(headers.select("order_id"), "order_id", "left_semi")
-    per = per_order(sold).join(headers, "order_id")
+    items = order_items(lines, orders, menu).where(in_period("order_ts", start, months))
+    per = regroup(items, ["order_id", "order_ts"])
 
     k = kpis(per)
     kpi_rows = k.select(F.explode(F.array(*[
@@ -52,7 +49,7 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
         for name in ("total_revenue", "avg_order_value", "total_units", "total_orders", "avg_units_per_order")
     ])).alias("f")).select("f.*")
 
-    pm = pizza_metrics(sold)
+    pm = pizza_metrics(items)
     name = F.col("pizza_name")
     rows = [kpi_rows]
     for metric, label in (("total_revenue", "revenue"), ("total_units", "units"), ("total_orders", "orders")):
@@ -63,9 +60,9 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
     rows.append(top_one(by_weekday, "peak_weekday", F.col("day_name"), "n"))
     by_month = per.groupBy(month_name("order_ts").alias("month_name")).agg(F.count(F.lit(1)).alias("n"))
     rows.append(top_one(by_month, "peak_month", F.col("month_name"), "n"))
-    by_category = sold.groupBy("category").agg(money_sum("total_price").alias("revenue"))
+    by_category = items.groupBy("category").agg(money_sum("revenue").alias("revenue"))
     rows.append(top_one(by_category, "top_category", F.col("category"), "revenue"))
-    by_size = sold.groupBy("item_size").agg(money_sum("total_price").alias("revenue"))
+    by_size = items.groupBy("item_size").agg(money_sum("revenue").alias("revenue"))
     rows.append(top_one(by_size, "top_size", F.col("item_size"), "revenue"))
 
     out = rows[0]

@@ -4,19 +4,26 @@ A *sales line* is an order line, once per ``line_id``, whose order has a header
 (one per ``order_id``) and whose ``item_id`` - trimmed, case ignored - is on the
 menu. Lines without a header or with an unknown item drop out.
 
-Plan shape (the same for every report here):
+Plan shape, chosen so that no key - a hot order, a hot item, or one line re-sent
+a million times - concentrates raw rows in one task:
 
-1. lines join the menu on the normalised item id. The menu is a fixed dimension
-   table; the planner broadcasts it when its size is under
+1. lines join the menu's ids on the normalised item id. The menu is a fixed
+   dimension table; the planner broadcasts it while it is under
    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-2. lines are hash-partitioned by ``order_id`` once. Dropping re-sent copies
-   (``order_id, line_id``) and reducing to one row per order both reuse that
-   partitioning, so neither adds a shuffle.
-3. headers are de-duplicated by ``order_id`` (one shuffle) and joined on the
-   same partitioning: a shuffle-free sort-merge join of two co-partitioned sides.
-
-Reports on order attributes (day, month, store) then aggregate per-order rows,
-so the big join carries one row per order rather than per line.
+2. re-sent copies are dropped as whole-row duplicates (hashed on all columns,
+   so the key is balanced; copies collapse in map-side partial aggregation
+   before the shuffle).
+3. lines are reduced to one row per (order, item) with revenue, units and line
+   count. Map-side partial aggregation means a hot order or item only ever
+   shuffles one small row per task.
+4. those narrow rows join the de-duplicated headers on ``order_id``, and menu
+   attributes (name, category, size, ingredients) are attached afterwards by a
+   dimension join, so strings never travel through the big shuffles.
+
+Every report aggregates the (order, item) rows further; order counts are counts
+of per-order rows, so no distinct aggregate is planned. Line-grain outputs
+(the extract itself) join de-duplicated lines to headers, where adaptive
+execution splits a skewed order's partition.
 """
 
 from __future__ import annotations
@@ -27,11 +34,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_name, daypart, iso_weekday, month_name, month_start
-from quarry.operators.kpi import contributions, item_metrics, kpis, money_sum, per_order, rank_items
+from quarry.operators.kpi import contributions, kpis, money_sum, rank_items
 from quarry.sources.tables import read_table
 
 HEADER_COLUMNS = ("order_id", "order_ts", "store_id", "customer_id")
-MENU_COLUMNS = ("item_id", "pizza_name", "category", "item_size", "ingredients")
+ITEM_COLUMNS = ("menu_item_id", "item_name", "category", "item_size", "ingredients")
 
 
 def item_key(col: str | Column) -> Column:
@@ -51,63 +58,81 @@ def order_headers(orders: DataFrame) -> DataFrame:
     return orders.select(*HEADER_COLUMNS).dropDuplicates(["order_id"])
 
 
+def menu_items(menu: DataFrame) -> DataFrame:
+    """Menu attributes keyed by the menu's own item id."""
+    return menu.select(F.col("item_id").alias("menu_item_id"), F.col("pizza_name").alias("item_name"),
+                       "category", "item_size", "ingredients")
+
+
 def known_item_lines(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Lines whose item is on the menu, with the menu's item attributes."""
-    m = menu.select(
-        F.col("item_id").alias("menu_item_id"),
-        item_key("item_id").alias("_item_key"),
-        F.col("pizza_name").alias("item_name"),
-        "category",
-        "item_size",
-        "ingredients",
-    )
+    """Lines whose item is on the menu, with the menu's item id as ``menu_item_id``."""
+    m = menu.select(F.col("item_id").alias("menu_item_id"), item_key("item_id").alias("_item_key"))
     return lines.join(m, item_key(lines["item_id"]) == m["_item_key"], "inner").drop("_item_key")
 
 
-def distinct_lines_by_order(lines: DataFrame) -> DataFrame:
-    """Lines hash-partitioned by ``order_id``, each ``line_id`` once.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each line once.
 
-    Re-sent copies of a line are identical, so ``(order_id, line_id)`` identifies
-    a line and the de-duplication reuses the ``order_id`` partitioning.
+    Re-sent copies of a line are identical rows, so distinct whole rows are
+    distinct ``line_id``s. Grouping on all columns keeps the de-duplication a
+    key-only hash aggregate (keeping "first" values of string columns would
+    force a sort-based one), and copies collapse map-side before the shuffle.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_id"])
+    return lines.dropDuplicates()
 
 
 def sales_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Sales lines at line grain with header and menu attributes."""
-    deduped = distinct_lines_by_order(known_item_lines(lines, menu))
-    return deduped.join(order_headers(orders), "order_id", "inner")
+    deduped = distinct_lines(known_item_lines(lines, menu))
+    return deduped.join(order_headers(orders), "order_id", "inner").join(menu_items(menu), "menu_item_id")
 
 
-def order_totals(lines: DataFrame, orders: DataFrame, menu: DataFrame,
-                 by: Sequence[str | Column] = ()) -> DataFrame:
-    """One row per order (and line-level group ``by``) with revenue, units and header attributes.
+def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes: bool = True) -> DataFrame:
+    """One row per order and menu item: ``revenue``, ``units``, ``n_lines`` and header columns.
 
-    Lines are reduced per order before the join with headers.
+    With ``attributes`` the menu's name, category, size and ingredients are
+    attached (a dimension join after the aggregation). Sums over no non-NULL
+    values are NULL, as in SQL.
     """
-    deduped = distinct_lines_by_order(known_item_lines(lines, menu))
-    return per_order(deduped, by).join(order_headers(orders), "order_id", "inner")
+    per_item = (distinct_lines(known_item_lines(lines, menu).select("line_id", "order_id", "menu_item_id",
+                                                                     "quantity", "total_price"))
+                .groupBy("order_id", "menu_item_id")
+                .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"),
+                     F.count(F.lit(1)).alias("n_lines")))
+    items = per_item.join(order_headers(orders), "order_id", "inner")
+    return items.join(menu_items(menu), "menu_item_id") if attributes else items
+
+
+def regroup(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """Sum ``revenue``, ``units`` and ``n_lines`` of pre-aggregated rows per ``keys``."""
+    return rows.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"),
+                                   F.sum("n_lines").alias("n_lines"))
 
 
-def sold_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """Sales lines without header attributes: known-item lines, once each, whose order has a header.
+def order_totals(lines: DataFrame, orders: DataFrame, menu: DataFrame, by: Sequence[str] = (),
+                 header: Sequence[str] = ("order_ts", "store_id", "customer_id")) -> DataFrame:
+    """One row per order (and item-level group ``by``) with revenue, units, lines and ``header`` columns.
 
-    A semi join on the ``order_id`` partitioning; header copies need no de-duplication.
+    Header columns are grouping keys (they are constant within an order), so
+    only the ones a report names are read, and filters on them reach the
+    header scan. The (order, item) rows arrive partitioned by ``order_id`` after
+    the header join, so this grouping adds no shuffle of its own.
     """
-    deduped = distinct_lines_by_order(known_item_lines(lines, menu))
-    return deduped.join(orders.select("order_id"), "order_id", "left_semi")
+    attributes = any(c in ITEM_COLUMNS[1:] for c in by)
+    return regroup(order_items(lines, orders, menu, attributes=attributes), ["order_id", *header, *by])
 
 
-def sold_lines_of(spark: SparkSession, folder: str) -> DataFrame:
-    return sold_lines(*sales_tables(spark, folder))
+def order_items_of(spark: SparkSession, folder: str) -> DataFrame:
+    return order_items(*sales_tables(spark, folder))
 
 
 def sales_lines_of(spark: SparkSession, folder: str) -> DataFrame:
     return sales_lines(*sales_tables(spark, folder))
 
 
-def order_totals_of(spark: SparkSession, folder: str, by: Sequence[str | Column] = ()) -> DataFrame:
-    return order_totals(*sales_tables(spark, folder), by=by)
+def order_totals_of(spark: SparkSession, folder: str, by: Sequence[str] = (),
+                    header: Sequence[str] = ("order_ts", "store_id", "customer_id")) -> DataFrame:
+    return order_totals(*sales_tables(spark, folder), by=by, header=header)
 
 
 # ---------------------------------------------------------------- extraction
@@ -143,7 +168,7 @@ def reporting_period_2024(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All five KPIs over every sales line, whatever its order time."""
-    return kpis(order_totals_of(spark, folder))
+    return kpis(order_totals_of(spark, folder, header=()))
 
 
 def total_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,23 +193,25 @@ def avg_units_per_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The five KPIs per calendar month of ``order_ts`` (NULL times form one row)."""
-    return kpis(order_totals_of(spark, folder).withColumn("month", month_start("order_ts")), ["month"])
+    return kpis(order_totals_of(spark, folder, header=("order_ts",)).withColumn("month", month_start("order_ts")),
+                ["month"])
 
 
 def kpi_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The five KPIs per calendar date of ``order_ts`` (NULL times form one row)."""
-    return kpis(order_totals_of(spark, folder).withColumn("order_date", F.to_date("order_ts")), ["order_date"])
+    return kpis(order_totals_of(spark, folder, header=("order_ts",)).withColumn("order_date", F.to_date("order_ts")),
+                ["order_date"])
 
 
 def kpi_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """The five KPIs per store of the order."""
-    return kpis(order_totals_of(spark, folder), ["store_id"])
+    return kpis(order_totals_of(spark, folder, header=("store_id",)), ["store_id"])
 
 
 # ---------------------------------------------------------------- orders over time
 
 def _orders_by(spark: SparkSession, folder: str, cols: Sequence[Column]) -> DataFrame:
-    totals = order_totals_of(spark, folder)
+    totals = order_totals_of(spark, folder, header=("order_ts",))
     return totals.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_orders"))
 
 
@@ -213,30 +240,30 @@ def orders_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units, orders and revenue share per menu category."""
-    return contributions(order_totals_of(spark, folder, ["category"]), "category")
+    return contributions(order_totals_of(spark, folder, ["category"], header=()), "category")
 
 
 def sales_by_size(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units, orders and revenue share per item size."""
-    return contributions(order_totals_of(spark, folder, ["item_size"]), "item_size")
+    return contributions(order_totals_of(spark, folder, ["item_size"], header=()), "item_size")
 
 
 def sales_rollup_category_size(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and orders per category and size, with category subtotals and a grand total.
 
-    Each line is expanded to its three levels before the per-order reduction, so
-    the order counts of every level stay distinct and the expansion reuses the
-    ``order_id`` partitioning.
+    Each (order, item) row is expanded to its three levels before the per-order
+    reduction, so the order counts of every level stay distinct and the
+    expansion reuses the ``order_id`` partitioning.
     """
-    deduped = sold_lines_of(spark, folder)
+    items = order_items_of(spark, folder)
     null = F.lit(None).cast("string")
     levels = F.array(
         F.struct(F.lit("category_size").alias("level"), F.col("category").alias("c"), F.col("item_size").alias("s")),
         F.struct(F.lit("category").alias("level"), F.col("category").alias("c"), null.alias("s")),
         F.struct(F.lit("total").alias("level"), null.alias("c"), null.alias("s")),
     )
-    expanded = deduped.select("order_id", "quantity", "total_price", F.inline(levels))
-    return (per_order(expanded, ["level", "c", "s"])
+    expanded = items.select("order_id", "revenue", "units", "n_lines", F.inline(levels))
+    return (regroup(expanded, ["order_id", "level", "c", "s"])
             .groupBy("level", "c", "s")
             .agg(money_sum("revenue").alias("total_revenue"), F.sum("units").alias("total_units"),
                  F.count(F.lit(1)).alias("total_orders"))
@@ -246,13 +273,16 @@ def sales_rollup_category_size(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- item rankings
 
-def pizza_metrics(sold: DataFrame) -> DataFrame:
-    """Revenue, units and distinct orders per pizza name, all sizes pooled."""
-    return item_metrics(sold, "item_name").withColumnRenamed("item_name", "pizza_name")
+def pizza_metrics(items: DataFrame) -> DataFrame:
+    """Revenue, units and distinct orders per pizza name (all sizes pooled) from (order, item) rows."""
+    per_order_pizza = regroup(items, ["order_id", "item_name"])
+    return per_order_pizza.groupBy(F.col("item_name").alias("pizza_name")).agg(
+        money_sum("revenue").alias("total_revenue"), F.sum("units").alias("total_units"),
+        F.count(F.lit(1)).alias("total_orders"))
 
 
 def _pizza_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return pizza_metrics(sold_lines_of(spark, folder))
+    return pizza_metrics(order_items_of(spark, folder))
 
 
 def _ranked(spark, folder, metric, ascending):

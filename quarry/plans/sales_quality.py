@@ -7,8 +7,9 @@ Each ``line_id`` is classified once, with the first reason that applies:
 * ``bad_quantity`` - ``quantity`` is NULL or not positive;
 * ``no_price``     - ``total_price`` is NULL.
 
-Lines are hash-partitioned by ``order_id`` once; de-duplication, the header
-lookup and the orphan aggregation all reuse that partitioning.
+Lines are de-duplicated by ``line_id`` (a balanced key); orphan lines are
+reduced per order before the anti join with headers, so a hot order only
+shuffles partial aggregates.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.kpi import money_sum
-from quarry.plans.sales import distinct_lines_by_order, item_key, order_headers, sales_tables
+from quarry.plans.sales import distinct_lines, item_key, order_headers, sales_tables
 from quarry.session import checkpoint_root
 
 REASONS = ("no_order", "unknown_item", "bad_quantity", "no_price")
@@ -38,7 +39,7 @@ def classify_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> Data
     m = menu.select(item_key("item_id").alias("_item_key"), F.col("item_id").alias("menu_item_id"),
                     F.col("pizza_name").alias("item_name"), "category", "item_size")
     headers = order_headers(orders).select("order_id", "order_ts", F.lit(True).alias("_has_order"))
-    deduped = distinct_lines_by_order(lines)
+    deduped = distinct_lines(lines)
     joined = (deduped.join(headers, "order_id", "left")
               .join(m, item_key(deduped["item_id"]) == m["_item_key"], "left"))
     reason = reject_reason(F.col("_has_order").isNotNull(), F.col("_item_key").isNotNull(),
@@ -57,13 +58,13 @@ def order_line_validation(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that have lines but no header, with what their lines would add."""
     lines, orders, _ = sales_tables(spark, folder)
-    orphans = distinct_lines_by_order(lines).join(orders.select("order_id"), "order_id", "left_anti")
-    return orphans.groupBy("order_id").agg(
+    per_order = distinct_lines(lines).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("quantity").alias("total_units"),
         money_sum("total_price").alias("line_revenue"),
         F.min("added_at").alias("first_added_at"),
     )
+    return per_order.join(orders.select("order_id"), "order_id", "left_anti")
 
 
 CLEAN_COLUMNS = ("line_id", "order_id", "order_ts", "item_id", "item_name", "category", "item_size", "quantity",

@@ -1,7 +1,7 @@
 """Menu, trend and coverage reports over sales lines.
 
-All reports build on :mod:`quarry.plans.sales`, so lines are shuffled once by
-``order_id`` and reduced per order (or per order and item) before anything else.
+All reports build on the (order, item) rows of :mod:`quarry.plans.sales`: lines
+are de-duplicated and reduced per order and item before anything else.
 Rolling windows are computed by fanning each daily row out to the seven days it
 contributes to and summing per target day - a distributed aggregation - rather
 than a global ordered window, so no single task sees the whole calendar.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import month_start
 from quarry.operators.kpi import MONEY_SUM, money_sum
-from quarry.plans.sales import order_totals_of, sales_tables, sold_lines_of, pizza_metrics, in_period
+from quarry.plans.sales import in_period, order_items_of, order_totals_of, pizza_metrics, sales_tables
 
 
 # ---------------------------------------------------------------- menu
@@ -24,7 +24,7 @@ def item_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
     The ranking windows run over one row per pizza name, a menu-sized table.
     """
-    m = pizza_metrics(sold_lines_of(spark, folder))
+    m = pizza_metrics(order_items_of(spark, folder))
     for metric, rank in (("total_revenue", "revenue_rank"), ("total_units", "units_rank"),
                          ("total_orders", "orders_rank")):
         m = m.withColumn(rank, F.rank().over(Window.orderBy(F.desc_nulls_last(metric))).cast("int"))
@@ -38,9 +38,9 @@ def category_top_items(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     A per-category window limited to ``k`` rows (planned as a window group limit,
     so each task keeps at most ``k`` rows per category before the final sort).
     """
-    per_pizza = (sold_lines_of(spark, folder)
+    per_pizza = (order_items_of(spark, folder)
                  .groupBy("category", F.col("item_name").alias("pizza_name"))
-                 .agg(money_sum("total_price").alias("total_revenue")))
+                 .agg(money_sum("revenue").alias("total_revenue")))
     w = Window.partitionBy("category").orderBy(F.desc_nulls_last("total_revenue"), F.asc("pizza_name"))
     return (per_pizza.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
@@ -49,9 +49,9 @@ def category_top_items(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 def size_mix_by_pizza(spark: SparkSession, folder: str) -> DataFrame:
     """Per pizza and size: units and the size's share of the pizza's units."""
-    per_size = (sold_lines_of(spark, folder)
+    per_size = (order_items_of(spark, folder)
                 .groupBy(F.col("item_name").alias("pizza_name"), "item_size")
-                .agg(F.sum("quantity").alias("units")))
+                .agg(F.sum("units").alias("units")))
     pizza_units = F.sum("units").over(Window.partitionBy("pizza_name"))
     share = F.when(pizza_units != 0, F.try_divide(F.col("units").cast("double"), pizza_units.cast("double")))
     return per_size.select("pizza_name", "item_size", "units", share.alias("unit_share"))
@@ -64,7 +64,7 @@ def ingredient_demand(spark: SparkSession, folder: str) -> DataFrame:
     to the item's distinct ingredients.
     """
     _, _, menu = sales_tables(spark, folder)
-    per_item = (order_totals_of(spark, folder, ["menu_item_id"])
+    per_item = (order_totals_of(spark, folder, ["menu_item_id"], header=("order_ts",))
                 .where(F.col("order_ts").isNotNull())
                 .groupBy("menu_item_id", month_start("order_ts").alias("month"))
                 .agg(F.sum("units").alias("units"), F.sum("n_lines").alias("n_lines")))
@@ -78,7 +78,7 @@ def ingredient_demand(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- trends
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return (order_totals_of(spark, folder)
+    return (order_totals_of(spark, folder, header=("order_ts",))
             .where(F.col("order_ts").isNotNull())
             .groupBy(month_start("order_ts").alias("month"))
             .agg(money_sum("revenue").alias("revenue")))
@@ -114,7 +114,7 @@ def day_calendar(daily: DataFrame, day: str) -> DataFrame:
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue on a gap-free calendar with a trailing seven-day total."""
-    daily = (order_totals_of(spark, folder)
+    daily = (order_totals_of(spark, folder, header=("order_ts",))
              .where(F.col("order_ts").isNotNull())
              .groupBy(F.to_date("order_ts").alias("order_date"))
              .agg(money_sum("revenue").alias("revenue")))
@@ -130,7 +130,7 @@ def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_coverage(spark: SparkSession, folder: str, start: str = "2024-01-01", months: int = 12) -> DataFrame:
     """Days of each month of the reporting period with and without sales lines."""
-    observed = (order_totals_of(spark, folder)
+    observed = (order_totals_of(spark, folder, header=("order_ts",))
                 .where(in_period("order_ts", start, months))
                 .select(F.to_date("order_ts").alias("d")).distinct()
                 .groupBy(F.trunc("d", "month").alias("month_start"))

@@ -21,11 +21,14 @@ def test_bike_preparation_is_one_projection(spark, tiny):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_kpis_scan_each_table_once_and_shuffle_lines_once(spark, tiny):
+def test_kpis_scan_each_table_once_and_pre_aggregate_per_order_item(spark, tiny):
     text = plan(sales.kpi_summary(spark, tiny))
     header = text.split("\n\n")[0]
     assert header.count("Scan parquet") == 3
-    assert text.count("hashpartitioning(order_id") == 2
+    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert any("line_id" in line for line in shuffles)
+    assert any(line.startswith("Arguments: hashpartitioning(order_id#") and "menu_item_id" in line for line in shuffles)
+    assert "SortAggregate" not in text
     assert "count(distinct" not in text.lower()
 
 
