@@ -103,7 +103,7 @@ def bike_findings(hours: DataFrame, trips: DataFrame, stations: DataFrame) -> Da
         rows.append(top_one(per, finding, F.col("label"), "mean_rides",
                             tie=F.element_at(_code_order(mapping), F.col("label"))))
 
-    h = hires(trips)
+    h = hires(trips, ["start_station_id", "end_station_id"])
     names = stations.select("station_id", "station_name")
     starts = h.groupBy(F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("n"))
     best_start = starts.orderBy(F.desc("n"), F.asc("station_id")).limit(1).join(names, "station_id", "left")

@@ -1,7 +1,7 @@
 """The bike hire feed: de-duplication, flows, durations, routes, feed quality and cleaning.
 
 The feed re-sends some hires as exact copies, so reports first keep each
-``rental_id`` once (one shuffle on ``rental_id``, with map-side partial
+``rental_id`` once (one shuffle of the needed columns, with map-side partial
 de-duplication). Station lookups join ``bike_stations``, a fixed dimension table
 that the planner broadcasts under ``spark.sql.autoBroadcastJoinThreshold``.
 Station counts aggregate partially before their shuffle, so the hub station
@@ -10,6 +10,8 @@ Station counts aggregate partially before their shuffle, so the hub station
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +32,20 @@ def stations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bike_stations")
 
 
-def hires(raw: DataFrame) -> DataFrame:
-    """Each ``rental_id`` once (re-sent copies are identical)."""
-    return raw.dropDuplicates(["rental_id"])
+def hires(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each ``rental_id`` once, with ``columns`` (all by default).
+
+    Re-sent copies are identical rows, so distinct rows of ``rental_id`` plus
+    the needed columns are distinct hires. Grouping on the columns themselves
+    keeps the de-duplication a key-only hash aggregate, lets the scan read only
+    those columns, and collapses copies map-side before the shuffle.
+    """
+    cols = list(raw.columns) if columns is None else ["rental_id", *[c for c in columns if c != "rental_id"]]
+    return raw.select(*cols).dropDuplicates()
 
 
-def hires_of(spark: SparkSession, folder: str) -> DataFrame:
-    return hires(trips(spark, folder))
+def hires_of(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return hires(trips(spark, folder), columns)
 
 
 # ---------------------------------------------------------------- routes and flows
@@ -49,7 +58,7 @@ def route_counts(h: DataFrame) -> DataFrame:
 
 def popular_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent origin-destination pairs with canonical station names."""
-    top = (route_counts(hires_of(spark, folder))
+    top = (route_counts(hires_of(spark, folder, ["start_station_id", "end_station_id"]))
            .orderBy(F.desc("n_trips"), F.asc("origin_id"), F.asc("destination_id")).limit(k))
     names = stations(spark, folder).select("station_id", "station_name")
     o = names.select(F.col("station_id").alias("origin_id"), F.col("station_name").alias("origin_name"))
@@ -66,14 +75,14 @@ def approx_top_routes(spark: SparkSession, folder: str, k: int = 10, capacity: i
     With ``capacity`` counters each estimate undercounts by at most
     ``N / (capacity + 1)`` routes; 2000 keeps that under 0.05% of all hires.
     """
-    h = hires_of(spark, folder).where(F.col("end_station_id").isNotNull())
+    h = hires_of(spark, folder, ["start_station_id", "end_station_id"]).where(F.col("end_station_id").isNotNull())
     routes = h.select(F.col("start_station_id").alias("origin_id"), F.col("end_station_id").alias("destination_id"))
     return heavy_hitters(routes, ["origin_id", "destination_id"], k=k, capacity=capacity, estimate="n_trips_est")
 
 
 def station_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Departures, arrivals and net flow per station, in one pass over the hires."""
-    h = hires_of(spark, folder)
+    h = hires_of(spark, folder, ["start_station_id", "end_station_id"])
     moves = h.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
         F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
@@ -90,7 +99,7 @@ def station_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def rides_by_hour_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Hires per ISO weekday and hour of start, with the members' share."""
-    h = hires_of(spark, folder)
+    h = hires_of(spark, folder, ["start_ts", "member_type"])
     members = F.count(F.when(F.col("member_type") == "member", 1))
     return h.groupBy(iso_weekday("start_ts").alias("weekday"), F.hour("start_ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_trips"), (members / F.count(F.lit(1))).cast("double").alias("member_share"))
@@ -103,7 +112,7 @@ def valid_duration() -> F.Column:
 
 
 def trip_duration_by_station(spark: SparkSession, folder: str) -> DataFrame:
-    h = hires_of(spark, folder)
+    h = hires_of(spark, folder, ["start_station_id", "duration_s"])
     v = valid_duration()
     return (h.groupBy("start_station_id")
             .agg(F.count(F.lit(1)).alias("n_trips"), F.count(v).alias("n_valid"),
@@ -113,7 +122,7 @@ def trip_duration_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_trip_duration_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of valid durations per start station (rank error 1/accuracy)."""
-    h = hires_of(spark, folder).where(F.col("duration_s") >= 0)
+    h = hires_of(spark, folder, ["start_station_id", "duration_s"]).where(F.col("duration_s") >= 0)
     q = F.percentile_approx("duration_s", [0.5, 0.9], accuracy)
     return (h.groupBy("start_station_id")
             .agg(F.count(F.lit(1)).alias("n_valid"), q.alias("q"))
@@ -130,7 +139,7 @@ def trip_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_trip_arrivals(spark: SparkSession, folder: str, late_hours: int = 24) -> DataFrame:
     """Hires reaching the feed more than a day after they ended (or started, if never returned)."""
-    h = hires_of(spark, folder)
+    h = hires_of(spark, folder, ["start_ts", "end_ts", "loaded_at"])
     delay = F.timestamp_diff("MICROSECOND", F.coalesce("end_ts", "start_ts"), F.col("loaded_at"))
     return (h.select(F.to_date("start_ts").alias("start_date"), delay.alias("delay"))
             .groupBy("start_date")
@@ -147,7 +156,7 @@ def station_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     Occurrences are first counted per distinct (station, typed name), so the
     Unicode normalisation runs once per distinct spelling, not once per hire.
     """
-    h = hires_of(spark, folder)
+    h = hires_of(spark, folder, ["start_station_id", "start_station_name", "end_station_id", "end_station_name"])
     occ = h.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("start_station_name").alias("typed")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("end_station_name").alias("typed")),
