@@ -1,13 +1,15 @@
 """Hire-feed streams: hourly hires per station and sliding one-hour departure counts.
 
 The feed is read in arrival order. Re-sent copies are dropped by a stateful
-de-duplication on ``(rental_id, start time)`` with a watermark on start time:
-state for a hire is kept until the watermark passes its start, ``lateness``
-behind the latest start seen. A copy arriving later than that is discarded as
-late, so it is never counted twice; an original hire arriving more than
-``lateness`` after newer hires would be discarded too, so ``lateness`` must
-exceed the feed's delivery delay (the default, 30 days, is three times the
-longest delay in the feed's contract).
+de-duplication on ``rental_id`` and counted per (station, window) by a stateful
+aggregation. By default neither has a watermark: every hire id and every
+window's count stay in the state store (RocksDB, on executor disk, partitioned
+by key), so a hire or a copy arriving any time later is still counted exactly
+once, in the window it started in.
+
+With ``lateness`` (such as ``"30 days"``) both operators are watermarked on
+start time and their state is bounded, at the price of dropping rows that
+arrive more than ``lateness`` behind the newest start seen.
 
 Counts per (station, window) are emitted in ``update`` mode and merged into a
 Parquet table partitioned by the window's month (:func:`quarry.streaming.sinks.merge_by_key`),
@@ -25,7 +27,7 @@ from quarry.session import ship_package
 from quarry.sources.tables import BIKE_TRIPS_SCHEMA
 from quarry.streaming.sinks import merge_by_key
 
-LATENESS = "30 days"
+LATENESS: str | None = None
 
 
 def hire_feed(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -35,13 +37,15 @@ def hire_feed(spark: SparkSession, source: str, max_files_per_trigger: int = 1)
             .parquet(source))
 
 
-def distinct_hires(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each hire once, with ``event_time``, the start as an instant for watermarking."""
-    events = feed.withColumn("event_time", ntz_to_instant("start_ts")).withWatermark("event_time", lateness)
-    return events.dropDuplicates(["rental_id", "event_time"])
+def distinct_hires(feed: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
+    """Each hire once, with ``event_time``, the start as an instant (windows need instants)."""
+    events = feed.withColumn("event_time", ntz_to_instant("start_ts"))
+    if lateness is None:
+        return events.dropDuplicates(["rental_id"])
+    return events.withWatermark("event_time", lateness).dropDuplicates(["rental_id", "event_time"])
 
 
-def hourly_station_hires(feed: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def hourly_station_hires(feed: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
     """Hires and electric hires per start station and hour of start (a streaming aggregate)."""
     h = distinct_hires(feed, lateness)
     g = h.groupBy("start_station_id", F.window("event_time", "1 hour").alias("w")).agg(
@@ -52,7 +56,7 @@ def hourly_station_hires(feed: DataFrame, lateness: str = LATENESS) -> DataFrame
                     month_start(start).alias("window_month"))
 
 
-def sliding_station_departures(feed: DataFrame, lateness: str = LATENESS, length: str = "1 hour",
+def sliding_station_departures(feed: DataFrame, lateness: str | None = LATENESS, length: str = "1 hour",
                                every: str = "15 minutes") -> DataFrame:
     """Departures per start station in windows of ``length`` starting every ``every`` (a streaming aggregate)."""
     h = distinct_hires(feed, lateness)
@@ -71,7 +75,7 @@ def _run(counts: DataFrame, output: str, checkpoint: str, keys, until_caught_up:
     return writer.start()
 
 
-def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str = LATENESS,
+def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str | None = LATENESS,
                        max_files_per_trigger: int = 1, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with hourly hires per station from the feed at ``source``."""
     counts = hourly_station_hires(hire_feed(spark, source, max_files_per_trigger), lateness)
@@ -79,7 +83,7 @@ def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def start_station_departures(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             lateness: str = LATENESS, max_files_per_trigger: int = 1,
+                             lateness: str | None = LATENESS, max_files_per_trigger: int = 1,
                              until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with sliding one-hour departures per station."""
     counts = sliding_station_departures(hire_feed(spark, source, max_files_per_trigger), lateness)

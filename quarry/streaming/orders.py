@@ -1,20 +1,22 @@
 """Daily sales KPIs kept current from streams of order headers and order lines.
 
 Headers and lines arrive as two append-only feeds. A stream-stream inner join
-matches each line to its header whichever arrives first; both sides are
-watermarked on their arrival time and the join only pairs rows that arrived
-within ``lateness`` of each other, so join state is bounded. The menu is a
-static table (stream-static join).
+matches each line to its header whichever arrives first, however far apart
+they arrive: by default the join keeps every row in the state store (RocksDB,
+on executor disk, partitioned by ``order_id``). With ``lateness`` both sides are
+watermarked on arrival time and only rows arriving within ``lateness`` of each
+other are paired, which bounds the state. The menu is a static table
+(stream-static join).
 
 Distinct order counts cannot be kept by a streaming aggregate, so each
 micro-batch (``foreachBatch``):
 
 1. appends its joined sales lines to a line store partitioned by order month;
-2. recomputes the five KPIs for every date of the months it touched from the
-   store (a literal filter on the partition column prunes the scan),
-   de-duplicating re-sent lines and headers by ``line_id``;
-3. overwrites those months' partitions of the KPI table (dynamic partition
-   overwrite).
+2. recomputes the five KPIs for exactly the dates it touched from the store (a
+   literal filter on the month partitions prunes the scan, one on the dates
+   the rows), dropping re-sent lines and headers as duplicate rows;
+3. merges those dates' rows into the month-partitioned KPI table
+   (:func:`quarry.streaming.sinks.merge_by_key`).
 
 A replayed micro-batch appends lines that the recount drops as copies and
 rewrites the same KPI values, so restarts neither lose nor double-count rows.
@@ -31,9 +33,9 @@ from quarry.operators.kpi import kpis, per_order
 from quarry.plans.sales import item_key
 from quarry.session import ship_package
 from quarry.sources.tables import PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
-from quarry.streaming.sinks import partition_filter, touched_partitions
+from quarry.streaming.sinks import merge_by_key, partition_filter, touched_partitions
 
-LATENESS = "30 days"
+LATENESS: str | None = None
 KPI_TABLE_COLUMNS = ("order_date", "total_revenue", "avg_order_value", "total_units", "total_orders",
                      "avg_units_per_order")
 
@@ -48,17 +50,19 @@ def order_feeds(spark: SparkSession, orders_source: str, lines_source: str,
     return orders, lines
 
 
-def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame,
+                         lateness: str | None = LATENESS) -> DataFrame:
     """Lines joined to their header and to a known menu item, as a stream."""
-    o = (orders.select(F.col("order_id").alias("h_order_id"), "order_ts",
-                       ntz_to_instant("synced_at").alias("h_arrival"))
-         .withWatermark("h_arrival", lateness))
-    ln = (lines.select("line_id", "order_id", "item_id", "quantity", "total_price",
-                       ntz_to_instant("added_at").alias("l_arrival"))
-          .withWatermark("l_arrival", lateness))
-    matched = ln.join(o, F.expr(
-        f"order_id = h_order_id AND l_arrival BETWEEN h_arrival - INTERVAL {lateness} "
-        f"AND h_arrival + INTERVAL {lateness}"))
+    o = orders.select(F.col("order_id").alias("h_order_id"), "order_ts",
+                      ntz_to_instant("synced_at").alias("h_arrival"))
+    ln = lines.select("line_id", "order_id", "item_id", "quantity", "total_price",
+                      ntz_to_instant("added_at").alias("l_arrival"))
+    if lateness is None:
+        matched = ln.join(o, ln["order_id"] == o["h_order_id"])
+    else:
+        matched = ln.withWatermark("l_arrival", lateness).join(o.withWatermark("h_arrival", lateness), F.expr(
+            f"order_id = h_order_id AND l_arrival BETWEEN h_arrival - INTERVAL {lateness} "
+            f"AND h_arrival + INTERVAL {lateness}"))
     m = menu.select(item_key("item_id").alias("_k"))
     known = matched.join(m, item_key(matched["item_id"]) == m["_k"], "inner")
     return known.select("line_id", "order_id", "order_ts", "quantity", "total_price",
@@ -66,25 +70,34 @@ def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame, l
 
 
 def daily_kpis(lines: DataFrame) -> DataFrame:
-    """The five KPIs per order date from stored sales lines (re-sent copies dropped by ``line_id``)."""
-    once = lines.dropDuplicates(["line_id"])
+    """The five KPIs per order date from stored sales lines (re-sent copies dropped as whole-row duplicates)."""
+    once = lines.dropDuplicates()
     return kpis(per_order(once, ["order_month", "order_date"]), ["order_month", "order_date"])
 
 
 def refresh_daily_kpis(store: str, output: str):
-    """A ``foreachBatch`` function: store the batch's lines, recount the dates they touch."""
+    """A ``foreachBatch`` function: store the batch's lines, recount the dates they touch, merge those dates."""
+    merge = merge_by_key(output, ["order_date"], "order_month")
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.repartition("order_month").write.mode("append").partitionBy("order_month").parquet(store)
-        stored = spark.read.parquet(store)
-        affected = stored.where(partition_filter(stored["order_month"], touched_partitions(batch, "order_month")))
-        (daily_kpis(affected).repartition("order_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(output))
+        batch = batch.persist()
+        try:
+            batch.repartition("order_month").write.mode("append").partitionBy("order_month").parquet(store)
+            stored = spark.read.parquet(store)
+            months = touched_partitions(batch, "order_month")
+            dates = touched_partitions(batch, "order_date")
+            affected = (stored.where(partition_filter(stored["order_month"], months))
+                        .where(partition_filter(stored["order_date"], dates)))
+            merge(daily_kpis(affected), batch_id)
+        finally:
+            batch.unpersist()
     return refresh
 
 
 def start_daily_order_kpis(spark: SparkSession, orders_source: str, lines_source: str, menu: DataFrame, store: str,
-                           output: str, checkpoint: str, lateness: str = LATENESS, max_files_per_trigger: int = 1,
+                           output: str, checkpoint: str, lateness: str | None = LATENESS,
+                           max_files_per_trigger: int = 1,
                            until_caught_up: bool = True) -> StreamingQuery:
     """Keep the daily KPI table at ``output`` current from the two feeds."""
     orders, lines = order_feeds(spark, orders_source, lines_source, max_files_per_trigger)
