@@ -1,4 +1,4 @@
-"""The bike preparation notebook as Spark jobs: read exports, prepare, write for BI tools.
+"""Bike-share preparation end to end as Spark jobs: read exports, prepare, write for BI tools.
 
 * :func:`prepare_export_workbooks` - zipped CSV exports -> prepared rows with a
   time-ordered row index -> xlsx workbooks (sheet ``Data``) -> rows read back.
@@ -68,5 +68,5 @@ def workbook_export(spark: SparkSession, folder: str) -> DataFrame:
 def prepared_table_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The prepared bike table written as headered CSV files (the folder is replaced); returns the rows read back."""
     out = output_folder(spark, "prepared_table_csv_export", folder)
-    write_csv(prepare_bike_share(read_table(spark, folder, "bike_hours")), out)
+    write_csv(prepare_bike_share(read_table(spark, folder, "bike_hours")), out, mode="overwrite")
     return read_csv(spark, out, PREPARED_SCHEMA)

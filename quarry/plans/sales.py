@@ -37,7 +37,7 @@ from quarry.functions.calendar import day_name, daypart, iso_weekday, month_name
 from quarry.operators.kpi import contributions, kpis, money_sum, rank_items
 from quarry.sources.tables import read_table
 
-HEADER_COLUMNS = ("order_id", "order_ts", "store_id", "customer_id")
+HEADER_COLUMNS = ("order_id", "order_ts", "store_id", "customer_id", "channel")
 ITEM_COLUMNS = ("menu_item_id", "item_name", "category", "item_size", "ingredients")
 
 

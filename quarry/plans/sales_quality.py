@@ -72,10 +72,10 @@ CLEAN_COLUMNS = ("line_id", "order_id", "order_ts", "item_id", "item_name", "cat
 
 
 def write_clean_sales(lines: DataFrame, orders: DataFrame, menu: DataFrame, clean_path: str,
-                      quarantine_path: str) -> None:
+                      quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write accepted lines to ``clean_path`` and rejected ones, with their reason, to ``quarantine_path``.
 
-    Both writes replace what was there, so a rerun never appends. Every distinct
+    With ``mode="overwrite"`` both writes replace what was there, so a rerun never appends. Every distinct
     ``line_id`` lands in exactly one of the two tables. The classification is
     persisted for the two writes; lost blocks are recomputed from the inputs.
     """
@@ -83,11 +83,11 @@ def write_clean_sales(lines: DataFrame, orders: DataFrame, menu: DataFrame, clea
     try:
         (classified.where(F.col("reason").isNull())
          .select(*[F.col("menu_item_id").alias("item_id") if c == "item_id" else F.col(c) for c in CLEAN_COLUMNS])
-         .write.mode("overwrite").parquet(clean_path))
+         .write.mode(mode).parquet(clean_path))
         (classified.where(F.col("reason").isNotNull())
          .select("line_id", "order_id", "line_no", F.col("item_id"), "quantity", "unit_price", "total_price",
                  "added_at", "reason")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode(mode).parquet(quarantine_path))
     finally:
         classified.unpersist()
 
@@ -101,5 +101,6 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
 def sales_clean_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the order lines into a typed sales table (and a quarantine table); returns the clean table."""
     out = output_folder(spark, "sales_clean_extract", folder)
-    write_clean_sales(*sales_tables(spark, folder), clean_path=f"{out}/clean", quarantine_path=f"{out}/quarantine")
+    write_clean_sales(*sales_tables(spark, folder), clean_path=f"{out}/clean", quarantine_path=f"{out}/quarantine",
+                      mode="overwrite")
     return spark.read.parquet(f"{out}/clean")

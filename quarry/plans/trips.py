@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,21 +187,21 @@ def classify_hires(raw: DataFrame) -> DataFrame:
     return h.withColumn("reason", reason)
 
 
-def write_clean_trips(raw: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_clean_trips(raw: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write de-duplicated possible hires to ``clean_path`` and impossible ones to ``quarantine_path``.
 
-    Durations are recomputed from the timestamps in whole seconds. Both writes
-    replace their folders, so a rerun over the same feed changes nothing.
+    Durations are recomputed from the timestamps in whole seconds. With
+    ``mode="overwrite"`` both writes replace their folders, so a rerun over the
+    same feed changes nothing.
     """
-    from pyspark import StorageLevel
     classified = classify_hires(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")).cast("bigint")
         (classified.where(F.col("reason").isNull())
          .select(*[duration.alias(c) if c == "duration_s" else F.col(c) for c in CLEAN_TRIP_COLUMNS])
-         .write.mode("overwrite").parquet(clean_path))
+         .write.mode(mode).parquet(clean_path))
         (classified.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.mode(mode).parquet(quarantine_path))
     finally:
         classified.unpersist()
 
@@ -208,5 +209,5 @@ def write_clean_trips(raw: DataFrame, clean_path: str, quarantine_path: str) ->
 def bike_trips_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the hire feed into a hire table (and a quarantine table); returns the clean table."""
     out = output_folder(spark, "bike_trips_clean", folder)
-    write_clean_trips(trips(spark, folder), f"{out}/clean", f"{out}/quarantine")
+    write_clean_trips(trips(spark, folder), f"{out}/clean", f"{out}/quarantine", mode="overwrite")
     return spark.read.parquet(f"{out}/clean")

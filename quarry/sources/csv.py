@@ -70,8 +70,8 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     ])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headered CSV files into the folder ``path`` (replaced by default).
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headered CSV files into the folder ``path``; ``mode="overwrite"`` replaces the folder.
 
     NULL and NaN become empty fields; timestamps keep microseconds.
     """

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import (bikes, bikes_sql, churn, customers, customers_sql, findings, reviews, sales,
-                          sales_quality, sales_reports, sales_sql, trips, trips_sql)
+                          sales_quality, sales_reports, sales_sql, segments, segments_sql, trips, trips_sql)
 from tests.compare import assert_matches_sql
 
 CASES = {
@@ -81,6 +81,10 @@ CASES = {
     "late_trip_arrivals": (trips.late_trip_arrivals, trips_sql.LATE_TRIP_ARRIVALS_SQL),
     "station_name_variants": (trips.station_name_variants, trips_sql.STATION_NAME_VARIANTS_SQL),
     "bike_trips_clean": (trips.bike_trips_clean, trips_sql.BIKE_TRIPS_CLEAN_SQL),
+    "sales_by_channel": (segments.sales_by_channel, segments_sql.SALES_BY_CHANNEL_SQL),
+    "store_hour_heatmap": (segments.store_hour_heatmap, segments_sql.STORE_HOUR_HEATMAP_SQL),
+    "loyalty_tier_kpis": (segments.loyalty_tier_kpis, segments_sql.LOYALTY_TIER_KPIS_SQL),
+    "unsold_menu_items": (segments.unsold_menu_items, segments_sql.UNSOLD_MENU_ITEMS_SQL),
 }
 
 
