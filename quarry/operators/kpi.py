@@ -68,15 +68,15 @@ def contributions(orders: DataFrame, by: str) -> DataFrame:
     """Revenue, units and orders per group with each group's share of revenue.
 
     ``orders`` holds :func:`per_order` rows grouped by ``(order_id, by)``. The
-    share divides by the total over the grouped rows, which number one per
-    group value (a dimension such as category or size), not per input row.
+    share divides by the overall total, a scalar subquery over the grouped
+    rows, so no task has to hold every group (any key, however many values).
     """
     grouped = orders.groupBy(by).agg(
         money_sum("revenue").alias("total_revenue"),
         F.sum("units").alias("total_units"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    overall = F.sum("total_revenue").over(Window.partitionBy())
+    overall = grouped.agg(F.sum("total_revenue")).scalar()
     share = F.when(overall != 0, F.try_divide(F.col("total_revenue").cast("double"), overall.cast("double")))
     return grouped.select(by, "total_revenue", "total_units", "total_orders", share.alias("revenue_share"))
 
@@ -90,14 +90,20 @@ def item_metrics(lines: DataFrame, key: str = "item_name") -> DataFrame:
     )
 
 
-def rank_items(metrics: DataFrame, metric: str, ascending: bool, k: int = 1, key: str = "item_name") -> DataFrame:
+def rank_items(metrics: DataFrame, metric: str, ascending: bool, k: int = 1, key: str = "item_name",
+               with_ties: bool = False) -> DataFrame:
     """The ``k`` best (or worst) items on one metric: ``rank, <key>, <metric>``.
 
     NULL metrics come after every value; equal values break on ``key``. The
     top-k runs as a distributed ``TakeOrderedAndProject``; only ``k`` rows reach
-    the final ranking window.
+    the final ranking window. With ``with_ties`` every item whose competition
+    rank is at most ``k`` is kept (planned as a window group limit).
     """
-    order = [F.asc_nulls_last(metric) if ascending else F.desc_nulls_last(metric), F.asc(key)]
+    by_metric = F.asc_nulls_last(metric) if ascending else F.desc_nulls_last(metric)
+    order = [by_metric, F.asc(key)]
+    if with_ties:
+        ranked = metrics.select(F.rank().over(Window.orderBy(by_metric)).alias("rank"), key, metric)
+        return ranked.where(F.col("rank") <= k)
     top = metrics.select(key, metric).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key, metric)
 

@@ -54,6 +54,25 @@ def decode(df: DataFrame, col: str, mapping: Mapping[float, str], target: str |
     return df.withColumn(target or col, decode_code(col, dict(mapping)))
 
 
+def decode_with_table(df: DataFrame, col: str, codes: DataFrame, code_col: str = "code", label_col: str = "label",
+                      target: str | None = None) -> DataFrame:
+    """Decode ``col`` through a code table instead of a literal dictionary.
+
+    A many-to-one left join on the numeric code, so every row stays and misses
+    give NULL; the planner broadcasts the code table while it is under the
+    broadcast threshold. The decoded column replaces ``col`` in place (or is
+    written to ``target``).
+    """
+    lookup = codes.select(F.col(code_col).cast("double").alias("_code"), F.col(label_col).alias("_label"))
+    lookup = lookup.dropDuplicates(["_code"])
+    joined = df.join(lookup, F.col(col).cast("double") == F.col("_code"), "left")
+    out_col = target or col
+    cols = [F.col("_label").alias(out_col) if c == out_col else F.col(f"`{c}`") for c in df.columns]
+    if out_col not in df.columns:
+        cols.append(F.col("_label").alias(out_col))
+    return joined.select(*cols)
+
+
 def require_columns(df: DataFrame, cols, what: str) -> None:
     missing = [c for c in cols if c not in df.columns]
     if missing:

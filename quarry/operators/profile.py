@@ -43,16 +43,18 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each non-missing value, most frequent first: ``value, n, rank``.
+def value_counts(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Frequency of each value, most frequent first: ``value, n, rank``.
 
-    Equal counts rank the smaller value first, so ranks are 1, 2, 3, ... The
+    Missing values (NULL and NaN) are left out, or with ``dropna=False`` counted
+    together as one NULL value. Equal counts rank the smaller value first (NULL
+    last), so ranks are 1, 2, 3, ... The
     ranking uses the distributed row index (range-partitioned sort), not a
     single-partition window, so a high-cardinality column does not funnel into
     one task.
     """
-    counts = (df.where(~is_missing(col))
-              .groupBy(F.col(col).alias("value"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    ranked = with_row_index(counts, [F.desc("n"), F.asc("value")], index="rank")
+    kept = df.where(~is_missing(col)) if dropna else df
+    value = F.when(~is_missing(col), F.col(col))
+    counts = kept.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_row_index(counts, [F.desc("n"), F.asc_nulls_last("value")], index="rank")
     return ranked.select("value", "n", (F.col("rank") + 1).cast("int").alias("rank"))

@@ -204,3 +204,46 @@ def test_empty_shop(spark, shop_folder, tmp_path):
     r = sales.kpi_summary(spark, str(empty)).collect()[0]
     assert (r["total_revenue"], r["total_orders"], r["avg_order_value"]) == (None, 0, None)
     assert sales.top_items_by_revenue(spark, str(empty)).count() == 0
+
+
+def test_value_counts_can_keep_missing(spark, bike_folder):
+    raw = spark.read.parquet(f"{bike_folder}/bike_hours.parquet")
+    counts = {r["value"]: (r["n"], r["rank"]) for r in value_counts(raw, "hum", dropna=False).collect()}
+    assert counts[None] == (2, 1)
+    assert sorted(r for _, r in counts.values()) == list(range(1, len(counts) + 1))
+
+
+def test_decode_through_a_code_table(spark, bike_folder):
+    from quarry.functions.codes import WEATHER
+    from quarry.operators.prepare import decode, decode_with_table
+    raw = spark.read.parquet(f"{bike_folder}/bike_hours.parquet")
+    table = spark.createDataFrame([(int(k), v) for k, v in WEATHER.items()], "code int, label string")
+    by_table = decode_with_table(raw, "weather_code", table).orderBy("timestamp")
+    by_map = decode(raw, "weather_code", WEATHER).orderBy("timestamp")
+    assert by_table.columns == by_map.columns
+    pairs = [(r["timestamp"], r["weather_code"]) for r in by_table.collect()]
+    assert pairs == [(r["timestamp"], r["weather_code"]) for r in by_map.collect()] and len(pairs) == 10
+
+
+def test_rank_with_ties_keeps_every_tied_item(spark):
+    from quarry.operators.kpi import rank_items
+    metrics = spark.createDataFrame([("a", 5), ("b", 9), ("c", 9), ("d", None)], "item_name string, total_units bigint")
+    assert [tuple(r) for r in rank_items(metrics, "total_units", False, k=1).collect()] == [(1, "b", 9)]
+    tied = sorted(tuple(r) for r in rank_items(metrics, "total_units", False, k=1, with_ties=True).collect())
+    assert tied == [(1, "b", 9), (1, "c", 9)]
+    assert [tuple(r) for r in rank_items(metrics, "total_units", True, k=1).collect()] == [(1, "a", 5)]
+
+
+def test_export_table_formats(spark, bike_folder, tmp_path):
+    from quarry.sources.csv import read_csv
+    from quarry.sources.export import export_table
+    from quarry.sources.workbook import read_workbooks
+    prepared = bikes.bike_prepare(spark, bike_folder)
+    export_table(prepared, str(tmp_path / "wb"), index_by=["time", "area_id"], max_rows=4)
+    export_table(prepared, str(tmp_path / "csv"), format="csv")
+    schema = spark.createDataFrame([], "row_index bigint").schema.add(prepared.schema.fields[0])
+    back = read_workbooks(spark, str(tmp_path / "wb"), schema).orderBy("row_index").collect()
+    assert [r["row_index"] for r in back] == list(range(10))
+    assert read_csv(spark, str(tmp_path / "csv"), prepared.schema).count() == 10
+    with pytest.raises(ValueError):
+        export_table(prepared, str(tmp_path / "x"), format="xls")
