@@ -85,3 +85,13 @@ def test_sentiment_classifier_ignores_case_spacing_and_accent_encoding(spark, mi
     p = {r["review_id"]: r["p_positive"] for r in reviews.score_sentiment(model, df).collect()}
     assert len({round(p[i], 12) for i in range(4)}) == 1
     assert p[4] is not None and p[5] is not None
+
+
+def test_sentiment_classifier_holds_up_on_unseen_reviews(spark, mid):
+    all_reviews = spark.read.parquet(f"{mid}/pizza_reviews.parquet").select("review_id", "rating", "review_text")
+    train, test = all_reviews.randomSplit([0.7, 0.3], seed=5)
+    model = reviews.fit_sentiment_classifier(train)
+    rows = (reviews.score_sentiment(model, test).join(test.select("review_id", "review_text"), "review_id")
+            .where(F.col("label").isNotNull() & (F.length(F.trim("review_text")) > 0)).collect())
+    hits = sum(1 for r in rows if (r["p_positive"] >= 0.5) == (r["label"] == 1))
+    assert rows and hits / len(rows) >= 0.75
