@@ -81,15 +81,6 @@ def contributions(orders: DataFrame, by: str) -> DataFrame:
     return grouped.select(by, "total_revenue", "total_units", "total_orders", share.alias("revenue_share"))
 
 
-def item_metrics(lines: DataFrame, key: str = "item_name") -> DataFrame:
-    """Per item: ``total_revenue``, ``total_units`` and ``total_orders`` (distinct orders)."""
-    return per_order(lines, [key]).groupBy(key).agg(
-        money_sum("revenue").alias("total_revenue"),
-        F.sum("units").alias("total_units"),
-        F.count(F.lit(1)).alias("total_orders"),
-    )
-
-
 def rank_items(metrics: DataFrame, metric: str, ascending: bool, k: int = 1, key: str = "item_name",
                with_ties: bool = False) -> DataFrame:
     """The ``k`` best (or worst) items on one metric: ``rank, <key>, <metric>``.
@@ -107,13 +98,3 @@ def rank_items(metrics: DataFrame, metric: str, ascending: bool, k: int = 1, key
     top = metrics.select(key, metric).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), key, metric)
 
-
-def dense_ranks(metrics: DataFrame, columns: Sequence[str], suffix: str = "_rank") -> DataFrame:
-    """Competition ranks (1, 1, 3) on each column, highest first and NULL last.
-
-    Used on per-item tables, which hold one row per menu item.
-    """
-    out = metrics
-    for c in columns:
-        out = out.withColumn(f"{c}{suffix}", F.rank().over(Window.orderBy(F.desc_nulls_last(c))))
-    return out

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.operators.kpi import MONEY_SUM
 from quarry.plans.sales import distinct_lines, sales_tables
 from quarry.plans.sales_quality import output_folder
+from quarry.session import checkpoint_root
 
 CUTOFF = "2024-10-01 00:00:00"
 FEATURES = ("n_orders", "recency_days", "spend")
@@ -96,6 +97,7 @@ def score_churn(model: PipelineModel, features: DataFrame) -> DataFrame:
 def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the churn model, save it and the per-customer scores, and report the coefficients."""
     out = output_folder(spark, "churn_model_fit", folder)
+    checkpoint_root(spark)
     features = churn_features(spark, folder).checkpoint()
     model = fit_churn(features)
     model.write().overwrite().save(f"{out}/model")
@@ -105,5 +107,6 @@ def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probability of each customer from a model fitted on the same features."""
+    checkpoint_root(spark)
     features = churn_features(spark, folder).checkpoint()
     return score_churn(fit_churn(features), features)

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import local_path
+from quarry.session import checkpoint_root, local_path
 
 
 def table_exists(path: str) -> bool:
@@ -47,6 +47,7 @@ def merge_by_key(output: str, keys: Sequence[str], partition: str) -> Callable[[
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        checkpoint_root(spark)
         changed = batch.dropDuplicates(keys).persist()
         try:
             if table_exists(output):
