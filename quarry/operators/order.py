@@ -10,9 +10,13 @@
 4. the index is the partition's offset plus the row's position inside its
    partition, which ``monotonically_increasing_id`` encodes in its low 33 bits.
 
-Steps 2 and 4 read the same range exchange, which Spark reuses. The key must
-order rows totally up to rows that are equal throughout; ties between such rows
-do not change the result.
+Rows with equal keys are ordered by their position in the input, a tiebreaker
+taken before the shuffle, so a group of equal keys (say a third of the table
+in exact copies) is split across ranges instead of landing in one task. The
+range-partitioned, tagged rows are materialised once with a reliable
+``checkpoint()`` in the session's checkpoint folder; steps 2 and 4 both read
+that copy, so counts and positions always agree and a lost executor cannot
+make them diverge.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -31,13 +37,20 @@ def _sort_cols(order_by: Sequence[str | Column]) -> list[Column]:
 
 def with_row_index(df: DataFrame, order_by: Sequence[str | Column], index: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
-    """``df`` with a 0-based ``bigint`` index column first, in ``order_by`` order, with no gaps."""
+    """``df`` with a 0-based ``bigint`` index column first, in ``order_by`` order, with no gaps.
+
+    ``partitions`` (default ``spark.sql.shuffle.partitions``) is the number of
+    ranges; size it so one range fits a task.
+    """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = _sort_cols(order_by)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    keys = [*_sort_cols(order_by), F.col("_tie")]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys).sortWithinPartitions(*keys))
     tagged = ranged.withColumn("_rid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_rid", 33))
+    checkpoint_root(spark)
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -247,3 +247,16 @@ def test_export_table_formats(spark, bike_folder, tmp_path):
     assert read_csv(spark, str(tmp_path / "csv"), prepared.schema).count() == 10
     with pytest.raises(ValueError):
         export_table(prepared, str(tmp_path / "x"), format="xls")
+
+
+def test_row_index_splits_a_hot_group_of_copies(spark):
+    from pyspark.sql import functions as F
+    # Made-up table where one key's exact copies are a third of all rows.
+    rows = [(7, "copy")] * 3000 + [(i, f"r{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "k bigint, v string").repartition(6)
+    indexed = with_row_index(df, ["k"], partitions=8)
+    sizes = [r["n"] for r in indexed.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+    assert max(sizes) <= 0.25 * len(rows)
+    got = indexed.orderBy("row_index").collect()
+    assert [r["row_index"] for r in got] == list(range(len(rows)))
+    assert [r["k"] for r in got] == sorted(k for k, _ in rows)

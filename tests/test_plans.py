@@ -41,10 +41,12 @@ def test_projection_reaches_the_scan(spark, tiny):
     assert "PushedFilters: [IsNotNull(order_id)]" in text
 
 
-def test_row_index_uses_range_partitioning(spark, tiny):
-    text = plan(bikes.row_index(spark, tiny))
-    assert "rangepartitioning" in text
-    assert "SinglePartition" not in text.split("BroadcastExchange")[0]
+def test_row_index_keeps_one_partition_per_range(spark, tiny):
+    from quarry.operators.order import with_row_index
+    raw = spark.read.parquet(f"{tiny}/bike_hours.parquet")
+    indexed = with_row_index(raw, ["timestamp", "area_id"], partitions=5)
+    assert indexed.rdd.getNumPartitions() == 5
+    assert "SinglePartition" not in plan(indexed).split("BroadcastExchange")[0]
 
 
 def test_route_counts_aggregate_before_the_shuffle(spark, tiny):
