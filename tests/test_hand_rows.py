@@ -204,6 +204,8 @@ def test_empty_shop(spark, shop_folder, tmp_path):
     r = sales.kpi_summary(spark, str(empty)).collect()[0]
     assert (r["total_revenue"], r["total_orders"], r["avg_order_value"]) == (None, 0, None)
     assert sales.top_items_by_revenue(spark, str(empty)).count() == 0
+    total = sales.sales_rollup_category_size(spark, str(empty)).collect()
+    assert [(r["level"], r["total_revenue"], r["total_orders"]) for r in total] == [("total", None, 0)]
 
 
 def test_value_counts_can_keep_missing(spark, bike_folder):
