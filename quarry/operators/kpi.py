@@ -68,15 +68,17 @@ def contributions(orders: DataFrame, by: str) -> DataFrame:
     """Revenue, units and orders per group with each group's share of revenue.
 
     ``orders`` holds :func:`per_order` rows grouped by ``(order_id, by)``. The
-    share divides by the overall total, a scalar subquery over the grouped
-    rows, so no task has to hold every group (any key, however many values).
+    share divides by the total over the grouped rows, an empty-partition window
+    over one row per group value. ``by`` is a dimension attribute (category,
+    size), so that window sees a handful of rows whatever the data volume; a
+    scalar subquery instead would re-run part of the plan for one number.
     """
     grouped = orders.groupBy(by).agg(
         money_sum("revenue").alias("total_revenue"),
         F.sum("units").alias("total_units"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    overall = grouped.agg(F.sum("total_revenue")).scalar()
+    overall = F.sum("total_revenue").over(Window.partitionBy())
     share = F.when(overall != 0, F.try_divide(F.col("total_revenue").cast("double"), overall.cast("double")))
     return grouped.select(by, "total_revenue", "total_units", "total_orders", share.alias("revenue_share"))
 
