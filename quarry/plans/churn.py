@@ -37,7 +37,7 @@ def churn_feature_table(lines: DataFrame, orders: DataFrame, cutoff: str = CUTOF
     cut = F.to_timestamp_ntz(F.lit(cutoff))
     headers = (orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
                .select("order_id", "customer_id", "order_ts")
-               .dropDuplicates(["order_id"]))
+               .dropDuplicates())
     spend = (distinct_lines(lines.select("order_id", "line_id", "total_price"))
              .groupBy("order_id").agg(F.sum("total_price").alias("order_spend")))
     joined = headers.join(spend, "order_id", "left")

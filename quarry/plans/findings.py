@@ -39,7 +39,7 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
     Five KPIs, best and worst pizza by revenue, units and orders, peak weekday
     and month by orders, and top category and size by revenue.
     """
-    items = order_items(lines, orders, menu).where(in_period("order_ts", start, months))
+    items = order_items(lines, orders, menu, header=("order_ts",)).where(in_period("order_ts", start, months))
     per = regroup(items, ["order_id", "order_ts"])
 
     k = kpis(per)

@@ -38,6 +38,7 @@ from quarry.operators.kpi import contributions, kpis, money_sum, rank_items
 from quarry.sources.tables import read_table
 
 HEADER_COLUMNS = ("order_id", "order_ts", "store_id", "customer_id", "channel")
+HEADER_ATTRIBUTES = HEADER_COLUMNS[1:]
 ITEM_COLUMNS = ("menu_item_id", "item_name", "category", "item_size", "ingredients")
 
 
@@ -53,9 +54,15 @@ def sales_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
             read_table(spark, folder, "pizza_menu"))
 
 
-def order_headers(orders: DataFrame) -> DataFrame:
-    """Order headers, one per ``order_id`` (re-sent copies are identical)."""
-    return orders.select(*HEADER_COLUMNS).dropDuplicates(["order_id"])
+def order_headers(orders: DataFrame, columns: Sequence[str] = HEADER_ATTRIBUTES) -> DataFrame:
+    """Order headers with ``columns``, one per ``order_id``.
+
+    Re-sent copies are identical rows, so distinct rows of ``order_id`` and the
+    needed columns are distinct orders. Only those columns are read, and
+    filters on them (a reporting period on ``order_ts``) reach the scan because
+    they are grouping keys of the de-duplication.
+    """
+    return orders.select("order_id", *columns).dropDuplicates()
 
 
 def menu_items(menu: DataFrame) -> DataFrame:
@@ -81,13 +88,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates()
 
 
-def sales_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
-    """Sales lines at line grain with header and menu attributes."""
-    deduped = distinct_lines(known_item_lines(lines, menu))
-    return deduped.join(order_headers(orders), "order_id", "inner").join(menu_items(menu), "menu_item_id")
+def sales_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame,
+                header: Sequence[str] = HEADER_ATTRIBUTES) -> DataFrame:
+    """Sales lines at line grain with ``header`` columns and menu attributes."""
+    needed = lines.select("line_id", "order_id", "item_id", "quantity", "total_price")
+    deduped = distinct_lines(known_item_lines(needed, menu))
+    return deduped.join(order_headers(orders, header), "order_id", "inner").join(menu_items(menu), "menu_item_id")
 
 
-def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes: bool = True) -> DataFrame:
+def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes: bool = True,
+                header: Sequence[str] = HEADER_ATTRIBUTES) -> DataFrame:
     """One row per order and menu item: ``revenue``, ``units``, ``n_lines`` and header columns.
 
     With ``attributes`` the menu's name, category, size and ingredients are
@@ -99,7 +109,7 @@ def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes
                 .groupBy("order_id", "menu_item_id")
                 .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"),
                      F.count(F.lit(1)).alias("n_lines")))
-    items = per_item.join(order_headers(orders), "order_id", "inner")
+    items = per_item.join(order_headers(orders, header), "order_id", "inner")
     return items.join(menu_items(menu), "menu_item_id") if attributes else items
 
 
@@ -119,15 +129,16 @@ def order_totals(lines: DataFrame, orders: DataFrame, menu: DataFrame, by: Seque
     the header join, so this grouping adds no shuffle of its own.
     """
     attributes = any(c in ITEM_COLUMNS[1:] for c in by)
-    return regroup(order_items(lines, orders, menu, attributes=attributes), ["order_id", *header, *by])
+    items = order_items(lines, orders, menu, attributes=attributes, header=header)
+    return regroup(items, ["order_id", *header, *by])
 
 
-def order_items_of(spark: SparkSession, folder: str) -> DataFrame:
-    return order_items(*sales_tables(spark, folder))
+def order_items_of(spark: SparkSession, folder: str, header: Sequence[str] = ("order_ts",)) -> DataFrame:
+    return order_items(*sales_tables(spark, folder), header=header)
 
 
-def sales_lines_of(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_lines(*sales_tables(spark, folder))
+def sales_lines_of(spark: SparkSession, folder: str, header: Sequence[str] = HEADER_ATTRIBUTES) -> DataFrame:
+    return sales_lines(*sales_tables(spark, folder), header=header)
 
 
 def order_totals_of(spark: SparkSession, folder: str, by: Sequence[str] = (),
@@ -143,7 +154,7 @@ SALES_EXTRACT_COLUMNS = ("line_id", "order_id", "order_ts", "item_name", "catego
 
 def sales_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales records: one row per sales line."""
-    return sales_lines_of(spark, folder).select(*SALES_EXTRACT_COLUMNS)
+    return sales_lines_of(spark, folder, header=("order_ts",)).select(*SALES_EXTRACT_COLUMNS)
 
 
 def in_period(ts: str | Column, start: str, months: int = 12) -> Column:

@@ -38,7 +38,7 @@ def classify_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> Data
     """Every distinct line with header time, menu attributes and ``reason`` (NULL when accepted)."""
     m = menu.select(item_key("item_id").alias("_item_key"), F.col("item_id").alias("menu_item_id"),
                     F.col("pizza_name").alias("item_name"), "category", "item_size")
-    headers = order_headers(orders).select("order_id", "order_ts", F.lit(True).alias("_has_order"))
+    headers = order_headers(orders, ["order_ts"]).withColumn("_has_order", F.lit(True))
     deduped = distinct_lines(lines)
     joined = (deduped.join(headers, "order_id", "left")
               .join(m, item_key(deduped["item_id"]) == m["_item_key"], "left"))
