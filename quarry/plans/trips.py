@@ -211,3 +211,25 @@ def bike_trips_clean(spark: SparkSession, folder: str) -> DataFrame:
     out = output_folder(spark, "bike_trips_clean", folder)
     write_clean_trips(trips(spark, folder), f"{out}/clean", f"{out}/quarantine", mode="overwrite")
     return spark.read.parquet(f"{out}/clean")
+
+
+# ---------------------------------------------------------------- fleet position
+
+def station_idle_bikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes standing at each station: their latest hire ended there and none started since.
+
+    ``station_id, station_name, parked_bikes, idle_since`` (the earliest return
+    among them, the longest-standing bike). A bike's latest hire is the one
+    with the latest start (then the larger ``rental_id``); bikes whose latest
+    hire is not returned are out and left out. The per-bike step is a
+    ``max_by`` aggregate, so a bike with a huge history merges partial results.
+    """
+    h = hires_of(spark, folder, ["bike_id", "start_ts", "end_ts", "end_station_id"])
+    last = (h.groupBy("bike_id")
+            .agg(F.max_by(F.struct("end_station_id", "end_ts"), F.struct("start_ts", "rental_id")).alias("last"))
+            .select("bike_id", F.col("last.end_station_id").alias("station_id"), F.col("last.end_ts").alias("end_ts"))
+            .where(F.col("station_id").isNotNull() & F.col("end_ts").isNotNull()))
+    parked = last.groupBy("station_id").agg(F.count(F.lit(1)).alias("parked_bikes"),
+                                            F.min("end_ts").alias("idle_since"))
+    names = stations(spark, folder).select("station_id", "station_name")
+    return parked.join(names, "station_id", "left").select("station_id", "station_name", "parked_bikes", "idle_since")

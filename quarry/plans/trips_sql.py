@@ -67,3 +67,13 @@ SELECT rental_id, bike_id, start_ts, end_ts, ((epoch_us(end_ts) - epoch_us(start
        start_station_id, end_station_id, member_type, bike_type
 FROM h WHERE end_ts IS NOT NULL AND end_ts >= start_ts
 """
+
+STATION_IDLE_BIKES_SQL = """
+WITH h AS (SELECT DISTINCT rental_id, bike_id, start_ts, end_ts, end_station_id FROM bike_trips),
+r AS (SELECT *, row_number() OVER (PARTITION BY bike_id ORDER BY start_ts DESC, rental_id DESC) AS k FROM h),
+p AS (SELECT end_station_id AS station_id, end_ts FROM r
+      WHERE k = 1 AND end_station_id IS NOT NULL AND end_ts IS NOT NULL)
+SELECT p.station_id, s.station_name, count(*)::BIGINT AS parked_bikes, min(p.end_ts) AS idle_since
+FROM p LEFT JOIN bike_stations s ON s.station_id = p.station_id
+GROUP BY p.station_id, s.station_name
+"""

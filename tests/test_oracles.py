@@ -81,6 +81,7 @@ CASES = {
     "late_trip_arrivals": (trips.late_trip_arrivals, trips_sql.LATE_TRIP_ARRIVALS_SQL),
     "station_name_variants": (trips.station_name_variants, trips_sql.STATION_NAME_VARIANTS_SQL),
     "bike_trips_clean": (trips.bike_trips_clean, trips_sql.BIKE_TRIPS_CLEAN_SQL),
+    "station_idle_bikes": (trips.station_idle_bikes, trips_sql.STATION_IDLE_BIKES_SQL),
     "sales_by_channel": (segments.sales_by_channel, segments_sql.SALES_BY_CHANNEL_SQL),
     "store_hour_heatmap": (segments.store_hour_heatmap, segments_sql.STORE_HOUR_HEATMAP_SQL),
     "loyalty_tier_kpis": (segments.loyalty_tier_kpis, segments_sql.LOYALTY_TIER_KPIS_SQL),
