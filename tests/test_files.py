@@ -5,9 +5,6 @@ from __future__ import annotations
 import os
 import zipfile
 
-import pytest
-from pyspark.sql import functions as F
-
 from quarry.plans import exports, exports_sql
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import BIKE_HOURS_SCHEMA, read_table
