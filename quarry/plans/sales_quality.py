@@ -27,11 +27,16 @@ from quarry.session import checkpoint_root
 REASONS = ("no_order", "unknown_item", "bad_quantity", "no_price")
 
 
-def reject_reason(has_order: Column, known_item: Column, quantity: Column, price: Column) -> Column:
+def bad_quantity(quantity: Column) -> Column:
+    return quantity.isNull() | (quantity <= 0)
+
+
+def reject_reason(has_order: Column, known_item: Column, quantity_bad: Column, price_missing: Column) -> Column:
+    """The first reason that applies, NULL for an accepted line."""
     return (F.when(~has_order, F.lit("no_order"))
             .when(~known_item, F.lit("unknown_item"))
-            .when(quantity.isNull() | (quantity <= 0), F.lit("bad_quantity"))
-            .when(price.isNull(), F.lit("no_price")))
+            .when(quantity_bad, F.lit("bad_quantity"))
+            .when(price_missing, F.lit("no_price")))
 
 
 def classify_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
@@ -43,16 +48,39 @@ def classify_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> Data
     joined = (deduped.join(headers, "order_id", "left")
               .join(m, item_key(deduped["item_id"]) == m["_item_key"], "left"))
     reason = reject_reason(F.col("_has_order").isNotNull(), F.col("_item_key").isNotNull(),
-                           F.col("quantity"), F.col("total_price"))
+                           bad_quantity(F.col("quantity")), F.col("total_price").isNull())
     return joined.withColumn("reason", reason).drop("_has_order", "_item_key")
 
 
+def line_reasons(lines: DataFrame, orders: DataFrame, menu: DataFrame) -> DataFrame:
+    """Rejected lines and the revenue they carry, per reason.
+
+    A line's reason depends only on whether its order exists and on its own
+    fields, so lines are first reduced per (order, item known, quantity bad,
+    price missing) with partial aggregation; only those narrow rows meet the
+    distinct order ids.
+    """
+    keys = menu.select(item_key("item_id").alias("_item_key"))
+    d = distinct_lines(lines.select("line_id", "order_id", "item_id", "quantity", "total_price"))
+    flagged = d.join(keys, item_key(d["item_id"]) == keys["_item_key"], "left").select(
+        "order_id", "total_price",
+        F.col("_item_key").isNotNull().alias("known"),
+        bad_quantity(F.col("quantity")).alias("bad_quantity"),
+        F.col("total_price").isNull().alias("no_price"))
+    groups = flagged.groupBy("order_id", "known", "bad_quantity", "no_price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("revenue"))
+    ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
+    joined = groups.join(ids, "order_id", "left")
+    reason = reject_reason(F.col("_has_order").isNotNull(), F.col("known"), F.col("bad_quantity"),
+                           F.col("no_price"))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .groupBy("reason")
+            .agg(F.sum("n").alias("n_lines"), money_sum("revenue").alias("revenue_at_risk")))
+
+
 def order_line_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines and the revenue they carry, per reason."""
-    return (classify_lines(*sales_tables(spark, folder))
-            .where(F.col("reason").isNotNull())
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("n_lines"), money_sum("total_price").alias("revenue_at_risk")))
+    return line_reasons(*sales_tables(spark, folder))
 
 
 def orphan_order_lines(spark: SparkSession, folder: str) -> DataFrame:
