@@ -70,6 +70,13 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{root}/quarry/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def filesystem(path: str):
+    """The Arrow filesystem and in-filesystem path of a local path or URI (HDFS, S3, GCS, ...)."""
+    import pyarrow.fs as pafs
+
+    return pafs.FileSystem.from_uri(local_path(path) if path.startswith("file:") else path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python-side code can open a local path."""
     if path.startswith("file://"):

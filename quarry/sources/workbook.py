@@ -9,8 +9,9 @@ its Arrow batches into workbooks of at most ``max_rows`` data rows, rolling
 over to a new workbook at the limit. Tasks write under a staging folder with
 attempt-specific names; the job commit publishes only the files reported by
 committed tasks and removes the staging folder it created, so a retried or
-speculative task never leaves duplicate rows. The target folder must be on a
-filesystem shared by all executors.
+speculative task never leaves duplicate rows. Files go through Arrow's
+filesystem layer, so the target may be a local or mounted path, HDFS or an
+object store (``s3://``, ``gs://``) that all executors can reach.
 
 Reading is ``binaryFile`` plus ``mapInArrow``: each workbook's sheet is parsed
 incrementally inside a task and its cells come out as strings, which are then
@@ -20,8 +21,7 @@ typed by JVM expressions.
 from __future__ import annotations
 
 import io
-import os
-import shutil
+import posixpath
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -31,12 +31,13 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from quarry.session import local_path, ship_package
+from quarry.session import filesystem, ship_package
 from quarry.sources.csv import typed_from_strings
 
 # Rows per sheet allowed by the file format, the header row included.
@@ -128,11 +129,12 @@ def _cells(col: pa.ChunkedArray | pa.Array, letter: str, rows: pd.Series) -> pd.
 class _Book:
     """One workbook being written: the sheet is streamed, the other parts follow on close."""
 
-    def __init__(self, path: str, names: list[str], sheet_name: str):
+    def __init__(self, fs: pafs.FileSystem, path: str, names: list[str], sheet_name: str):
         self.path = path
         self.sheet_name = sheet_name
         self.rows = 0
-        self.zf = zipfile.ZipFile(path, "w", compression=zipfile.ZIP_DEFLATED)
+        self.stream = fs.open_output_stream(path)
+        self.zf = zipfile.ZipFile(self.stream, "w", compression=zipfile.ZIP_DEFLATED)
         self.sheet = self.zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
         header = "".join(f'<c r="{column_letters(i)}1" t="inlineStr"><is><t>{escape(n)}</t></is></c>'
                          for i, n in enumerate(names))
@@ -155,6 +157,7 @@ class _Book:
         for name, text in _static_parts(self.sheet_name).items():
             self.zf.writestr(name, text)
         self.zf.close()
+        self.stream.close()
 
 
 @dataclass
@@ -164,18 +167,22 @@ class WorkbookCommit(WriterCommitMessage):
 
 class WorkbookWriter(DataSourceArrowWriter):
     def __init__(self, options: dict, schema: T.StructType):
-        self.path = local_path(options["path"])
+        self.uri = options["path"]
         self.sheet_name = options.get("sheet_name", "Data")
         self.max_rows = int(options.get("max_rows", MAX_DATA_ROWS))
         self.names = [f.name for f in schema.fields]
         self.job = uuid.uuid4().hex
-        self.staging = os.path.join(self.path, f"_staging-{self.job}")
+
+    def _paths(self) -> tuple[pafs.FileSystem, str, str]:
+        fs, root = filesystem(self.uri)
+        return fs, root, posixpath.join(root, f"_staging-{self.job}")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WorkbookCommit:
         from pyspark import TaskContext
         ctx = TaskContext.get()
         part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        os.makedirs(self.staging, exist_ok=True)
+        fs, root, staging = self._paths()
+        fs.create_dir(staging, recursive=True)
         files: list[tuple[str, str]] = []
         book: _Book | None = None
         for batch in iterator:
@@ -183,9 +190,9 @@ class WorkbookWriter(DataSourceArrowWriter):
             while start < batch.num_rows:
                 if book is None:
                     name = f"part-{part:05d}-{len(files):04d}"
-                    book = _Book(os.path.join(self.staging, f"{name}.attempt-{attempt}.xlsx"), self.names,
+                    book = _Book(fs, posixpath.join(staging, f"{name}.attempt-{attempt}.xlsx"), self.names,
                                  self.sheet_name)
-                    files.append((book.path, os.path.join(self.path, f"{name}-{self.job}.xlsx")))
+                    files.append((book.path, posixpath.join(root, f"{name}-{self.job}.xlsx")))
                 take = min(batch.num_rows - start, self.max_rows - book.rows)
                 book.write(batch.slice(start, take))
                 start += take
@@ -197,13 +204,21 @@ class WorkbookWriter(DataSourceArrowWriter):
         return WorkbookCommit(files=files)
 
     def commit(self, messages) -> None:
+        fs, _, staging = self._paths()
         for m in messages:
             for staged, final in (m.files if m else []):
-                os.replace(staged, final)
-        shutil.rmtree(self.staging, ignore_errors=True)
+                fs.move(staged, final)
+        self._drop_staging(fs, staging)
 
     def abort(self, messages) -> None:
-        shutil.rmtree(self.staging, ignore_errors=True)
+        fs, _, staging = self._paths()
+        self._drop_staging(fs, staging)
+
+    @staticmethod
+    def _drop_staging(fs: pafs.FileSystem, staging: str) -> None:
+        """Remove this job's own staging folder (attempt files of failed or duplicate tasks)."""
+        if fs.get_file_info(staging).type != pafs.FileType.NotFound:
+            fs.delete_dir(staging)
 
 
 class WorkbookDataSource(DataSource):
@@ -226,7 +241,8 @@ def write_workbooks(df: DataFrame, path: str, sheet_name: str = "Data", max_rows
     spark = df.sparkSession
     ship_package(spark)
     spark.dataSource.register(WorkbookDataSource)
-    os.makedirs(local_path(path), exist_ok=True)
+    fs, root = filesystem(path)
+    fs.create_dir(root, recursive=True)
     (df.write.format("quarry_xlsx").mode("append").option("path", path)
      .option("sheet_name", sheet_name).option("max_rows", str(max_rows)).save())
 

@@ -12,18 +12,22 @@ values again, so the sink is idempotent and the query exactly-once.
 
 from __future__ import annotations
 
-import os
+import posixpath
 from collections.abc import Callable, Sequence
 
+import pyarrow.fs as pafs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root, local_path
+from quarry.session import checkpoint_root, filesystem
 
 
 def table_exists(path: str) -> bool:
-    local = local_path(path)
-    return os.path.isdir(local) and any(not n.startswith((".", "_")) for n in os.listdir(local))
+    """``path`` holds data files or partition folders (not just metadata)."""
+    fs, root = filesystem(path)
+    entries = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+    return any(not posixpath.basename(e.path).startswith((".", "_")) for e in entries)
 
 
 def touched_partitions(batch: DataFrame, partition: str) -> list:
