@@ -1,4 +1,4 @@
-"""Streaming jobs on small feeds written by the tests: late rows, re-sent copies and restarts."""
+"""Streaming jobs on small made-up feeds written by the tests: late rows, re-sent copies and restarts."""
 
 from __future__ import annotations
 
@@ -82,3 +82,19 @@ def test_daily_kpis_join_lines_to_headers_in_any_order(spark, tmp_path):
     march = got[dt.date(2024, 3, 1)]
     assert (march["total_revenue"], march["total_units"], march["total_orders"]) == (Decimal("15.00"), 3, 2)
     assert got[None]["total_orders"] == 1
+
+
+def test_readings_ingest_writes_each_reading_once_across_restarts(spark, tmp_path):
+    from quarry.sources.tables import BIKE_HOURS_SCHEMA
+    from quarry.streaming import readings
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    r1 = (T(2024, 1, 1, 8), 120, 3.0, 1.5, 93.0, 6.0, 1.0, 1.0, 0.0, 3.0, 1)
+    r2 = (T(2024, 1, 1, 9), 80, 3.5, 2.0, float("nan"), 6.0, 99.0, 1.0, 0.0, 3.0, 1)
+    _append(spark, [r1, r2, r1], BIKE_HOURS_SCHEMA, feed)
+    readings.start_bike_hours_ingest(spark, feed, out, ck).awaitTermination()
+    # The same reading re-sent after a restart, and a new reading of another area.
+    _append(spark, [r1, (T(2024, 1, 1, 8), 7, 3.0, 1.5, 50.0, 6.0, 26.0, 1.0, 0.0, 0.0, 2)], BIKE_HOURS_SCHEMA, feed)
+    readings.start_bike_hours_ingest(spark, feed, out, ck).awaitTermination()
+    got = sorted((r["time"], r["area_id"], r["weather"], r["season"]) for r in readings.prepared_table(spark, out).collect())
+    assert got == [(T(2024, 1, 1, 8), 1, "Clear", "winter"), (T(2024, 1, 1, 8), 2, "Snowfall", "spring"),
+                   (T(2024, 1, 1, 9), 1, None, "winter")]
