@@ -15,11 +15,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "quarry", shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, partition_bytes: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
     ``shuffle_partitions`` is the starting point; adaptive execution coalesces
-    small shuffle partitions and splits skewed ones at run time.
+    small shuffle partitions and splits skewed ones at run time. On a large
+    cluster set it high (tens of thousands for 100 TB) and let adaptive
+    execution coalesce. ``partition_bytes`` sets both the advisory shuffle
+    partition size and the file split size, so tasks stay within executor
+    memory and spill gracefully.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +41,9 @@ def build_session(master: str | None = None, app_name: str = "quarry", shuffle_p
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if partition_bytes:
+        conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(partition_bytes)
+        conf["spark.sql.files.maxPartitionBytes"] = str(partition_bytes)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

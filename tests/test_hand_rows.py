@@ -262,3 +262,4 @@ def test_row_index_splits_a_hot_group_of_copies(spark):
     got = indexed.orderBy("row_index").collect()
     assert [r["row_index"] for r in got] == list(range(len(rows)))
     assert [r["k"] for r in got] == sorted(k for k, _ in rows)
+
