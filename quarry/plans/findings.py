@@ -14,6 +14,7 @@ from quarry.functions.calendar import day_name, month_name
 from quarry.operators.kpi import kpis, money_sum
 from quarry.plans.sales import in_period, order_items, pizza_metrics, regroup, sales_tables
 from quarry.plans.sales_quality import output_folder
+from quarry.session import checkpoint_root
 
 FINDING_SCHEMA = "finding string, value_text string, value_number double"
 
@@ -38,8 +39,17 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
 
     Five KPIs, best and worst pizza by revenue, units and orders, peak weekday
     and month by orders, and top category and size by revenue.
+
+    Every finding reads the same (order, item) rows of the period. They are
+    computed once and checkpointed to the session's shared folder, so the line
+    table is scanned and de-duplicated once rather than once per finding
+    (column pruning gives each finding a different scan, which defeats
+    exchange reuse). The checkpoint keeps the ``order_id`` partitioning, so the
+    per-order regrouping adds no shuffle.
     """
-    items = order_items(lines, orders, menu, header=("order_ts",)).where(in_period("order_ts", start, months))
+    checkpoint_root(lines.sparkSession)
+    items = (order_items(lines, orders, menu, header=("order_ts",))
+             .where(in_period("order_ts", start, months)).checkpoint())
     per = regroup(items, ["order_id", "order_ts"])
 
     k = kpis(per)
