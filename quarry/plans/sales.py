@@ -262,28 +262,34 @@ def sales_by_size(spark: SparkSession, folder: str) -> DataFrame:
 def sales_rollup_category_size(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and orders per category and size, with category subtotals and a grand total.
 
-    Each (order, item) row is expanded to its two grouped levels before the
-    per-order reduction, so the order counts of every level stay distinct and
-    the expansion reuses the ``order_id`` partitioning. The grand total is a
-    global aggregate of the per-order rows, so it is present even when there
-    are no sales lines.
+    Each (order, item) row is expanded to its three levels before the per-order
+    reduction, so the order counts of every level stay distinct, the expansion
+    reuses the ``order_id`` partitioning and the lines are read once. An empty
+    grand-total row is merged into the (few dozen) result rows, so the total is
+    present even when there are no sales lines.
     """
     items = order_items_of(spark, folder)
     null = F.lit(None).cast("string")
     levels = F.array(
         F.struct(F.lit("category_size").alias("level"), F.col("category").alias("c"), F.col("item_size").alias("s")),
         F.struct(F.lit("category").alias("level"), F.col("category").alias("c"), null.alias("s")),
+        F.struct(F.lit("total").alias("level"), null.alias("c"), null.alias("s")),
     )
     expanded = items.select("order_id", "revenue", "units", "n_lines", F.inline(levels))
-    metrics = [money_sum("revenue").alias("total_revenue"), F.sum("units").alias("total_units"),
-               F.count(F.lit(1)).alias("total_orders")]
-    grouped = (regroup(expanded, ["order_id", "level", "c", "s"]).groupBy("level", "c", "s").agg(*metrics)
-               .select("level", F.col("c").alias("category"), F.col("s").alias("item_size"),
-                       "total_revenue", "total_units", "total_orders"))
-    total = (regroup(items, ["order_id"]).agg(*metrics)
-             .select(F.lit("total").alias("level"), null.alias("category"), null.alias("item_size"),
-                     "total_revenue", "total_units", "total_orders"))
-    return grouped.unionByName(total)
+    rows = (regroup(expanded, ["order_id", "level", "c", "s"]).groupBy("level", "c", "s")
+            .agg(money_sum("revenue").alias("total_revenue"), F.sum("units").alias("total_units"),
+                 F.count(F.lit(1)).alias("total_orders")))
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    empty_total = spark.range(1).select(
+        F.lit("total").alias("level"), null.alias("c"), null.alias("s"),
+        F.lit(None).cast(types["total_revenue"]).alias("total_revenue"),
+        F.lit(None).cast(types["total_units"]).alias("total_units"),
+        F.lit(0).cast(types["total_orders"]).alias("total_orders"))
+    merged = (rows.unionByName(empty_total).groupBy("level", "c", "s")
+              .agg(F.max("total_revenue").alias("total_revenue"), F.max("total_units").alias("total_units"),
+                   F.max("total_orders").alias("total_orders")))
+    return merged.select("level", F.col("c").alias("category"), F.col("s").alias("item_size"),
+                         "total_revenue", "total_units", "total_orders")
 
 
 # ---------------------------------------------------------------- item rankings

@@ -85,14 +85,27 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_over_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue against the calendar month just before (a join on the month key, not a lag)."""
+    """Monthly revenue against the calendar month just before (by month key, not by row position).
+
+    Each monthly row is sent to its own month and to the next calendar month;
+    one group-by per month then pairs a month with the one before it. The lines
+    are read once: a self-join of the monthly totals would plan the whole line
+    pipeline twice, because column pruning makes the two sides differ.
+    """
     cur = monthly_revenue(spark, folder)
-    prev = cur.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev_revenue"))
+    fanned = cur.select(F.inline(F.array(
+        F.struct(F.col("month").alias("month"), F.lit(True).alias("own"), F.col("revenue").alias("revenue")),
+        F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("own"),
+                 F.col("revenue").alias("revenue")))))
+    paired = (fanned.groupBy("month")
+              .agg(F.max("own").alias("own"),
+                   F.max(F.when(F.col("own"), F.col("revenue"))).alias("revenue"),
+                   F.max(F.when(~F.col("own"), F.col("revenue"))).alias("prev_revenue"))
+              .where(F.col("own")))
     change = F.when(F.col("prev_revenue") != 0,
                     (F.col("revenue") - F.col("prev_revenue")).cast("double")
                     / F.col("prev_revenue").cast("double") * 100.0)
-    return (cur.join(prev, "month", "left")
-            .select("month", "revenue", "prev_revenue", change.alias("change_pct")))
+    return paired.select("month", "revenue", "prev_revenue", change.alias("change_pct"))
 
 
 def trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) -> DataFrame:
