@@ -16,7 +16,7 @@ from quarry.functions.calendar import day_name, iso_weekday, month_start
 from quarry.functions.codes import SEASONS, WEATHER, decode_code, is_missing
 from quarry.operators import prepare, profile
 from quarry.operators.order import head, head_tail, with_row_index
-from quarry.plans.sales_reports import trailing_sums
+from quarry.plans.sales_reports import with_trailing_sums
 from quarry.sources.tables import read_table
 
 RAW_ORDER = ("timestamp", "area_id")
@@ -147,25 +147,31 @@ def rolling_daily_rides(spark: SparkSession, folder: str) -> DataFrame:
     daily = (readings(bike_hours(spark, folder))
              .groupBy(F.to_date("timestamp").alias("ride_date"))
              .agg(F.sum("cnt").alias("rides")))
-    rolled = trailing_sums(daily, "ride_date", "rides")
     avg = F.when(F.col("rides_n") > 0, F.col("rides_sum").cast("double") / F.col("rides_n"))
-    return daily.join(rolled, "ride_date", "left").select("ride_date", "rides", avg.alias("rides_7d_avg"))
+    return with_trailing_sums(daily, "ride_date", "rides").select("ride_date", "rides", avg.alias("rides_7d_avg"))
 
 
 def bike_hours_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing hours per area and month, from each area's first to its last month."""
+    """Missing hours per area and month, from each area's first to its last month.
+
+    Readings are reduced to one row per observed (area, month); each of those
+    rows then fills the months up to the area's next observed month (a lead
+    over at most a few hundred months per area), so the table is read once and
+    nothing is joined back.
+    """
     r = bike_hours(spark, folder).select("area_id", "timestamp").where(F.col("timestamp").isNotNull())
     observed = (r.groupBy("area_id", month_start("timestamp").alias("month_start"))
                 .agg(F.countDistinct("timestamp").cast("int").alias("observed_hours")))
-    spans = r.groupBy("area_id").agg(month_start(F.min("timestamp")).alias("lo"),
-                                     month_start(F.max("timestamp")).alias("hi"))
-    months = spans.select("area_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    following = F.lead("month_start").over(Window.partitionBy("area_id").orderBy("month_start"))
+    last_gap = F.coalesce(F.add_months(following, -1), F.col("month_start"))
+    filled = (observed.select("area_id", "observed_hours", "month_start", last_gap.alias("last"))
+              .select("area_id", "observed_hours",
+                      F.posexplode(F.sequence("month_start", "last", F.expr("INTERVAL 1 MONTH")))
+                      .alias("k", "month_start")))
     expected = (F.datediff(F.add_months("month_start", 1), F.col("month_start")) * 24).cast("int")
-    observed_or_zero = F.coalesce("observed_hours", F.lit(0))
-    return (months.join(observed, ["area_id", "month_start"], "left")
-            .select("area_id", "month_start", expected.alias("expected_hours"),
-                    observed_or_zero.alias("observed_hours"),
-                    (expected - observed_or_zero).alias("missing_hours")))
+    seen = F.when(F.col("k") == 0, F.col("observed_hours")).otherwise(F.lit(0))
+    return filled.select("area_id", "month_start", expected.alias("expected_hours"), seen.alias("observed_hours"),
+                         (expected - seen).alias("missing_hours"))
 
 
 def busiest_weekday_rides(r: DataFrame) -> DataFrame:

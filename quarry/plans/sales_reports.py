@@ -119,6 +119,22 @@ def trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) -> Data
     return fanned.groupBy(day).agg(F.sum(value).alias(f"{value}_sum"), F.count(value).alias(f"{value}_n"))
 
 
+def with_trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) -> DataFrame:
+    """The rows of ``daily`` with the sum and count of non-NULL ``value`` over each day and the ``days - 1`` before it.
+
+    Like :func:`trailing_sums`, but each row's own value travels with the fan-out
+    (flagged as its own), so the daily rows are not joined back and their
+    lineage is planned once.
+    """
+    fanned = daily.select(F.posexplode(F.sequence(F.col(day), F.date_add(F.col(day), days - 1))).alias("k", day),
+                          F.col(value))
+    own = F.col("k") == 0
+    return (fanned.groupBy(day)
+            .agg(F.max(own).alias("own"), F.max(F.when(own, F.col(value))).alias(value),
+                 F.sum(value).alias(f"{value}_sum"), F.count(value).alias(f"{value}_n"))
+            .where(F.col("own")).drop("own"))
+
+
 def day_calendar(daily: DataFrame, day: str) -> DataFrame:
     """Every date from the first to the last date of ``daily``."""
     bounds = daily.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
