@@ -94,40 +94,69 @@ def _code_order(mapping) -> F.Column:
     return F.create_map(*[x for i, label in enumerate(mapping.values()) for x in (F.lit(label), F.lit(i))])
 
 
+def _best(metric: Column, *ties: Column) -> Column:
+    """The first row by ``metric`` (NULL last, largest first), ties by ``ties`` ascending, as a ``min`` aggregate.
+
+    Struct order compares fields left to right with NULL first, so the minimum
+    of ``(metric is NULL, -metric, *ties)`` is the top row. ``min`` merges
+    partially in every task: a top-1 per group with no window and no sort.
+    """
+    return F.min(F.struct(metric.isNull().alias("missing"), (-metric).alias("neg"),
+                          *[t.alias(f"t{i}") for i, t in enumerate(ties)]))
+
+
 def bike_findings(hours: DataFrame, trips: DataFrame, stations: DataFrame) -> DataFrame:
-    """Peak hour and weekday, busiest season and weather, top start station and route."""
+    """Peak hour and weekday, busiest season and weather, top start station and route.
+
+    Each table is read once: every reading is expanded to one row per finding
+    (hour, weekday, season, weather) and every hire to its start station and
+    its route, then one aggregation per (finding, label) and one per finding
+    pick the top rows. Only the two winning stations meet the station names.
+    """
     from quarry.functions.calendar import iso_weekday
     from quarry.functions.codes import SEASONS, WEATHER, decode_code
     from quarry.plans.bikes import readings
-    from quarry.plans.trips import hires, route_counts
-
-    r = readings(hours)
-    by_hour = r.groupBy(F.hour("timestamp").alias("hour")).agg(F.sum("cnt").alias("rides"))
-    rows = [top_one(by_hour, "peak_hour", F.col("hour").cast("string"), "rides", tie=F.col("hour"))]
-    by_day = r.groupBy(iso_weekday("timestamp").alias("wd"), day_name("timestamp").alias("day_name")) \
-        .agg(F.sum("cnt").alias("rides"))
-    rows.append(top_one(by_day, "peak_weekday", F.col("day_name"), "rides", tie=F.col("wd")))
-    for finding, col, mapping in (("busiest_season", "season", SEASONS), ("busiest_weather", "weather_code", WEATHER)):
-        per = (r.select(decode_code(col, mapping).alias("label"), "cnt").where(F.col("label").isNotNull())
-               .groupBy("label").agg(F.avg("cnt").alias("mean_rides")))
-        rows.append(top_one(per, finding, F.col("label"), "mean_rides",
-                            tie=F.element_at(_code_order(mapping), F.col("label"))))
-
-    h = hires(trips, ["start_station_id", "end_station_id"])
-    names = stations.select("station_id", "station_name")
-    starts = h.groupBy(F.col("start_station_id").alias("station_id")).agg(F.count(F.lit(1)).alias("n"))
-    best_start = starts.orderBy(F.desc("n"), F.asc("station_id")).limit(1).join(names, "station_id", "left")
-    rows.append(top_one(best_start, "top_start_station", F.col("station_name"), "n", tie=F.col("station_id")))
-    best_route = (route_counts(h).orderBy(F.desc("n_trips"), F.asc("origin_id"), F.asc("destination_id")).limit(1)
-                  .join(names.select(F.col("station_id").alias("origin_id"), F.col("station_name").alias("o")),
-                        "origin_id", "left")
-                  .join(names.select(F.col("station_id").alias("destination_id"), F.col("station_name").alias("d")),
-                        "destination_id", "left"))
-    rows.append(top_one(best_route, "top_route", F.concat_ws(" → ", "o", "d"), "n_trips"))
-    out = rows[0]
-    for x in rows[1:]:
-        out = out.unionByName(x)
-    return out
+    from quarry.plans.trips import hires
+
+    ts = F.col("timestamp")
+    season, weather = decode_code("season", SEASONS), decode_code("weather_code", WEATHER)
+
+    def kind(finding: str, label: Column, tie: Column) -> Column:
+        return F.struct(F.lit(finding).alias("finding"), label.cast("string").alias("label"),
+                        tie.cast("int").alias("tie"))
+
+    per_reading = readings(hours).select("cnt", F.inline(F.array(
+        kind("peak_hour", F.hour(ts), F.hour(ts)),
+        kind("peak_weekday", day_name(ts), iso_weekday(ts)),
+        kind("busiest_season", season, F.element_at(_code_order(SEASONS), season)),
+        kind("busiest_weather", weather, F.element_at(_code_order(WEATHER), weather)),
+    )))
+    averaged = F.col("finding").isin("busiest_season", "busiest_weather")
+    per_label = (per_reading.where(~averaged | F.col("label").isNotNull())
+                 .groupBy("finding", "label", "tie")
+                 .agg(F.sum("cnt").alias("s"), F.count("cnt").alias("n")))
+    metric = F.when(averaged, F.col("s") / F.col("n")).otherwise(F.col("s").cast("double"))
+    reading_rows = (per_label.select("finding", "label", "tie", metric.alias("m"))
+                    .groupBy("finding").agg(_best(F.col("m"), F.col("tie"), F.col("label")).alias("b"))
+                    .select("finding", F.col("b.t1").alias("value_text"), (-F.col("b.neg")).alias("value_number")))
+
+    station_type = trips.schema["end_station_id"].dataType
+    per_hire = hires(trips, ["start_station_id", "end_station_id"]).select(F.inline(F.array(
+        F.struct(F.lit("top_start_station").alias("finding"), F.col("start_station_id").alias("a"),
+                 F.lit(None).cast(station_type).alias("b")),
+        F.struct(F.lit("top_route").alias("finding"), F.col("start_station_id").alias("a"),
+                 F.col("end_station_id").alias("b")),
+    ))).where((F.col("finding") == "top_start_station") | F.col("b").isNotNull())
+    counted = per_hire.groupBy("finding", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    best = (counted.groupBy("finding").agg(_best(F.col("n"), F.col("a"), F.col("b")).alias("w"))
+            .select("finding", F.col("w.t0").alias("a"), F.col("w.t1").alias("b"), (-F.col("w.neg")).alias("n")))
+    first_name = F.min(F.struct(F.col("station_name").isNotNull().alias("known"), "station_name"))
+    names = stations.groupBy("station_id").agg(first_name["station_name"].alias("station_name"))
+    named = (best.join(names.select(F.col("station_id").alias("a"), F.col("station_name").alias("o")), "a", "left")
+             .join(names.select(F.col("station_id").alias("b"), F.col("station_name").alias("d")), "b", "left"))
+    text = F.when(F.col("finding") == "top_route", F.concat_ws(" → ", "o", "d")).otherwise(F.col("o"))
+    hire_rows = named.select("finding", text.alias("value_text"), F.col("n").cast("double").alias("value_number"))
+    return reading_rows.unionByName(hire_rows)
 
 
 def bike_usage_findings(spark: SparkSession, folder: str) -> DataFrame:
