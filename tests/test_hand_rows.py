@@ -263,3 +263,32 @@ def test_row_index_splits_a_hot_group_of_copies(spark):
     assert [r["row_index"] for r in got] == list(range(len(rows)))
     assert [r["k"] for r in got] == sorted(k for k, _ in rows)
 
+
+
+def test_bike_findings_ties_nulls_and_repeats(spark):
+    from quarry.functions.codes import WEATHER
+    from quarry.plans.findings import bike_findings
+
+    # Made-up readings: one exact repeat, equal rides on two hours, weekdays and seasons, NULL and unknown codes.
+    hours = spark.createDataFrame(
+        [(1, "2024-01-01 08:00:00", 5, 3.0, 1.0), (1, "2024-01-01 08:00:00", 5, 3.0, 1.0),
+         (1, "2024-01-02 09:00:00", 5, 0.0, None), (1, "2024-01-03 10:00:00", None, None, 99.0)],
+        "area_id long, ts string, cnt long, season double, weather_code double",
+    ).select("area_id", F.to_timestamp("ts").alias("timestamp"), "cnt", "season", "weather_code")
+    # Made-up hires: a re-sent copy, hires with no end station, and equal counts on two stations and two routes.
+    trips = spark.createDataFrame(
+        [(1, 20, 21), (1, 20, 21), (2, 10, None), (3, 10, 21), (4, 20, None)],
+        "rental_id long, start_station_id long, end_station_id long")
+    stations = spark.createDataFrame([(10, "Alpha"), (10, "Alpha"), (20, "Beta"), (21, "Gamma")],
+                                     "station_id long, station_name string")
+    rows = bike_findings(hours, trips, stations).collect()
+    assert len(rows) == 6
+    got = {r.finding: (r.value_text, r.value_number) for r in rows}
+    assert got == {
+        "peak_hour": ("8", 5.0),
+        "peak_weekday": ("Monday", 5.0),
+        "busiest_season": ("spring", 5.0),
+        "busiest_weather": (WEATHER[1.0], 5.0),
+        "top_start_station": ("Alpha", 2.0),
+        "top_route": ("Alpha → Gamma", 1.0),
+    }
