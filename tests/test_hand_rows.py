@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.operators.order import head_tail, with_row_index
 from quarry.operators.prepare import prepare_bike_share, rename_columns
 from quarry.operators.profile import profile_columns, value_counts
-from quarry.plans import bikes, sales, sales_quality, sales_reports
+from quarry.plans import bikes, findings, sales, sales_quality, sales_reports
 from quarry.sources.tables import BIKE_HOURS_SCHEMA, PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
 
 T = dt.datetime
@@ -206,6 +206,10 @@ def test_empty_shop(spark, shop_folder, tmp_path):
     assert sales.top_items_by_revenue(spark, str(empty)).count() == 0
     total = sales.sales_rollup_category_size(spark, str(empty)).collect()
     assert [(r["level"], r["total_revenue"], r["total_orders"]) for r in total] == [("total", None, 0)]
+    report = findings.sales_findings(*sales.sales_tables(spark, str(empty))).collect()
+    report = {r["finding"]: r["value_number"] for r in report}
+    assert report == {"total_revenue": None, "avg_order_value": None, "total_units": None, "total_orders": 0.0,
+                      "avg_units_per_order": None}
 
 
 def test_value_counts_can_keep_missing(spark, bike_folder):
