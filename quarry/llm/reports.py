@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, near_duplicates, sharding
+from quarry.llm import language, mixing, near_duplicates, quality, sharding
 from quarry.sources.tables import read_table
 
 #: Sources weigh these in turn, share this part of all words, and are repeated this often at most.
@@ -32,3 +32,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_records(marked, SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A fifth of the documents, by a checksum of their id, from which no model learns."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality; 0.3 or more counts as good."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    model = quality.train(docs, docs.where(~held_out()).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_column("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, as a network trained on the labelled ones reads it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = language.train(docs.where(~held_out()))
+    return language.identify_languages(docs, network).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
