@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.words import batches, word_hashes
 from quarry.session import ship_package
 
 BUCKETS = 1 << 14
@@ -28,65 +28,10 @@ DIMENSIONS = 32
 REACH = 2
 #: Words in a passage.
 PASSAGE = 64
-#: Bytes of a text that are split into words at once.
-PIECE = 1 << 18
-#: 0 for white space and control characters, 2 for symbols, 1 for letters, digits and all bytes beyond ASCII.
-KINDS = np.array([0 if c <= 32 else 1 if c > 127 or chr(c).isalnum() else 2 for c in range(256)], np.uint8)
-FACTOR = 0x9E3779B97F4A7C15
 
 
-@cache
-def _powers() -> tuple[np.ndarray, np.ndarray]:
-    """Powers of ``FACTOR`` modulo 2^64, and their inverses."""
-    up, down = (np.full(PIECE, base, np.uint64) for base in (FACTOR, pow(FACTOR, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
-
-
-def word_rows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vector row of each word in UTF-8 bytes, in order, and the byte each word starts at.
-
-    A word is a run of letters and digits or a run of symbols, and case tells words
-    apart. Its row is a polynomial hash of its bytes, taken for all words at once from
-    running sums. A word that lies across two pieces of a very long text counts as two.
-    """
-    up, down = _powers()
-    rows, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(0, len(data), PIECE):
-        piece = data[at:at + PIECE]
-        kinds = KINDS[piece]
-        starts = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-        starts = np.concatenate([[0], starts])
-        sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum((piece + np.uint64(1)) * up[:len(piece)], out=sums[1:])
-        edges = sums[np.append(starts, len(piece))]
-        words = kinds[starts] > 0
-        marks = ((edges[1:] - edges[:-1]) * down[starts])[words]
-        marks ^= marks >> np.uint64(29)
-        rows.append(((marks * np.uint64(FACTOR)) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64))
-        places.append(starts[words] + at)
-    return np.concatenate(rows), np.concatenate(places)
-
-
-def batches(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts side by side, a space after each: the bytes of about one piece, and where each text starts.
-
-    A text longer than a piece comes alone, so its words never depend on its neighbours.
-    """
-    parts, size = [], 0
-    for text in texts:
-        part = (text or "").encode("utf-8", "replace") + b" "
-        if parts and size + len(part) > PIECE:
-            yield _joined(parts)
-            parts, size = [], 0
-        parts.append(part)
-        size += len(part)
-    if parts:
-        yield _joined(parts)
-
-
-def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])[:-1]
+def vector_rows(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
 
 
 def random_vectors(seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +57,7 @@ def surroundings(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     gathered, size = [], 0
     for frame in texts:
         for data, _ in batches(frame["text"]):
-            gathered.append(word_rows(data)[0])
+            gathered.append(vector_rows(word_hashes(data)[0]))
             size += len(gathered[-1])
             if size > 1_000_000:
                 add(np.concatenate(gathered))
@@ -147,7 +92,8 @@ def pool(texts: Iterable[str | None], vectors: np.ndarray) -> np.ndarray:
     neighbouring words share a vector, and the logarithm of the number of words. A text without words has zeros."""
     pooled = []
     for data, offsets in batches(texts):
-        rows, places = word_rows(data)
+        hashes, places = word_hashes(data)
+        rows = vector_rows(hashes)
         first = np.searchsorted(places, offsets)
         counts = np.diff(np.append(first, len(rows)))
         pooled.append(np.zeros((len(offsets), 3 * DIMENSIONS + 2), np.float32))

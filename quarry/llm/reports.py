@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, mixing, near_duplicates, quality, sharding
+from quarry.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, sharding
 from quarry.sources.tables import read_table
 
 #: Sources weigh these in turn, share this part of all words, and are repeated this often at most.
@@ -54,3 +54,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language.train(docs.where(~held_out()))
     return language.identify_languages(docs, network).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark texts as question and answer: the last sentence answers, if there is more than one."""
+    two = r"^(?s)(.*[.?!])\s+(\S.*?)\s*$"
+    return read_table(spark, folder, "benchmark").select(
+        "item_id", F.when(F.col("text").rlike(two), F.regexp_extract("text", two, 1)).otherwise(F.col("text")).alias("question"),
+        F.when(F.col("text").rlike(two), F.regexp_extract("text", two, 2)).alias("answer"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents repeat."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), benchmark_items(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold e-mail and IP addresses, cards and phone numbers, with a digest of the proven spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.spans_column("text", personal_data.train(docs)).alias("found"))
+    proven = F.filter("found", lambda s: s["kind"].isin(*personal_data.KINDS))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) as long)").alias(f"n_{k}")
+              for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(proven), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))
