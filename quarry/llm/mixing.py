@@ -18,6 +18,8 @@ from quarry.session import checkpoint_root
 #: Draws are whole numbers of this many bits; their leading bits name one of 1024 bins.
 DRAW_BITS = 40
 BIN_BITS = 10
+#: Sources up to which their targets are sent to every task; the documents of more sources are joined by a shuffle.
+SENT_SOURCES = 100_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -95,6 +97,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_epochs:
             .select("name", "source_size", "target", "whole",
                     F.coalesce("last", F.shiftleft("bin", DRAW_BITS - BIN_BITS) - 1, F.lit(-1)).alias("cut"))
             .checkpoint())
+    cuts = F.broadcast(cuts) if cuts.count() <= SENT_SOURCES else cuts
 
     kept = [F.col(f"docs.`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "times")]
     mark = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("docs.doc_id"), F.col("docs.text")), 64 - DRAW_BITS)
