@@ -29,9 +29,10 @@ def warc_record(url: str | Column, body: str | Column) -> Column:
 
 
 def record_hashes(records: DataFrame) -> DataFrame:
-    """``records(archive, offset, record)`` as ``(archive, offset, bytes, digest)``; a repeated record counts once."""
-    return records.select("archive", "offset", F.octet_length("record").cast("long").alias("bytes"),
-                          F.sha2("record", 256).alias("digest")).distinct()
+    """``records(archive, offset, record)`` as ``(archive, offset, bytes, digest)``; a repeated record counts once,
+    and a null one is a record without bytes."""
+    return records.select("archive", "offset", F.coalesce(F.octet_length("record"), F.lit(0)).cast("long").alias("bytes"),
+                          F.coalesce(F.sha2("record", 256), F.lit("")).alias("digest")).distinct()
 
 
 def range_hashes(hashes: DataFrame, height: int) -> list[DataFrame]:
