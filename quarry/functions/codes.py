@@ -50,13 +50,16 @@ def is_missing(col: Column | str) -> Column:
 
 
 def double_text(col: Column | str) -> Column:
-    """Shortest decimal text of a double with at least one fraction digit: 1.0 -> '1.0'.
+    """Shortest decimal text of a double with at least one fraction digit and no exponent: 1.0 -> '1.0'.
 
-    Whole numbers below 1e15 are printed digit by digit (Spark would print 1e7 as
-    '1.0E7'); other values use Spark's own shortest representation.
+    Very large and very small numbers, which Spark prints as ``1.2E7``, have their
+    decimal point moved to its place.
     """
-    c = (F.col(col) if isinstance(col, str) else col).cast("double")
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(whole, F.concat(c.cast("bigint").cast("string"), F.lit(".0")))
-            .otherwise(c.cast("string")))
+    text = (F.col(col) if isinstance(col, str) else col).cast("double").cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|[-.]", ""), r"(?<=[0-9])0+$", "")
+    place = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int") + 1  # digits before the point
+    whole = F.when(place > 0, F.rpad(F.substr(digits, F.lit(1), place), place, F.lit("0"))).otherwise("0")
+    part = F.when(place > 0, F.substr(digits, place + 1)).otherwise(F.concat(F.repeat(F.lit("0"), -place), digits))
+    return (F.when(text.contains("E"), F.concat(sign, whole, F.lit("."), F.when(part == "", "0").otherwise(part)))
+            .otherwise(text))

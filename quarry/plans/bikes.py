@@ -172,8 +172,3 @@ def bike_hours_coverage(spark: SparkSession, folder: str) -> DataFrame:
     seen = F.when(F.col("k") == 0, F.col("observed_hours")).otherwise(F.lit(0))
     return filled.select("area_id", "month_start", expected.alias("expected_hours"), seen.alias("observed_hours"),
                          (expected - seen).alias("missing_hours"))
-
-
-def busiest_weekday_rides(r: DataFrame) -> DataFrame:
-    return r.groupBy(iso_weekday("timestamp").alias("weekday"), day_name("timestamp").alias("day_name")) \
-        .agg(F.sum("cnt").alias("rides"))

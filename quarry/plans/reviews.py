@@ -94,7 +94,7 @@ def _tokens(reviews: DataFrame, text: str = "review_text") -> DataFrame:
 def classifier_pipeline(num_features: int = 1 << 18) -> Pipeline:
     return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
 
@@ -129,12 +129,11 @@ def rating_group(rating: str = "rating") -> F.Column:
     return F.when(r >= 4, "positive").when(r <= 2, "negative").when(r == 3, "mixed").otherwise("unrated")
 
 
-def feedback_phrases(reviews: DataFrame, k: int = 20, min_reviews: int = 3) -> DataFrame:
+def feedback_phrases(reviews: DataFrame, k: int = 20) -> DataFrame:
     """Recurring two-word phrases (stop words removed) per rating group.
 
     ``rating_group, rank, phrase, n_reviews, review_share``: the ``k`` phrases
-    found in the most reviews of the group (each review counts a phrase once),
-    among phrases found in at least ``min_reviews`` reviews. Counting is a
+    found in the most reviews of the group (each review counts a phrase once). Counting is a
     distributed group-by on (group, phrase) with map-side partial counts; the
     top-``k`` per group is a window group limit.
     """
@@ -145,8 +144,7 @@ def feedback_phrases(reviews: DataFrame, k: int = 20, min_reviews: int = 3) -> D
     counts = per_review.groupBy("rating_group", "phrase").agg(F.count(F.lit(1)).alias("n_reviews"))
     sizes = reviews.groupBy(rating_group().alias("rating_group")).agg(F.count(F.lit(1)).alias("group_reviews"))
     w = Window.partitionBy("rating_group").orderBy(F.desc("n_reviews"), F.asc("phrase"))
-    top = (counts.where(F.col("n_reviews") >= min_reviews)
-           .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k))
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (top.join(sizes, "rating_group")
             .select("rating_group", F.col("rank").cast("int"), "phrase", "n_reviews",
                     (F.col("n_reviews") / F.col("group_reviews")).alias("review_share")))

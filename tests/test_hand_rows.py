@@ -296,3 +296,12 @@ def test_bike_findings_ties_nulls_and_repeats(spark):
         "top_start_station": ("Alpha", 2.0),
         "top_route": ("Alpha → Gamma", 1.0),
     }
+
+
+def test_numbers_print_without_an_exponent(spark):
+    from quarry.functions.codes import double_text
+
+    want = {12345678.5: "12345678.5", 0.0005: "0.0005", 1e16: "10000000000000000.0", 1e7: "10000000.0", -1.5e-7: "-0.00000015",
+            94.0: "94.0", 0.0: "0.0", -120.0: "-120.0", -2.5e9: "-2500000000.0"}
+    rows = spark.createDataFrame([(v,) for v in want] + [(None,)], "value double")
+    assert {r.value: r.text for r in rows.select("value", double_text("value").alias("text")).collect()} == want | {None: None}

@@ -28,6 +28,6 @@ def test_phrases_match_a_recount(spark, tiny):
         counts.setdefault(group_of(r["rating"]), Counter()).update(grams)
     want = []
     for group, c in counts.items():
-        ranked = sorted(((p, n) for p, n in c.items() if n >= 3), key=lambda x: (-x[1], x[0]))[:20]
+        ranked = sorted(c.items(), key=lambda x: (-x[1], x[0]))[:20]
         want += [(group, i + 1, p, n) for i, (p, n) in enumerate(ranked)]
     assert got == sorted(want)
