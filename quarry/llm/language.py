@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import bounded_sample
 from quarry.session import ship_package
 
 WINDOW = 256
@@ -128,9 +129,8 @@ def train(labelled: DataFrame, max_texts: int = 4000, max_chars: int = 4000, see
     ``max_chars`` characters of each; rows without a text or language are passed
     over. Without any labelled row the network knows no language.
     """
-    rows = (labelled.where("text is not null and lang is not null and text <> ''")
-            .select("lang", F.left("text", F.lit(max_chars)).alias("text"), F.xxhash64(F.lit(seed), "text").alias("draw"))
-            .orderBy("draw", "lang").limit(max_texts).toPandas())
+    known = labelled.where("text is not null and lang is not null and text <> ''").select("lang", "text")
+    rows = bounded_sample(known, max_texts, seed).withColumn("text", F.left("text", F.lit(max_chars))).toPandas()
     languages = sorted(rows["lang"].unique().tolist())
     network = ByteNetwork(languages, seed)
     if len(languages) > 1:

@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import bounded_sample
+from quarry.session import ship_package
+
 KINDS = ("email", "ip", "card", "phone")
 #: Spans the model adds have their own names, so that they can be told from proven ones.
 LIKE = tuple(f"{k}_like" for k in KINDS)
@@ -193,8 +196,9 @@ def find_spans(texts: list[str | None], model: SkipChainModel) -> list[list[tupl
 def train(docs: DataFrame, max_texts: int = 3000, max_chars: int = 20_000, seed: int = 0) -> SkipChainModel:
     """A model that learns from the pattern matches in at most ``max_texts`` texts of ``docs(text)`` with a digit
     or an @, chosen by a seeded hash, and from ``max_chars`` characters of each."""
-    rows = (docs.where(F.col("text").rlike("[0-9@]")).select(F.left("text", F.lit(max_chars)).alias("text"))
-            .orderBy(F.xxhash64(F.lit(seed), "text")).limit(max_texts).collect())
+    likely = bounded_sample(docs.select("text").where(F.col("text").rlike("[0-9@]")), max_texts, seed)
+    ship_package(docs.sparkSession)
+    rows = likely.select(F.left("text", F.lit(max_chars)).alias("text")).collect()
     model = SkipChainModel()
     model.fit(Graph(r["text"] for r in rows))
     return model

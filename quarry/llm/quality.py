@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sampling import bounded_sample
 from quarry.llm.words import batches, word_hashes
 from quarry.session import ship_package
 
@@ -168,9 +169,8 @@ def train(docs: DataFrame, labelled: DataFrame, max_texts: int = 20_000, seed: i
     over. Without labelled rows every text scores 0.5.
     """
     vectors = word_vectors(docs)
-    rows = (labelled.where("quality is not null")
-            .select("quality", pooled_column("text", vectors).alias("pooled"), F.xxhash64(F.lit(seed), "text").alias("draw"))
-            .orderBy("draw", "quality").limit(max_texts).toPandas())
+    known = labelled.where("quality is not null and text is not null").select("quality", "text")
+    rows = bounded_sample(known, max_texts, seed).select("quality", pooled_column("text", vectors).alias("pooled")).toPandas()
     if rows.empty:
         width = 3 * DIMENSIONS + 2
         return QualityModel(vectors, [np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1),
