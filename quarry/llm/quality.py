@@ -27,6 +27,8 @@ BUCKETS = 1 << 14
 DIMENSIONS = 32
 #: Words to either side that count as the surroundings of a word.
 REACH = 2
+#: Tables of sums that one task adds up.
+TOGETHER = 32
 #: Words in a passage.
 PASSAGE = 64
 
@@ -68,16 +70,30 @@ def surroundings(texts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"sums": [sums.astype(np.float32).tobytes()]})
 
 
+def add_up(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One table with the sums of all tables of a task."""
+    total = np.zeros(BUCKETS * (DIMENSIONS + 1), np.float32)
+    for frame in tables:
+        for table in frame["sums"]:
+            total += np.frombuffer(table, np.float32)
+    yield pd.DataFrame({"sums": [total.tobytes()]})
+
+
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Word vectors from all of ``docs(text)``, scaled so that frequent words weigh less.
 
-    Every task sends one table of fixed size; they are added up in a tree.
+    Every task makes one table of fixed size. ``TOGETHER`` of them at a time are added
+    up on the executors, until one is left for the driver.
     """
     ship_package(docs.sparkSession)
-    parts = docs.select("text").mapInPandas(surroundings, "sums binary").rdd
-    if parts.isEmpty():
-        return np.zeros((BUCKETS, DIMENSIONS + 1), np.float32)
-    total = parts.map(lambda r: np.frombuffer(r[0], np.float32)).treeReduce(np.add).reshape(BUCKETS, DIMENSIONS + 1)
+    sums = docs.select("text").mapInPandas(surroundings, "sums binary")
+    left = docs.rdd.getNumPartitions()
+    while left > 1:
+        left = -(-left // TOGETHER)
+        sums = sums.repartition(left).mapInPandas(add_up, "sums binary")
+    total = np.zeros((BUCKETS, DIMENSIONS + 1), np.float32)
+    for row in sums.collect():
+        total += np.frombuffer(row["sums"], np.float32).reshape(total.shape)
     around, counts = total[:, :DIMENSIONS], total[:, DIMENSIONS]
     length = np.linalg.norm(around, axis=1, keepdims=True)
     places, signs = random_vectors()
