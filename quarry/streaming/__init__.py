@@ -2,6 +2,6 @@
 
 Every job reads an append-only folder of Parquet files as a stream, keeps its
 progress in a checkpoint folder (so a stopped job resumes with no row lost or
-counted twice) and writes to a table that later micro-batches update in place
-through :func:`quarry.streaming.sinks.merge_by_key`.
+counted twice). Reports whose rows change later are written through
+:mod:`quarry.streaming.sinks`, which keeps the newest row of every key.
 """

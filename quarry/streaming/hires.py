@@ -11,9 +11,9 @@ With ``lateness`` (such as ``"30 days"``) both operators are watermarked on
 start time and their state is bounded, at the price of dropping rows that
 arrive more than ``lateness`` behind the newest start seen.
 
-Counts per (station, window) are emitted in ``update`` mode and merged into a
-Parquet table partitioned by the window's month (:func:`quarry.streaming.sinks.merge_by_key`),
-so late hires update earlier windows in place.
+Counts per (station, window) are emitted in ``update`` mode and added to a table that
+keeps the newest count of each (:mod:`quarry.streaming.sinks`), so late hires update
+earlier windows.
 """
 
 from __future__ import annotations
@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.calendar import instant_to_ntz, month_start, ntz_to_instant
+from quarry.functions.calendar import instant_to_ntz, ntz_to_instant
 from quarry.session import ship_package
 from quarry.sources.tables import BIKE_TRIPS_SCHEMA
-from quarry.streaming.sinks import merge_by_key
+from quarry.streaming.sinks import append_changes, newest_rows
 
 LATENESS: str | None = None
+KEYS = ("start_station_id", "window_start")
 
 
 def hire_feed(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -52,8 +53,7 @@ def hourly_station_hires(feed: DataFrame, lateness: str | None = LATENESS) -> Da
         F.count(F.lit(1)).alias("n_trips"),
         F.count(F.when(F.col("bike_type") == "electric", 1)).alias("n_electric"))
     start = instant_to_ntz(F.col("w.start"))
-    return g.select("start_station_id", start.alias("window_start"), "n_trips", "n_electric",
-                    month_start(start).alias("window_month"))
+    return g.select("start_station_id", start.alias("window_start"), "n_trips", "n_electric")
 
 
 def sliding_station_departures(feed: DataFrame, lateness: str | None = LATENESS, length: str = "1 hour",
@@ -63,13 +63,12 @@ def sliding_station_departures(feed: DataFrame, lateness: str | None = LATENESS,
     g = h.groupBy("start_station_id", F.window("event_time", length, every).alias("w")).agg(
         F.count(F.lit(1)).alias("departures"))
     start = instant_to_ntz(F.col("w.start"))
-    return g.select("start_station_id", start.alias("window_start"), "departures",
-                    month_start(start).alias("window_month"))
+    return g.select("start_station_id", start.alias("window_start"), "departures")
 
 
-def _run(counts: DataFrame, output: str, checkpoint: str, keys, until_caught_up: bool) -> StreamingQuery:
+def _run(counts: DataFrame, output: str, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(merge_by_key(output, keys, "window_month"))
+              .foreachBatch(append_changes(output))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -79,7 +78,7 @@ def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint
                        max_files_per_trigger: int = 1, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with hourly hires per station from the feed at ``source``."""
     counts = hourly_station_hires(hire_feed(spark, source, max_files_per_trigger), lateness)
-    return _run(counts, output, checkpoint, ["start_station_id", "window_start"], until_caught_up)
+    return _run(counts, output, checkpoint, until_caught_up)
 
 
 def start_station_departures(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -87,12 +86,12 @@ def start_station_departures(spark: SparkSession, source: str, output: str, chec
                              until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with sliding one-hour departures per station."""
     counts = sliding_station_departures(hire_feed(spark, source, max_files_per_trigger), lateness)
-    return _run(counts, output, checkpoint, ["start_station_id", "window_start"], until_caught_up)
+    return _run(counts, output, checkpoint, until_caught_up)
 
 
 def hourly_rides_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("start_station_id", "window_start", "n_trips", "n_electric")
+    return newest_rows(spark, output, KEYS)
 
 
 def station_departures_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("start_station_id", "window_start", "departures")
+    return newest_rows(spark, output, KEYS)

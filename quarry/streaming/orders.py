@@ -6,7 +6,7 @@ they arrive: by default the join keeps every row in the state store (RocksDB,
 on executor disk, partitioned by ``order_id``). With ``lateness`` both sides are
 watermarked on arrival time and only rows arriving within ``lateness`` of each
 other are paired, which bounds the state. The menu is a static table
-(stream-static join).
+(stream-static join); lines of unknown items never enter the state.
 
 Distinct order counts cannot be kept by a streaming aggregate, so each
 micro-batch (``foreachBatch``):
@@ -15,8 +15,8 @@ micro-batch (``foreachBatch``):
 2. recomputes the five KPIs for exactly the dates it touched from the store (a
    literal filter on the month partitions prunes the scan, one on the dates
    the rows), dropping re-sent lines and headers as duplicate rows;
-3. merges those dates' rows into the month-partitioned KPI table
-   (:func:`quarry.streaming.sinks.merge_by_key`).
+3. adds those dates' rows to the KPI table, which keeps the newest row of each date
+   (:mod:`quarry.streaming.sinks`).
 
 A replayed micro-batch appends lines that the recount drops as copies and
 rewrites the same KPI values, so restarts neither lose nor double-count rows.
@@ -33,7 +33,7 @@ from quarry.operators.kpi import kpis, per_order
 from quarry.plans.sales import item_key
 from quarry.session import ship_package
 from quarry.sources.tables import PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
-from quarry.streaming.sinks import merge_by_key, partition_filter, touched_partitions
+from quarry.streaming.sinks import append_changes, newest_rows, partition_filter, touched_partitions
 
 LATENESS: str | None = None
 KPI_TABLE_COLUMNS = ("order_date", "total_revenue", "avg_order_value", "total_units", "total_orders",
@@ -55,7 +55,8 @@ def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame,
     """Lines joined to their header and to a known menu item, as a stream."""
     o = orders.select(F.col("order_id").alias("h_order_id"), "order_ts",
                       ntz_to_instant("synced_at").alias("h_arrival"))
-    ln = lines.select("line_id", "order_id", "item_id", "quantity", "total_price",
+    m = menu.select(item_key("item_id").alias("_k"))
+    ln = lines.join(m, item_key(lines["item_id"]) == m["_k"]).select("line_id", "order_id", "quantity", "total_price",
                       ntz_to_instant("added_at").alias("l_arrival"))
     if lateness is None:
         matched = ln.join(o, ln["order_id"] == o["h_order_id"])
@@ -63,33 +64,31 @@ def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame,
         matched = ln.withWatermark("l_arrival", lateness).join(o.withWatermark("h_arrival", lateness), F.expr(
             f"order_id = h_order_id AND l_arrival BETWEEN h_arrival - INTERVAL {lateness} "
             f"AND h_arrival + INTERVAL {lateness}"))
-    m = menu.select(item_key("item_id").alias("_k"))
-    known = matched.join(m, item_key(matched["item_id"]) == m["_k"], "inner")
-    return known.select("line_id", "order_id", "order_ts", "quantity", "total_price",
+    return matched.select("line_id", "order_id", "order_ts", "quantity", "total_price",
                         F.to_date("order_ts").alias("order_date"), month_start("order_ts").alias("order_month"))
 
 
 def daily_kpis(lines: DataFrame) -> DataFrame:
     """The five KPIs per order date from stored sales lines (re-sent copies dropped as whole-row duplicates)."""
     once = lines.dropDuplicates()
-    return kpis(per_order(once, ["order_month", "order_date"]), ["order_month", "order_date"])
+    return kpis(per_order(once, ["order_date"]), ["order_date"])
 
 
 def refresh_daily_kpis(store: str, output: str):
-    """A ``foreachBatch`` function: store the batch's lines, recount the dates they touch, merge those dates."""
-    merge = merge_by_key(output, ["order_date"], "order_month")
+    """A ``foreachBatch`` function: store the batch's lines, recount the dates they touch, add those dates."""
+    append = append_changes(output)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            batch.repartition("order_month").write.mode("append").partitionBy("order_month").parquet(store)
+            batch.hint("rebalance", "order_month").write.mode("append").partitionBy("order_month").parquet(store)
             stored = spark.read.parquet(store)
             months = touched_partitions(batch, "order_month")
             dates = touched_partitions(batch, "order_date")
             affected = (stored.where(partition_filter(stored["order_month"], months))
                         .where(partition_filter(stored["order_date"], dates)))
-            merge(daily_kpis(affected), batch_id)
+            append(daily_kpis(affected), batch_id)
         finally:
             batch.unpersist()
     return refresh
@@ -109,4 +108,4 @@ def start_daily_order_kpis(spark: SparkSession, orders_source: str, lines_source
 
 
 def daily_kpi_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*KPI_TABLE_COLUMNS)
+    return newest_rows(spark, output, ["order_date"]).select(*KPI_TABLE_COLUMNS)

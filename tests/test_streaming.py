@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from quarry.sources.tables import BIKE_TRIPS_SCHEMA, PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
-from quarry.streaming import hires, orders
+from quarry.streaming import hires, orders, sinks
 
 T = dt.datetime
 
@@ -98,3 +101,43 @@ def test_readings_ingest_writes_each_reading_once_across_restarts(spark, tmp_pat
     got = sorted((r["time"], r["area_id"], r["weather"], r["season"]) for r in readings.prepared_table(spark, out).collect())
     assert got == [(T(2024, 1, 1, 8), 1, "Clear", "winter"), (T(2024, 1, 1, 8), 2, "Snowfall", "spring"),
                    (T(2024, 1, 1, 9), 1, None, "winter")]
+
+
+def _departures(spark, out):
+    return {(r["start_station_id"], r["window_start"].hour): r["n_trips"]
+            for r in hires.hourly_rides_table(spark, out).collect()}
+
+
+def test_a_batch_that_fails_midway_loses_no_earlier_count(spark, tmp_path, monkeypatch):
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _append(spark, [_hire(i, T(2024, 1, 1, i, 10), 5) for i in range(1, 6)], BIKE_TRIPS_SCHEMA, feed)
+    hires.start_hourly_rides(spark, feed, out, ck).awaitTermination()
+    _append(spark, [_hire(i + 10, T(2024, 1, 1, i, 20), 5) for i in range(4, 8)], BIKE_TRIPS_SCHEMA, feed)
+
+    def half(output):
+        def fail(batch, batch_id):
+            sinks.append_changes(output)(batch.where("hour(window_start) < 6"), batch_id)
+            raise OSError("storage went away")
+        return fail
+
+    with monkeypatch.context() as broken:
+        broken.setattr(hires, "append_changes", half)
+        with pytest.raises(StreamingQueryException):
+            hires.start_hourly_rides(spark, feed, out, ck).awaitTermination()
+    assert set(_departures(spark, out)) >= {(5, h) for h in range(1, 6)}
+    hires.start_hourly_rides(spark, feed, out, ck).awaitTermination()
+    want = {(5, 1): 1, (5, 2): 1, (5, 3): 1, (5, 4): 2, (5, 5): 2, (5, 6): 1, (5, 7): 1}
+    assert _departures(spark, out) == want
+
+
+def test_compaction_keeps_the_newest_rows(spark, tmp_path):
+    out = str(tmp_path / "out")
+    append = sinks.append_changes(out)
+    for batch, rows in enumerate([[(1, "a"), (2, "a"), (None, "a")], [(1, "b")], [(2, None)]]):
+        append(spark.createDataFrame(rows, "k long, v string"), batch)
+    newest = {1: "b", 2: None, None: "a"}
+    assert sinks.compact(spark, out, ["k"]) == 1
+    assert dict(sinks.newest_rows(spark, out, ["k"]).collect()) == newest
+    append(spark.createDataFrame([(3, "c")], "k long, v string"), 3)
+    assert sinks.compact(spark, out, ["k"]) == 2
+    assert dict(sinks.newest_rows(spark, out, ["k"]).collect()) == newest | {3: "c"}
