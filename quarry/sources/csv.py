@@ -2,7 +2,7 @@
 
 Spark's CSV reader accepts one ``nullValue`` token, and a token such as ``NA``
 would make an inferred numeric column a string. So files are read as strings
-with the target column names, tokens are mapped to NULL, and each column is
+with the names in their header, tokens are mapped to NULL, and each column is
 then cast to its type - all in JVM expressions, so the read stays one
 whole-stage-codegen span per split.
 """
@@ -23,9 +23,15 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "None")
 # Timestamps are written with all six fraction digits so nothing is lost.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-
-def string_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+# Types a column can be inferred as, narrowest first, and how their values are written.
+INFERRED = {
+    "int": r"^[+-]?[0-9]+$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:",
+    "boolean": r"^(?i)(true|false)$",
+}
 
 
 def typed_column(col: Column, dtype: T.DataType, na_values: Sequence[str]) -> Column:
@@ -44,20 +50,46 @@ def typed_from_strings(df: DataFrame, schema: T.StructType, na_values: Sequence[
                        for f in schema.fields])
 
 
+def inferred_schema(raw: DataFrame, na_values: Sequence[str] = MISSING_TOKENS) -> T.StructType:
+    """The narrowest type that holds every value of each string column, missing tokens aside, in one pass.
+
+    Whole numbers, numbers, dates, timestamps and true/false are told apart; a
+    column without values, or with any other text, stays a string.
+    """
+    def holds(name: str, pattern: str, dtype: str) -> Column:
+        value = typed_column(F.col(f"`{name}`"), T.StringType(), na_values)
+        fits = value.rlike(pattern) & value.try_cast(dtype).isNotNull()
+        return F.coalesce(F.bool_and(F.when(value.isNotNull(), fits)), F.lit(False))
+
+    if not raw.columns:
+        return raw.schema
+    found = raw.agg(*[F.array(*[holds(name, pattern, dtype) for dtype, pattern in INFERRED.items()])
+                      for name in raw.columns]).first()
+    types = [next((dtype for dtype, fits in zip(INFERRED, row, strict=True) if fits), "string") for row in found]
+    return T.StructType([T.StructField(n, T.DataType.fromDDL(t)) for n, t in zip(raw.columns, types, strict=True)])
+
+
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
              na_values: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Read headered, comma-separated, double-quoted CSV files (a file, a folder or a list).
 
-    With a ``schema`` the header line only names columns; values are cast to the
-    schema. Without one, types are inferred by Spark and only empty fields become
-    NULL.
+    Columns are found by their names in the header, in any order; further ones are
+    left out, and a missing one is an error, as is a file whose header differs from
+    the others'. Without a ``schema`` types are inferred from the values that are not
+    missing. Files without even a header have no rows.
     """
     ship_package(spark)
     reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
               .option("multiLine", False))
+    header = reader.csv(path).schema
+    if schema is not None and not header.names:
+        return spark.createDataFrame([], schema)
+    raw = reader.schema(header).option("enforceSchema", False).csv(path) if header.names else reader.csv(path)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.schema(string_schema(schema)).csv(path)
+        return typed_from_strings(raw, inferred_schema(raw, na_values), na_values)
+    missing = [n for n in schema.names if n not in header.names]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in the header of {path}: {', '.join(header.names)}")
     return typed_from_strings(raw, schema, na_values)
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import zipfile
 
+import pytest
+from pyspark.sql.types import StructType
+
 from quarry.plans import exports, exports_sql
 from quarry.sources.csv import read_csv, write_csv
 from quarry.sources.tables import BIKE_HOURS_SCHEMA, read_table
@@ -81,3 +85,33 @@ def test_csv_export_rerun_replaces_folder(spark, odd):
     again = exports.prepared_table_csv_export(spark, odd)
     assert first == again.count()
     assert_matches_sql(again, odd, exports_sql.PREPARED_TABLE_CSV_EXPORT_SQL)
+
+
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
+def _file(folder: str, text: str) -> str:
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write(text)
+    return folder
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = _file(f"{scratch}/named", "b,more,a\n1,x,2\nNA,y,4\n")
+    assert [tuple(r) for r in read_csv(spark, path, _schema("a int, b int")).collect()] == [(2, 1), (4, None)]
+    with pytest.raises(ValueError, match="no column c"):
+        read_csv(spark, path, _schema("a int, c int"))
+    assert read_csv(spark, _file(f"{scratch}/empty", ""), _schema("a int, b int")).collect() == []
+
+
+def test_csv_types_are_inferred_without_missing_tokens(spark, scratch):
+    path = _file(f"{scratch}/inferred", "n,big,x,day,at,yes,text,none\n"
+                                        "1,1,0.5,2024-01-02,2024-01-02 08:00:00,true,1d,NA\n"
+                                        "NA,9007199254740993,NaN,N/A,NULL,FALSE,None,\n")
+    got = read_csv(spark, path)
+    assert [t for _, t in got.dtypes] == ["int", "bigint", "double", "date", "timestamp", "boolean", "string", "string"]
+    first, second = got.collect()
+    assert first["day"] == dt.date(2024, 1, 2) and first["text"] == "1d"
+    assert tuple(second) == (None, 9007199254740993, None, None, None, False, None, None)
