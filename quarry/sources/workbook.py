@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import uuid
 import zipfile
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from dataclasses import dataclass, field
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -90,15 +92,31 @@ def _static_parts(sheet_name: str) -> dict[str, str]:
     }
 
 
+#: Characters that XML cannot hold or would change, and text that reads like an escape of one.
+_UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+
+
 def _xml_text(s: pd.Series) -> pd.Series:
+    """Text for a cell; the file format writes a control character as ``_xHHHH_``."""
+    s = s.str.replace(_UNSAFE, lambda m: f"_x{ord(m[0]):04X}_", regex=True)
     return (s.str.replace("&", "&amp;", regex=False).str.replace("<", "&lt;", regex=False)
             .str.replace(">", "&gt;", regex=False))
 
 
+def _cell_text(parts: Iterator[ET.Element]) -> str:
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), "".join(t.text or "" for t in parts))
+
+
 def _cells(col: pa.ChunkedArray | pa.Array, letter: str, rows: pd.Series) -> pd.Series:
-    """Cell XML for one column of a batch; empty text for NULL and NaN cells."""
+    """Cell XML for one column of a batch; empty text for NULL and NaN cells.
+
+    Integers and decimals keep all their digits. An infinite number becomes text,
+    since a number cell cannot hold it.
+    """
     t = col.type
-    s = col.to_pandas()
+    exact = pa.types.is_integer(t) or pa.types.is_decimal(t)
+    s = (col.cast(pa.string()) if exact else col).to_pandas()
     ref = letter + rows
     if pa.types.is_timestamp(t) or pa.types.is_date(t):
         fmt = "%Y-%m-%d %H:%M:%S.%f" if pa.types.is_timestamp(t) else "%Y-%m-%d"
@@ -110,15 +128,15 @@ def _cells(col: pa.ChunkedArray | pa.Array, letter: str, rows: pd.Series) -> pd.
         valid = s.notna()
         text = s.map({True: "1", False: "0"}).fillna("")
         out = '<c r="' + ref + '" t="b"><v>' + text + "</v></c>"
-    elif pa.types.is_integer(t):
+    elif exact:
         valid = s.notna()
-        text = s.astype("Int64").astype(str)
-        out = '<c r="' + ref + '"><v>' + text + "</v></c>"
-    elif pa.types.is_floating(t) or pa.types.is_decimal(t):
+        out = '<c r="' + ref + '"><v>' + s.fillna("").astype(str) + "</v></c>"
+    elif pa.types.is_floating(t):
         num = s.astype(float)
         valid = num.notna()
-        text = num.map(repr)
-        out = '<c r="' + ref + '"><v>' + text + "</v></c>"
+        out = '<c r="' + ref + '"><v>' + num.map(repr) + "</v></c>"
+        text = '<c r="' + ref + '" t="inlineStr"><is><t>' + num.map({np.inf: "Infinity", -np.inf: "-Infinity"})
+        out = out.where(~np.isinf(num), text + "</t></is></c>")
     else:
         valid = s.notna()
         text = _xml_text(s.fillna("").astype(str))
@@ -270,7 +288,7 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
         root = ET.fromstring(archive.read("xl/sharedStrings.xml"))
     except KeyError:
         return []
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS}}}t")) for si in root.iter(f"{{{_NS}}}si")]
+    return [_cell_text(si.iter(f"{{{_NS}}}t")) for si in root.iter(f"{{{_NS}}}si")]
 
 
 def _column_index(ref: str) -> int:
@@ -296,7 +314,7 @@ def _sheet_rows(data: bytes, sheet_name: str) -> Iterator[list[str | None]]:
                     idx = _column_index(ref) if ref else pos
                     kind = c.get("t")
                     if kind == "inlineStr":
-                        value = "".join(t.text or "" for t in c.iter(f"{{{_NS}}}t"))
+                        value = _cell_text(c.iter(f"{{{_NS}}}t"))
                     else:
                         v = c.find(f"{{{_NS}}}v")
                         value = None if v is None else (v.text or "")

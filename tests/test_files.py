@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import zipfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StructType
@@ -76,6 +77,26 @@ def test_workbooks_roll_over_and_keep_text(spark, scratch):
     assert_same_rows(back.columns, [tuple(r) for r in back.collect()], df.columns, want)
 
 
+def test_workbooks_keep_digits_control_characters_and_infinity(spark, scratch):
+    # Made-up values at the edge of what a cell can hold.
+    rows = [(9007199254740993, Decimal("1234567890123456789.01"), "a\x00b\r\n\x1fc", float("inf")),
+            (None, None, "_x0041_ _x", float("-inf")), (-1, Decimal("0.10"), " \t", 1e-9)]
+    df = spark.createDataFrame(rows, "n bigint, amount decimal(21,2), label string, x double").coalesce(1)
+    write_workbooks(df, f"{scratch}/exact")
+    assert [tuple(r) for r in read_workbooks(spark, f"{scratch}/exact", df.schema).collect()] == rows
+
+
+def test_zipped_members_without_rows(spark, scratch):
+    os.makedirs(f"{scratch}/a b%20c")
+    members = {"empty.csv": "", "header.csv": "a,b", "ended.csv": "a,b\n", "rows.csv": 'b,"a"\n1,2\n',
+               "marked.csv": "\ufeffa,b\n3,4"}
+    with zipfile.ZipFile(f"{scratch}/a b%20c/x.zip", "w") as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    back = read_zipped_csv(spark, f"{scratch}/a b%20c", _schema("a int, b int"))
+    assert sorted(tuple(r) for r in back.collect()) == [(2, 1), (3, 4)]
+
+
 def test_workbook_export_matches_prepared_rows(spark, odd):
     assert_matches_sql(exports.workbook_export(spark, odd), odd, exports_sql.WORKBOOK_EXPORT_SQL)
 
