@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,25 +98,29 @@ CLEAN_COLUMNS = ("line_id", "order_id", "order_ts", "item_id", "item_name", "cat
                  "total_price")
 
 
-def write_clean_sales(lines: DataFrame, orders: DataFrame, menu: DataFrame, clean_path: str,
-                      quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Write accepted lines to ``clean_path`` and rejected ones, with their reason, to ``quarantine_path``.
+REJECTED_COLUMNS = ("line_id", "order_id", "line_no", "item_id", "quantity", "unit_price", "total_price", "added_at",
+                    "reason")
 
-    With ``mode="overwrite"`` both writes replace what was there, so a rerun never appends. Every distinct
-    ``line_id`` lands in exactly one of the two tables. The classification is
-    persisted for the two writes; lost blocks are recomputed from the inputs.
+
+def write_by_reason(classified: DataFrame, path: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Write rows without and with a ``reason`` in one job; returns the accepted and the rejected rows as written.
+
+    They lie in the partitions ``accepted=true`` and ``accepted=false`` of ``path``, so the
+    input is read once and every row lands on exactly one side. With ``mode="overwrite"``
+    a rerun replaces both sides.
     """
-    classified = classify_lines(lines, orders, menu).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (classified.where(F.col("reason").isNull())
-         .select(*[F.col("menu_item_id").alias("item_id") if c == "item_id" else F.col(c) for c in CLEAN_COLUMNS])
-         .write.mode(mode).parquet(clean_path))
-        (classified.where(F.col("reason").isNotNull())
-         .select("line_id", "order_id", "line_no", F.col("item_id"), "quantity", "unit_price", "total_price",
-                 "added_at", "reason")
-         .write.mode(mode).parquet(quarantine_path))
-    finally:
-        classified.unpersist()
+    marked = classified.withColumn("accepted", F.col("reason").isNull())
+    marked.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("accepted").parquet(path)
+    table = classified.sparkSession.read.schema(marked.schema).parquet(path)
+    return table.where("accepted").drop("accepted", "reason"), table.where("not accepted").drop("accepted")
+
+
+def write_clean_sales(lines: DataFrame, orders: DataFrame, menu: DataFrame, path: str,
+                      mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Write every distinct line to ``path``; returns the clean lines, and the rejected ones with their reason."""
+    accepted, rejected = write_by_reason(classify_lines(lines, orders, menu), path, mode)
+    clean = accepted.drop("item_id").withColumnRenamed("menu_item_id", "item_id")
+    return clean.select(*CLEAN_COLUMNS), rejected.select(*REJECTED_COLUMNS)
 
 
 def output_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -129,6 +132,5 @@ def output_folder(spark: SparkSession, job: str, source: str) -> str:
 def sales_clean_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the order lines into a typed sales table (and a quarantine table); returns the clean table."""
     out = output_folder(spark, "sales_clean_extract", folder)
-    write_clean_sales(*sales_tables(spark, folder), clean_path=f"{out}/clean", quarantine_path=f"{out}/quarantine",
-                      mode="overwrite")
-    return spark.read.parquet(f"{out}/clean")
+    clean, _ = write_clean_sales(*sales_tables(spark, folder), path=out, mode="overwrite")
+    return clean

@@ -12,14 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import iso_weekday
 from quarry.functions.text import squeezed
-from quarry.operators.heavy_hitters import heavy_hitters
-from quarry.plans.sales_quality import output_folder
+from quarry.plans.sales_quality import output_folder, write_by_reason
 from quarry.sources.tables import read_table
 
 MICROS_PER_HOUR = 3600 * 1_000_000
@@ -70,15 +68,19 @@ def popular_routes(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
                     "destination_name", "n_trips"))
 
 
-def approx_top_routes(spark: SparkSession, folder: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most frequent routes from bounded per-task summaries.
+def approx_top_routes(spark: SparkSession, folder: str, k: int = 10, capacity: int = 10_000) -> DataFrame:
+    """Approximate ``k`` most frequent routes from one sketch of at most ``capacity`` counters per task.
 
-    With ``capacity`` counters each estimate undercounts by at most
-    ``N / (capacity + 1)`` routes; 2000 keeps that under 0.05% of all hires.
+    An estimate is off by at most ``3.5 / capacity`` of all hires. The sketch counts
+    plain values only, so a route is counted as the text of its two station ids.
     """
     h = hires_of(spark, folder, ["start_station_id", "end_station_id"]).where(F.col("end_station_id").isNotNull())
-    routes = h.select(F.col("start_station_id").alias("origin_id"), F.col("end_station_id").alias("destination_id"))
-    return heavy_hitters(routes, ["origin_id", "destination_id"], k=k, capacity=capacity, estimate="n_trips_est")
+    routes = h.select(F.concat(F.coalesce(F.col("start_station_id").cast("string"), F.lit("")), F.lit(" "),
+                               F.col("end_station_id").cast("string")).alias("route"))
+    top = routes.select(F.expr(f"inline(approx_top_k(route, {int(k)}, {int(capacity)}))"))
+    ids = F.split("item", " ")
+    return top.select(ids[0].try_cast("bigint").alias("origin_id"), ids[1].try_cast("bigint").alias("destination_id"),
+                      F.col("count").alias("n_trips_est"))
 
 
 def station_flow_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,30 +189,22 @@ def classify_hires(raw: DataFrame) -> DataFrame:
     return h.withColumn("reason", reason)
 
 
-def write_clean_trips(raw: DataFrame, clean_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Write de-duplicated possible hires to ``clean_path`` and impossible ones to ``quarantine_path``.
+def write_clean_trips(raw: DataFrame, path: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """Write every distinct hire to ``path``; returns the possible hires, and the impossible ones with their reason.
 
-    Durations are recomputed from the timestamps in whole seconds. With
-    ``mode="overwrite"`` both writes replace their folders, so a rerun over the
-    same feed changes nothing.
+    Durations of possible hires are recomputed from the timestamps in whole seconds.
     """
-    classified = classify_hires(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        duration = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")).cast("bigint")
-        (classified.where(F.col("reason").isNull())
-         .select(*[duration.alias(c) if c == "duration_s" else F.col(c) for c in CLEAN_TRIP_COLUMNS])
-         .write.mode(mode).parquet(clean_path))
-        (classified.where(F.col("reason").isNotNull())
-         .write.mode(mode).parquet(quarantine_path))
-    finally:
-        classified.unpersist()
+    seconds = F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")).cast("bigint")
+    duration = F.when(F.col("reason").isNull(), seconds).otherwise(F.col("duration_s"))
+    clean, rejected = write_by_reason(classify_hires(raw).withColumn("duration_s", duration), path, mode)
+    return clean.select(*CLEAN_TRIP_COLUMNS), rejected
 
 
 def bike_trips_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the hire feed into a hire table (and a quarantine table); returns the clean table."""
     out = output_folder(spark, "bike_trips_clean", folder)
-    write_clean_trips(trips(spark, folder), f"{out}/clean", f"{out}/quarantine", mode="overwrite")
-    return spark.read.parquet(f"{out}/clean")
+    clean, _ = write_clean_trips(trips(spark, folder), out, mode="overwrite")
+    return clean
 
 
 # ---------------------------------------------------------------- fleet position

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import os
-import random
 
 import pytest
 
-from quarry.operators.heavy_hitters import heavy_hitters
 from quarry.plans import customers, trips
 from tests.compare import run_sql
 from tests.conftest import data_root
@@ -81,17 +79,10 @@ def test_top_routes_estimates_and_presence(spark, mid):
     assert must <= {(r["origin_id"], r["destination_id"]) for r in got}
 
 
-def test_heavy_hitters_bound_with_small_capacity(spark):
-    # Made-up skewed keys: one key holds a third of all rows, the rest follow a long tail.
-    rng = random.Random(7)
-    rows = [(0,)] * 3000 + [(rng.randint(1, 40),) for _ in range(3000)] + [(rng.randint(41, 5000),) for _ in range(3000)]
-    df = spark.createDataFrame(rows, "k bigint").repartition(6)
-    capacity = 50
-    got = heavy_hitters(df, ["k"], k=5, capacity=capacity).collect()
-    exact: dict[int, int] = {}
-    for (k,) in rows:
-        exact[k] = exact.get(k, 0) + 1
-    bound = len(rows) / (capacity + 1)
-    assert got[0]["k"] == 0
-    for r in got:
-        assert 0 <= exact[r["k"]] - r["n_est"] <= bound
+def test_top_routes_are_exact_for_few_routes(spark, tmp_path):
+    # Made-up hires: one without a start station, one not returned, one delivered twice.
+    hires = [(1, 10, 20), (2, 10, 20), (2, 10, 20), (3, None, 20), (4, 10, None), (5, 10, 20), (6, None, 20)]
+    spark.createDataFrame(hires, "rental_id long, start_station_id long, end_station_id long").write.parquet(
+        str(tmp_path / "bike_trips.parquet"))
+    got = [tuple(r) for r in trips.approx_top_routes(spark, str(tmp_path)).collect()]
+    assert got == [(10, 20, 3), (None, 20, 2)]
