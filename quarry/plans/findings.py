@@ -1,8 +1,7 @@
 """Headline findings tables: one row per finding, ``finding, value_text, value_number``.
 
-Each finding is a small aggregate followed by a top-1 (a distributed
-``TakeOrderedAndProject``); the findings are unioned into one table and can be
-written for a report.
+Each table is read once: rows are expanded to the groups that findings rank,
+and the first row of each ranking is an aggregate that every task merges.
 """
 
 from __future__ import annotations
@@ -11,26 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_name, month_name
-from quarry.operators.kpi import kpis, money_sum
-from quarry.plans.sales import in_period, order_items, pizza_metrics, regroup, sales_tables
+from quarry.operators.kpi import MONEY_SUM, money_sum
+from quarry.plans.sales import in_period, order_items, regroup, sales_tables
 from quarry.plans.sales_quality import output_folder
-from quarry.session import checkpoint_root
-
-FINDING_SCHEMA = "finding string, value_text string, value_number double"
-
-
-def top_one(df: DataFrame, finding: str, text: Column | None, metric: str, ascending: bool = False,
-            tie: Column | None = None) -> DataFrame:
-    """The first row by ``metric`` (NULL last), ties by ``tie`` then by ``text``, as a finding row."""
-    order = [F.asc_nulls_last(metric) if ascending else F.desc_nulls_last(metric)]
-    if tie is not None:
-        order.append(tie.asc())
-    if text is not None:
-        order.append(text.asc())
-    best = df.orderBy(*order).limit(1)
-    return best.select(F.lit(finding).alias("finding"),
-                       (text if text is not None else F.lit(None)).cast("string").alias("value_text"),
-                       F.col(metric).cast("double").alias("value_number"))
 
 
 def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start: str = "2024-01-01",
@@ -40,45 +22,47 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
     Five KPIs, best and worst pizza by revenue, units and orders, peak weekday
     and month by orders, and top category and size by revenue.
 
-    Every finding reads the same (order, item) rows of the period. They are
-    computed once and checkpointed to the session's shared folder, so the line
-    table is scanned and de-duplicated once rather than once per finding
-    (column pruning gives each finding a different scan, which defeats
-    exchange reuse). The checkpoint keeps the ``order_id`` partitioning, so the
-    per-order regrouping adds no shuffle.
+    All findings come from one pass over the tables. Every (order, item) row is
+    expanded to its groups (all, pizza, weekday, month, category, size) and
+    reduced per order, which keeps its ``order_id`` partitioning, then per group.
+    The few group rows yield the KPIs and the first of each ranking.
     """
-    checkpoint_root(lines.sparkSession)
     items = (order_items(lines, orders, menu, header=("order_ts",))
-             .where(in_period("order_ts", start, months)).checkpoint())
-    per = regroup(items, ["order_id", "order_ts"])
-
-    k = kpis(per)
-    kpi_rows = k.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("finding"), F.lit(None).cast("string").alias("value_text"),
-                 F.col(name).cast("double").alias("value_number"))
-        for name in ("total_revenue", "avg_order_value", "total_units", "total_orders", "avg_units_per_order")
-    ])).alias("f")).select("f.*")
-
-    pm = pizza_metrics(items)
-    name = F.col("pizza_name")
-    rows = [kpi_rows]
-    for metric, label in (("total_revenue", "revenue"), ("total_units", "units"), ("total_orders", "orders")):
-        rows.append(top_one(pm, f"top_pizza_by_{label}", name, metric))
-        rows.append(top_one(pm, f"bottom_pizza_by_{label}", name, metric, ascending=True))
-
-    by_weekday = per.groupBy(day_name("order_ts").alias("day_name")).agg(F.count(F.lit(1)).alias("n"))
-    rows.append(top_one(by_weekday, "peak_weekday", F.col("day_name"), "n"))
-    by_month = per.groupBy(month_name("order_ts").alias("month_name")).agg(F.count(F.lit(1)).alias("n"))
-    rows.append(top_one(by_month, "peak_month", F.col("month_name"), "n"))
-    by_category = items.groupBy("category").agg(money_sum("revenue").alias("revenue"))
-    rows.append(top_one(by_category, "top_category", F.col("category"), "revenue"))
-    by_size = items.groupBy("item_size").agg(money_sum("revenue").alias("revenue"))
-    rows.append(top_one(by_size, "top_size", F.col("item_size"), "revenue"))
-
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+             .where(in_period("order_ts", start, months)))
+    groups = {"all": F.lit(""), "pizza": F.col("item_name"), "weekday": day_name("order_ts"),
+              "month": month_name("order_ts"), "category": F.col("category"), "size": F.col("item_size")}
+    expanded = items.select("order_id", "revenue", "units", "n_lines", F.inline(F.array(*[
+        F.struct(F.lit(group).alias("group"), label.alias("label")) for group, label in groups.items()])))
+    per_group = (regroup(expanded, ["order_id", "group", "label"]).groupBy("group", "label")
+                 .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"),
+                      F.count(F.lit(1)).alias("orders")))
+    # Lets the KPIs exist in a period without orders.
+    nothing = lines.sparkSession.range(1).select(
+        F.lit("all").alias("group"), F.lit("").alias("label"), F.lit(None).cast(MONEY_SUM).alias("revenue"),
+        F.lit(None).cast("bigint").alias("units"), F.lit(0).cast("bigint").alias("orders"))
+    revenue, units, n = (F.col(c).cast("double") for c in ("revenue", "units", "orders"))
+
+    def found(finding: str, value: Column, ascending: bool = False) -> Column:
+        return F.struct(F.lit(finding).alias("finding"), value.alias("value"),
+                        (value if ascending else -value).alias("place"))
+
+    rankings = {"pizza": [found(f"{end}_pizza_by_{name}", value, end == "bottom")
+                          for name, value in (("revenue", revenue), ("units", units), ("orders", n))
+                          for end in ("top", "bottom")],
+                "weekday": [found("peak_weekday", n)], "month": [found("peak_month", n)],
+                "category": [found("top_category", revenue)], "size": [found("top_size", revenue)]}
+    kpi_values = [found("total_revenue", revenue), found("avg_order_value", F.try_divide(revenue, n)),
+                  found("total_units", units), found("total_orders", n),
+                  found("avg_units_per_order", F.try_divide(units, n))]
+    chosen = F.when(F.col("group") == "all", F.array(*kpi_values))
+    for group, findings in rankings.items():
+        chosen = chosen.when(F.col("group") == group, F.array(*findings))
+    ranked = per_group.unionByName(nothing).select("group", "label", "orders", F.inline(chosen))
+    first = F.min(F.struct(F.when(F.col("group") == "all", -F.col("orders")).alias("some"),
+                           F.col("place").isNull().alias("missing"), "place", "label", "value"))
+    text = F.when(F.col("group") != "all", F.col("first.label"))
+    return (ranked.groupBy("group", "finding").agg(first.alias("first"))
+            .select("finding", text.alias("value_text"), F.col("first.value").alias("value_number")))
 
 
 def sales_report_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +134,7 @@ def bike_findings(hours: DataFrame, trips: DataFrame, stations: DataFrame) -> Da
     counted = per_hire.groupBy("finding", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     best = (counted.groupBy("finding").agg(_best(F.col("n"), F.col("a"), F.col("b")).alias("w"))
             .select("finding", F.col("w.t0").alias("a"), F.col("w.t1").alias("b"), (-F.col("w.neg")).alias("n")))
-    first_name = F.min(F.struct(F.col("station_name").isNotNull().alias("known"), "station_name"))
+    first_name = F.min(F.struct(F.col("station_name").isNull().alias("missing"), "station_name"))
     names = stations.groupBy("station_id").agg(first_name["station_name"].alias("station_name"))
     named = (best.join(names.select(F.col("station_id").alias("a"), F.col("station_name").alias("o")), "a", "left")
              .join(names.select(F.col("station_id").alias("b"), F.col("station_name").alias("d")), "b", "left"))

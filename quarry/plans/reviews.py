@@ -35,16 +35,13 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text: str = "review_te
                   key: str = "review_id") -> DataFrame:
     """``review_id, score, n_matched, sentiment`` for every review (0 and neutral without matches).
 
-    Tokens that miss the word list are dropped at the broadcast join probe, so
-    only matches (a few per review) reach the aggregation; one zero row per
-    review keeps reviews without matches.
+    The reviews are read once: a review without words keeps one row, and the
+    words of a review are added up in their own task before the shuffle.
     """
-    tokens = reviews.select(key, F.explode(words(text)).alias("token"))
-    lex = lexicon.select("token", F.col("score").cast("int").alias("_s"))
-    matched = tokens.join(lex, "token", "inner").select(key, "_s", F.lit(1).alias("_n"))
-    base = reviews.select(key, F.lit(0).alias("_s"), F.lit(0).alias("_n"))
-    per = matched.unionByName(base).groupBy(key).agg(F.sum("_s").cast("int").alias("score"),
-                                                      F.sum("_n").cast("int").alias("n_matched"))
+    tokens = reviews.select(key, F.explode_outer(words(text)).alias("token"))
+    lex = lexicon.select("token", F.col("score").cast("int").alias("_s"), F.lit(1).alias("_n"))
+    per = tokens.join(lex, "token", "left").groupBy(key).agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("int").alias("score"), F.count("_n").cast("int").alias("n_matched"))
     return per.select(key, "score", "n_matched", sentiment_label(F.col("score")).alias("sentiment"))
 
 

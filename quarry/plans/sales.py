@@ -13,14 +13,14 @@ a million times - concentrates raw rows in one task:
 2. re-sent copies are dropped as whole-row duplicates (hashed on all columns,
    so the key is balanced; copies collapse in map-side partial aggregation
    before the shuffle).
-3. lines are reduced to one row per (order, item) with revenue, units and line
-   count. Map-side partial aggregation means a hot order or item only ever
+3. lines are reduced to one row per order, or per (order, item) where a report
+   needs items, with revenue, units and line count. Map-side partial aggregation means a hot order or item only ever
    shuffles one small row per task.
 4. those narrow rows join the de-duplicated headers on ``order_id``, and menu
    attributes (name, category, size, ingredients) are attached afterwards by a
    dimension join, so strings never travel through the big shuffles.
 
-Every report aggregates the (order, item) rows further; order counts are counts
+Every report aggregates these rows further; order counts are counts
 of per-order rows, so no distinct aggregate is planned. Line-grain outputs
 (the extract itself) join de-duplicated lines to headers, where adaptive
 execution splits a skewed order's partition.
@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_name, daypart, iso_weekday, month_name, month_start
-from quarry.operators.kpi import contributions, kpis, money_sum, rank_items
+from quarry.operators.kpi import contributions, kpis, money_sum, per_order, rank_items
 from quarry.sources.tables import read_table
 
 HEADER_COLUMNS = ("order_id", "order_ts", "store_id", "customer_id", "channel")
@@ -96,6 +96,15 @@ def sales_lines(lines: DataFrame, orders: DataFrame, menu: DataFrame,
     return deduped.join(order_headers(orders, header), "order_id", "inner").join(menu_items(menu), "menu_item_id")
 
 
+def known_item_sums(lines: DataFrame, menu: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``revenue``, ``units`` and ``n_lines`` of the distinct lines with a known item, per order and ``by``.
+
+    Partial sums leave every task, so a hot order or item never gathers its lines in one place.
+    """
+    known = known_item_lines(lines, menu).select("line_id", "order_id", "menu_item_id", "quantity", "total_price")
+    return per_order(distinct_lines(known), by)
+
+
 def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes: bool = True,
                 header: Sequence[str] = HEADER_ATTRIBUTES) -> DataFrame:
     """One row per order and menu item: ``revenue``, ``units``, ``n_lines`` and header columns.
@@ -104,12 +113,7 @@ def order_items(lines: DataFrame, orders: DataFrame, menu: DataFrame, attributes
     attached (a dimension join after the aggregation). Sums over no non-NULL
     values are NULL, as in SQL.
     """
-    per_item = (distinct_lines(known_item_lines(lines, menu).select("line_id", "order_id", "menu_item_id",
-                                                                     "quantity", "total_price"))
-                .groupBy("order_id", "menu_item_id")
-                .agg(F.sum("total_price").alias("revenue"), F.sum("quantity").alias("units"),
-                     F.count(F.lit(1)).alias("n_lines")))
-    items = per_item.join(order_headers(orders, header), "order_id", "inner")
+    items = known_item_sums(lines, menu, ["menu_item_id"]).join(order_headers(orders, header), "order_id", "inner")
     return items.join(menu_items(menu), "menu_item_id") if attributes else items
 
 
@@ -123,17 +127,20 @@ def order_totals(lines: DataFrame, orders: DataFrame, menu: DataFrame, by: Seque
                  header: Sequence[str] = ("order_ts", "store_id", "customer_id")) -> DataFrame:
     """One row per order (and item-level group ``by``) with revenue, units, lines and ``header`` columns.
 
-    Header columns are grouping keys (they are constant within an order), so
-    only the ones a report names are read, and filters on them reach the
-    header scan. The (order, item) rows arrive partitioned by ``order_id`` after
-    the header join, so this grouping adds no shuffle of its own.
+    Only the header columns a report names are read, and filters on them reach
+    the header scan. Without ``by`` the lines are reduced straight to orders, whose
+    rows then meet their one header. With it, the (order, item) rows arrive
+    partitioned by ``order_id`` after the header join, so grouping them adds no
+    shuffle of its own.
     """
+    if not by:
+        return known_item_sums(lines, menu).join(order_headers(orders, header), "order_id", "inner")
     attributes = any(c in ITEM_COLUMNS[1:] for c in by)
     items = order_items(lines, orders, menu, attributes=attributes, header=header)
     return regroup(items, ["order_id", *header, *by])
 
 
-def order_items_of(spark: SparkSession, folder: str, header: Sequence[str] = ("order_ts",)) -> DataFrame:
+def order_items_of(spark: SparkSession, folder: str, header: Sequence[str] = ()) -> DataFrame:
     return order_items(*sales_tables(spark, folder), header=header)
 
 

@@ -108,23 +108,12 @@ def month_over_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return paired.select("month", "revenue", "prev_revenue", change.alias("change_pct"))
 
 
-def trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) -> DataFrame:
-    """Sum and count of non-NULL ``value`` over each day and the ``days - 1`` days before it.
-
-    Each daily row is sent to the ``days`` target days it contributes to; the
-    per-target aggregation is an ordinary distributed group-by.
-    """
-    fanned = daily.select(F.explode(F.sequence(F.col(day), F.date_add(F.col(day), days - 1))).alias(day),
-                          F.col(value))
-    return fanned.groupBy(day).agg(F.sum(value).alias(f"{value}_sum"), F.count(value).alias(f"{value}_n"))
-
-
 def with_trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) -> DataFrame:
     """The rows of ``daily`` with the sum and count of non-NULL ``value`` over each day and the ``days - 1`` before it.
 
-    Like :func:`trailing_sums`, but each row's own value travels with the fan-out
-    (flagged as its own), so the daily rows are not joined back and their
-    lineage is planned once.
+    Each daily row is sent to the ``days`` target days it contributes to, its own
+    day flagged, and an ordinary group-by adds them up. The daily rows are not
+    joined back, so their lineage is planned once.
     """
     fanned = daily.select(F.posexplode(F.sequence(F.col(day), F.date_add(F.col(day), days - 1))).alias("k", day),
                           F.col(value))
@@ -135,10 +124,15 @@ def with_trailing_sums(daily: DataFrame, day: str, value: str, days: int = 7) ->
             .where(F.col("own")).drop("own"))
 
 
-def day_calendar(daily: DataFrame, day: str) -> DataFrame:
-    """Every date from the first to the last date of ``daily``."""
-    bounds = daily.agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
-    return bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias(day))
+def without_gaps(daily: DataFrame, day: str, value: str) -> DataFrame:
+    """The rows of ``daily`` (one per date) and a row with a NULL ``value`` for each date missing in between.
+
+    Every date fills the gap up to the next one. The window runs over one row per date.
+    """
+    following = F.lead(day).over(Window.orderBy(day))
+    spans = daily.select(day, value, F.coalesce(F.date_sub(following, 1), F.col(day)).alias("until"))
+    filled = spans.select(F.posexplode(F.sequence(F.col(day), F.col("until"))).alias("k", "d"), F.col(value))
+    return filled.select(F.col("d").alias(day), F.when(F.col("k") == 0, F.col(value)).alias(value))
 
 
 def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,14 +141,10 @@ def daily_revenue_rolling(spark: SparkSession, folder: str) -> DataFrame:
              .where(F.col("order_ts").isNotNull())
              .groupBy(F.to_date("order_ts").alias("order_date"))
              .agg(money_sum("revenue").alias("revenue")))
-    rolled = trailing_sums(daily, "order_date", "revenue")
+    rolled = with_trailing_sums(without_gaps(daily, "order_date", "revenue"), "order_date", "revenue")
     zero = F.lit(0).cast(MONEY_SUM)
-    return (day_calendar(daily, "order_date")
-            .join(daily, "order_date", "left")
-            .join(rolled, "order_date", "left")
-            .select("order_date",
-                    F.coalesce(F.col("revenue"), zero).alias("revenue"),
-                    F.coalesce(F.col("revenue_sum").cast(MONEY_SUM), zero).alias("revenue_7d")))
+    return rolled.select("order_date", F.coalesce(F.col("revenue"), zero).alias("revenue"),
+                         F.coalesce(F.col("revenue_sum").cast(MONEY_SUM), zero).alias("revenue_7d"))
 
 
 def period_coverage(spark: SparkSession, folder: str, start: str = "2024-01-01", months: int = 12) -> DataFrame:

@@ -175,10 +175,31 @@ def test_period_and_quality(spark, shop_folder):
     clean = sales_quality.sales_clean_extract(spark, shop_folder)
     assert sorted(r["line_id"] for r in clean.collect()) == [11, 12, 13, 21, 31, 41]
     assert {r["item_id"] for r in clean.collect()} >= {"al_s"}
+    tables = sales.sales_tables(spark, shop_folder)
+    for _ in range(2):  # a rerun replaces both sides
+        clean, rejected = sales_quality.write_clean_sales(*tables, path=f"{shop_folder}/cleaned", mode="overwrite")
+    assert clean.count() == 6
+    assert {r["line_id"]: (r["item_id"], r["reason"]) for r in rejected.collect()} == {
+        51: ("al_l", "no_order"), 61: ("zz_x", "unknown_item"), 71: ("ga_s", "bad_quantity"), 81: ("ga_s", "no_price")}
     orphans = sales_quality.orphan_order_lines(spark, shop_folder).collect()
     assert [(r["order_id"], r["n_lines"], r["line_revenue"]) for r in orphans] == [(5, 1, Decimal("60.00"))]
 
 
+def test_findings_of_the_hand_shop(spark, shop_folder):
+    rows = findings.sales_findings(*sales.sales_tables(spark, shop_folder)).collect()
+    got = {r["finding"]: (r["value_text"], r["value_number"]) for r in rows}
+    assert len(rows) == 15
+    assert got == {
+        "total_revenue": (None, 118.0), "avg_order_value": (None, pytest.approx(118 / 3)), "total_units": (None, 7.0),
+        "total_orders": (None, 3.0), "avg_units_per_order": (None, pytest.approx(7 / 3)),
+        # alpha sells 3 units for 50 in one order, beta 2 for 60 in two, gamma 2 for 8 in one.
+        "top_pizza_by_revenue": ("beta", 60.0), "bottom_pizza_by_revenue": ("gamma", 8.0),
+        "top_pizza_by_units": ("alpha", 3.0), "bottom_pizza_by_units": ("beta", 2.0),
+        "top_pizza_by_orders": ("beta", 2.0), "bottom_pizza_by_orders": ("alpha", 1.0),
+        "peak_weekday": ("Friday", 1.0), "peak_month": ("July", 2.0),
+        "top_category": ("Chicken", 60.0), "top_size": ("Large", 100.0)}
+
+
 def test_ingredients_count_once_per_line(spark, shop_folder):
     got = {(r["ingredient"], r["month"]): (r["units"], r["n_lines"])
            for r in sales_reports.ingredient_demand(spark, shop_folder).collect()}

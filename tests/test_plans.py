@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from quarry.plans import bikes, sales, trips
+from quarry.plans import bikes, findings, reviews, sales, sales_reports, trips
 
 
 def plan(df) -> str:
@@ -21,17 +21,34 @@ def test_bike_preparation_is_one_projection(spark, tiny):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_kpis_scan_each_table_once_and_pre_aggregate_per_order_item(spark, tiny):
+def shuffle_keys(text: str) -> list[str]:
+    return [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+
+
+def scans(text: str) -> int:
+    return text.split("\n\n")[0].count("Scan parquet")
+
+
+def test_kpis_scan_each_table_once_and_reduce_lines_to_orders(spark, tiny):
     text = plan(sales.kpi_summary(spark, tiny))
-    header = text.split("\n\n")[0]
-    assert header.count("Scan parquet") == 3
-    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    assert any("line_id" in line for line in shuffles)
-    assert any(line.startswith("Arguments: hashpartitioning(order_id#") and "menu_item_id" in line for line in shuffles)
+    assert scans(text) == 3
+    shuffles = shuffle_keys(text)
+    assert len(shuffles) == 3 and any("line_id" in line for line in shuffles)
     assert "SortAggregate" not in text
     assert "count(distinct" not in text.lower()
 
 
+def test_reports_of_many_parts_read_each_table_once(spark, tiny):
+    tables = sales.sales_tables(spark, tiny)
+    assert scans(plan(findings.sales_findings(*tables))) == 4  # the menu's ids, and later its names
+    assert scans(plan(sales_reports.daily_revenue_rolling(spark, tiny))) == 3
+    assert scans(plan(reviews.review_sentiment(spark, tiny))) == 2
+
+
+def test_item_reports_leave_order_times_unread(spark, tiny):
+    assert "order_ts" not in plan(sales.top_items_by_revenue(spark, tiny))
+
+
 def test_projection_reaches_the_scan(spark, tiny):
     text = plan(sales.orders_by_hour(spark, tiny))
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
