@@ -6,7 +6,7 @@ driver. Subpackages:
 * ``quarry.sources``   – readers and writers (Parquet tables, CSV, zipped CSV, xlsx workbooks)
 * ``quarry.functions`` – Column-expression helpers (code dictionaries, calendar parts, words)
 * ``quarry.operators`` – general DataFrame operators (preparation, profiling, row index,
-  KPIs, ranking, coverage, heavy hitters)
+  KPIs and ranking)
 * ``quarry.plans``     – the analyses: one function per report, taking ``(spark, folder)``
 * ``quarry.streaming`` – Structured Streaming versions of the continuously updated reports
 """
