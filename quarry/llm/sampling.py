@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """At most ``most`` rows with different values of ``text``, chosen by a seeded hash of it.
+    """``most`` rows with different values of ``text``, or one of every text if there are fewer.
 
-    The hash first leaves about that many rows on all tasks together. A plain ordered
-    limit would have every task send as many to the driver.
+    A seeded hash of the text chooses them. It first leaves somewhat more than ``most``
+    texts on all tasks together, as a plain ordered limit would have every task send as
+    many to the driver. Where copies make these too few, more of the hash's range is
+    taken until there are enough. The range is a plain filter, so that a join in
+    ``rows`` need not move the other texts.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) * F.lit(2.0 ** -53)
-    few = rows.where(draw * rows.count() <= 1.2 * most + 100).dropDuplicates(["text"])
-    return few.orderBy(F.xxhash64(F.lit(seed), "text"), "text").limit(most)
+    mark = F.xxhash64(F.lit(seed), "text")
+    draw = F.shiftrightunsigned(mark, 11) * F.lit(2.0 ** -53)
+    wanted = 1.2 * most + 100
+    part = wanted / max(1, rows.count())
+    while part < 1:
+        found = rows.where(draw <= part).select(mark.alias("mark")).distinct().count()
+        if found >= most:
+            break
+        part *= wanted / max(1, found)
+    return rows.where(draw <= part).dropDuplicates(["text"]).orderBy(mark, "text").limit(most)

@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from quarry.llm import language, personal_data, quality, reports
 from quarry.llm.decontamination import ItemIndex, drop_leaks, find_leaks
 from quarry.llm.fixity import damaged_records
+from quarry.llm.sampling import bounded_sample
 from quarry.llm.url_rules import Rule, declared_links, judge_urls
 
 
+def test_samples_are_full_however_often_texts_repeat(spark):
+    copies = spark.range(40_000).select(F.concat(F.lit("text "), F.col("id") % 40).alias("text"))
+    assert [bounded_sample(copies, most).distinct().count() for most in (10, 100)] == [10, 40]
+
+
 def test_languages_of_held_out_texts(spark, tiny, odd):
     for folder in (tiny, odd):
         found = reports.document_languages(spark, folder).join(
