@@ -2,9 +2,9 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 A conditional random field then labels every token with a digit or an @. Besides
-its neighbour a token is tied to earlier tokens with the same digits or letters,
+its neighbour a token is tied to another mention of the same digits or letters,
 however far away, so a number proven to be a phone number once pulls its other
-mentions along. Labels are inferred by loopy message passing over the whole
+mentions along, however their digits are grouped. Labels are inferred by loopy message passing over the whole
 document, with the pattern matches held fixed; they only ever add spans. Other
 tokens cannot be personal data here, which is why leaving them out is exact.
 """
@@ -28,6 +28,10 @@ LIKE = tuple(f"{k}_like" for k in KINDS)
 #: Probability from which the model adds a span.
 SURE = 0.9
 ROUNDS = 10
+#: Mentions are the same number if this many last digits agree; the longest agreement counts.
+ENDINGS = (16, 13, 10, 7)
+#: Weight for equal labels of two mentions, from which training starts and to which it is drawn.
+SAME = 8.0
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -83,7 +87,7 @@ class Graph:
     """The tokens of many documents: features, known labels (0 for none, then ``KINDS``) and edges.
 
     ``edges`` has rows ``(first, second, kind)``; kind 0 ties neighbours in the text, kind 1
-    the latest earlier token with the same digits (seven or more) or the same letters.
+    a token to the first proven mention of its number or letters, or else to the first one.
     """
 
     def __init__(self, texts: Iterable[str | None]):
@@ -93,30 +97,75 @@ class Graph:
             tokens = [m.span() for m in TOKEN.finditer(text)]
             spans = pattern_spans(text) if tokens else []
             self.spans.append(spans)
-            seen: dict[str, int] = {}
+            base, runs, digits = len(self.places), [], []
+            #: Where each number or word is mentioned, as first and last token.
+            mentions: dict[str, list[tuple[int, int]]] = {}
+            covered: dict[tuple[int, int, int], list[int]] = {}
             by_start, n = sorted(spans, key=lambda s: s[1]), 0
             for i, (start, end) in enumerate(tokens):
-                node = len(self.places)
+                node = base + i
                 token = text[start:end]
-                if i and not text[tokens[i - 1][1]:start].strip() and start - tokens[i - 1][1] < 3:
+                near = i > 0 and start - tokens[i - 1][1] < 3 and not text[tokens[i - 1][1]:start].strip()
+                if near:
                     edges.append((node - 1, node, 0))
-                digits = NOT_DIGIT.sub("", token)
-                key = digits[-10:] if len(digits) >= 7 else token.lower().strip(".,;:()")
-                if len(key) >= 7:
-                    if key in seen:
-                        edges.append((seen[key], node, 1))
-                    seen[key] = node
+                digits.append(NOT_DIGIT.sub("", token))
+                joined = near and digits[i - 1] and not any(c.isalpha() or c == "@" for c in token)
+                runs.append(runs[-1] if joined else i)
+                note_mentions(mentions, digits, runs[i], i, token)
                 while n < len(by_start) and by_start[n][2] <= start:
                     n += 1
                 inside = n < len(by_start) and by_start[n][1] < end
                 labels.append(by_start[n][0] + 1 if inside else 0)
+                if inside:
+                    covered.setdefault(by_start[n], []).append(i)
                 looks.append(features(token))
                 self.places.append((doc, start, end))
+            for (_, start, end), inner in covered.items():
+                note_mentions(mentions, [NOT_DIGIT.sub("", text[start:end])], 0, 0, text[start:end], (inner[0], inner[-1]))
+            edges += [(base + one, base + other, 1) for one, other in ties(mentions, runs, labels[base:])]
         self.features = np.array(looks, float).reshape(-1, FEATURES)
         self.labels = np.array(labels, np.int64)
         self.edges = np.array(edges, np.int64).reshape(-1, 3)
 
 
+def note_mentions(mentions: dict[str, list[tuple[int, int]]], digits: list[str], run: int, last: int, token: str,
+                  place: tuple[int, int] | None = None) -> None:
+    """Add what ends with token ``last`` to ``mentions``: the last digits since token ``run``, and a token's letters.
+
+    ``place`` replaces the first and last token of the mention.
+    """
+    first, ending = last, digits[last]
+    while first > run and len(ending) < ENDINGS[0]:
+        first -= 1
+        ending = digits[first] + ending
+    for length in ENDINGS:
+        if len(ending) >= length:
+            while len(ending) - len(digits[first]) >= length:
+                ending = ending[len(digits[first]):]
+                first += 1
+            mentions.setdefault(ending[-length:], []).append(place or (first, last))
+    letters = token.lower().strip(".,;:()")
+    if len(digits[last]) < ENDINGS[-1] <= len(letters):
+        mentions.setdefault(f"={letters}", []).append(place or (last, last))
+
+
+def ties(mentions: dict[str, list[tuple[int, int]]], runs: list[int], labels: list[int]) -> list[tuple[int, int]]:
+    """Pairs of tokens that mention the same; every token is tied once at most, to a proven mention if there is one."""
+    hubs = []
+    for key, places in mentions.items():
+        if len(places) > 1:
+            hub = next((last for _, last in places if labels[last]), places[0][1])
+            hubs.append((not labels[hub], -len(key), hub, places))
+    pairs: dict[int, int] = {}
+    for unproven, _, hub, places in sorted(hubs, key=lambda h: h[:3]):
+        for first, last in places:
+            for token in range(first, last + 1):
+                # Parts of one number are neighbours already.
+                if token != hub and (runs[token] != runs[hub] or not unproven and not labels[token]):
+                    pairs.setdefault(token, hub)
+    return [(hub, token) for token, hub in pairs.items()]
+
+
 def log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis=axis, keepdims=True)
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
@@ -128,25 +177,33 @@ class SkipChainModel:
     def __init__(self) -> None:
         labels = len(KINDS) + 1
         self.look = np.zeros((FEATURES, labels))
-        self.pair = np.zeros((2, labels, labels))
+        self.pair = np.stack([np.zeros((labels, labels)), SAME * np.eye(labels)])
 
     def fit(self, graph: Graph, steps: int = 300, rate: float = 0.1) -> None:
-        """Maximise the pseudo-likelihood of the pattern labels: of each label given those it is tied to."""
+        """Maximise the pseudo-likelihood of the pattern labels: of each label given those it is tied to.
+
+        Unproven mentions of something proven are left out, as their label is not known.
+        """
         known = np.eye(len(KINDS) + 1)[graph.labels]
         first, second, kind = graph.edges.T
+        open_label = np.zeros(len(known), bool)
+        open_label[second[(kind == 1) & (graph.labels[first] > 0) & (graph.labels[second] == 0)]] = True
+        first, second, kind = graph.edges[~(open_label[first] | open_label[second])].T
+        start = SkipChainModel()
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (self.look, self.pair)]
         for step in range(1, steps + 1):
             scores = graph.features @ self.look
             np.add.at(scores, second, self.pair[kind, graph.labels[first]])
             np.add.at(scores, first, self.pair[kind, :, graph.labels[second]])
             error = (np.exp(scores - log_sum(scores, 1)[:, None]) - known) / max(1, len(known))
+            error[open_label] = 0
             pair = np.zeros_like(self.pair)
             np.add.at(pair, (kind, graph.labels[first]), error[second])
             np.add.at(pair.transpose(0, 2, 1), (kind, graph.labels[second]), error[first])
             pair[1] = (pair[1] + pair[1].T) / 2
-            for values, grad, (mean, square) in zip((self.look, self.pair), (graph.features.T @ error, pair), moments,
-                                                    strict=True):
-                grad = grad + 1e-4 * values
+            for values, prior, grad, (mean, square) in zip((self.look, self.pair), (start.look, start.pair),
+                                                           (graph.features.T @ error, pair), moments, strict=True):
+                grad = grad + 1e-4 * (values - prior)
                 mean += 0.1 * (grad - mean)
                 square += 0.01 * (grad * grad - square)
                 values -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)

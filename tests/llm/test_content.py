@@ -89,6 +89,28 @@ def test_linked_mentions_are_added_and_proven_spans_stay():
         assert [s for s in spans if not s[0].endswith("_like")] == plain_spans(text)
 
 
+def test_proven_numbers_pull_distant_mentions_along():
+    # The numbers are made up for the test; the card is a public test number.
+    far = " and".join([" word"] * 200)
+    texts = [f"call +1 (407) 555-77{i} or 12 of 300 from 1999 {far} 4111 1111 1111 1111 {far} 2024" for i in range(10, 60)]
+    model = personal_data.SkipChainModel()
+    model.fit(personal_data.Graph(texts))
+    for proven, others in (("+1 (407) 555-7710", ["407-555-7710", "4075557710", "407 555 7710", "(407) 555-7710"]),
+                           ("4111 1111 1111 1111", ["4111.1111.1111.1111", "4111/1111/1111/1111"])):
+        for other in others:
+            text = f"{proven} {far} {other} {far} 1999"
+            added = [text[s:e] for k, s, e in personal_data.find_spans([text], model)[0] if k.endswith("_like")]
+            assert added == [other]
+
+
+def test_every_later_mention_is_reached():
+    # The number is made up for the test.
+    model = personal_data.SkipChainModel()
+    model.fit(personal_data.Graph([f"+140755577{i} word 12 word 1234567 word" for i in range(10, 60)]))
+    found = personal_data.find_spans(["+14075557710" + " word 407-555-7710" * 40], model)[0]
+    assert [k for k, _, _ in found] == ["phone"] + ["phone_like"] * 40
+
+
 ITEM = ("What does the miller carry over the narrow bridge on a market day?", "He carries two sacks of barley and a lamp.")
 
 
