@@ -27,7 +27,9 @@ KINDS = ("email", "ip", "card", "phone")
 LIKE = tuple(f"{k}_like" for k in KINDS)
 #: Probability from which the model adds a span.
 SURE = 0.9
-ROUNDS = 10
+#: Messages have settled when none changes by more; loops that keep swinging end after ``ROUNDS``.
+SETTLED = 1e-3
+ROUNDS = 1000
 #: Mentions are the same number if this many last digits agree; the longest agreement counts.
 ENDINGS = (16, 13, 10, 7)
 #: Weight for equal labels of two mentions, from which training starts and to which it is drawn.
@@ -209,21 +211,30 @@ class SkipChainModel:
                 values -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
 
     def beliefs(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each token, by damped loopy message passing."""
+        """Probability of each label for each token, by damped loopy message passing until the messages settle."""
         own = graph.features @ self.look
         proven = graph.labels > 0
         own[proven] = -50.0
         own[proven, graph.labels[proven]] = 50.0
         first, second, kind = graph.edges.T
         there, back = np.zeros((2, len(kind), own.shape[1]))
-        for _ in range(ROUNDS if len(kind) else 0):
+        docs = np.array([doc for doc, _, _ in graph.places], np.int64)[first]
+        live = np.arange(len(kind))
+        for _ in range(ROUNDS):
+            if not len(live):
+                break
+            one, other, pair = first[live], second[live], self.pair[kind[live]]
             total = own.copy()
-            np.add.at(total, second, there)
-            np.add.at(total, first, back)
-            onward = log_sum((total[first] - back)[:, :, None] + self.pair[kind], 1)
-            inward = log_sum((total[second] - there)[:, None, :] + self.pair[kind], 2)
-            there = (there + onward - onward.max(axis=1, keepdims=True)) / 2
-            back = (back + inward - inward.max(axis=1, keepdims=True)) / 2
+            np.add.at(total, other, there[live])
+            np.add.at(total, one, back[live])
+            onward = log_sum((total[one] - back[live])[:, :, None] + pair, 1)
+            inward = log_sum((total[other] - there[live])[:, None, :] + pair, 2)
+            onward = (there[live] + onward - onward.max(axis=1, keepdims=True)) / 2
+            inward = (back[live] + inward - inward.max(axis=1, keepdims=True)) / 2
+            change = np.maximum(np.abs(onward - there[live]), np.abs(inward - back[live])).max(axis=1)
+            there[live], back[live] = onward, inward
+            # Each document stops by itself, so its result does not depend on the others.
+            live = live[np.isin(docs[live], docs[live][change > SETTLED])]
         np.add.at(own, second, there)
         np.add.at(own, first, back)
         return np.exp(own - log_sum(own, 1)[:, None]) if len(own) else own

@@ -111,6 +111,15 @@ def test_every_later_mention_is_reached():
     assert [k for k, _, _ in found] == ["phone"] + ["phone_like"] * 40
 
 
+def test_messages_pass_until_they_settle():
+    # Every token takes the label of its neighbour, the first one is a made-up address.
+    model = personal_data.SkipChainModel()
+    model.pair[0] = 8 * np.eye(len(personal_data.KINDS) + 1)
+    beliefs = model.beliefs(personal_data.Graph(["a@b.com" + " 1" * 40, "", "12 34"]))
+    assert (beliefs[:41].argmax(axis=1) == 1).all() and beliefs[40, 1] > 0.9
+    assert np.allclose(beliefs[41:], 0.2)
+
+
 ITEM = ("What does the miller carry over the narrow bridge on a market day?", "He carries two sacks of barley and a lamp.")
 
 
