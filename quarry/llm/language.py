@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.sampling import bounded_sample
+from quarry.llm.sampling import sample_each
 from quarry.session import ship_package
 
 WINDOW = 256
@@ -125,12 +125,13 @@ class ByteNetwork:
 def train(labelled: DataFrame, max_texts: int = 4000, max_chars: int = 4000, seed: int = 0) -> ByteNetwork:
     """A network for the languages of ``labelled(text, lang)``.
 
-    It learns from ``max_texts`` texts at most, chosen by a seeded hash, and from
-    ``max_chars`` characters of each; rows without a text or language are passed
+    It learns from ``max_texts`` texts of each language at most, chosen by a seeded hash,
+    so that rare languages are not missed, and from ``max_chars`` characters of each; rows without a text or language are passed
     over. Without any labelled row the network knows no language.
     """
     known = labelled.where("text is not null and lang is not null and text <> ''").select("lang", "text")
-    rows = bounded_sample(known, max_texts, seed).withColumn("text", F.left("text", F.lit(max_chars))).toPandas()
+    rows = sample_each(known, "lang", max_texts, seed).withColumn("text", F.left("text", F.lit(max_chars))).toPandas()
+    rows = rows.sort_values(["lang", "mark"]).groupby("lang").head(max_texts)
     languages = sorted(rows["lang"].unique().tolist())
     network = ByteNetwork(languages, seed)
     if len(languages) > 1:

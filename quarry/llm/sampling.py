@@ -25,3 +25,25 @@ def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
             break
         part *= wanted / max(1, found)
     return rows.where(draw <= part).dropDuplicates(["text"]).orderBy(mark, "text").limit(most)
+
+
+def sample_each(rows: DataFrame, group: str, most: int, seed: int = 0) -> DataFrame:
+    """``most`` different texts of every value of the text column ``group``, or all of them if there are fewer.
+
+    The result ``(group, text, mark)`` holds somewhat more; the lowest marks of a group are its sample.
+    """
+    mark = F.xxhash64(F.lit(seed), "text")
+    draw = F.shiftrightunsigned(mark, 11) * F.lit(2.0 ** -53)
+    wanted = 1.2 * most + 100
+    parts = {name: wanted / count for name, count in rows.groupBy(group).count().collect()}
+    while True:
+        table = rows.sparkSession.createDataFrame(list(parts.items()), f"`{group}` string, part double")
+        few = rows.join(F.broadcast(table), group).where(draw <= F.col("part")).select(group, "text", mark.alias("mark"))
+        if all(part >= 1 for part in parts.values()):
+            return few.distinct()
+        found = dict(few.select(group, "mark").distinct().groupBy(group).count().collect())
+        short = [name for name, part in parts.items() if part < 1 and found.get(name, 0) < most]
+        if not short:
+            return few.distinct()
+        for name in short:
+            parts[name] *= wanted / max(1, found.get(name, 0))

@@ -30,6 +30,12 @@ def test_languages_of_held_out_texts(spark, tiny, odd):
         assert found.where("text is null and lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") == 7, "rare").otherwise("common").alias("lang"),
+                                      F.concat(F.lit("text "), "id").alias("text"))
+    assert language.train(docs, max_texts=10).languages == ["common", "rare"]
+
+
 def test_texts_without_letters_or_training_have_no_language(spark):
     docs = spark.createDataFrame([(None, "en"), ("", "en"), ("12 !?", None)], "text string, lang string")
     network = language.train(docs)
