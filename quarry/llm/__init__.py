@@ -12,6 +12,9 @@ Each module holds one operator with a general interface over DataFrames:
 * ``fixity``           – comparing archive replicas and locating damaged records
 * ``mixing``           – repeating and thinning sources to target weights
 * ``sharding``         – cutting a corpus into shards of equal size
+* ``conversations``    – cheapest repair of conversations with missing, repeated or mislabelled turns
+* ``collocations``     – phrases whose words belong together, from sharded FM-indexes
+* ``toxicity``         – toxicity scores from boosted trees over lexicon and style features
 
 ``components`` finds connected components for the operators that need them, and
 ``reports`` applies the operators to a folder of tables.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, sharding
+from quarry.llm import (collocations, decontamination, language, mixing, near_duplicates, personal_data, quality, sharding,
+                        toxicity)
 from quarry.sources.tables import read_table
 
 #: Sources weigh these in turn, share this part of all words, and are repeated this often at most.
@@ -82,3 +83,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(proven), 256).alias("base_sha256"),
                         joined(F.col("found")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is toxic; 0.5 or more counts as toxic."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out()).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_column("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
