@@ -30,9 +30,11 @@ from quarry.llm.vocabulary import byte_table, join_texts, split_words
 from quarry.session import ship_package, work_dir
 
 #: Bytes of text in a shard.
-SHARD = 1 << 24
+SHARD = 1 << 23
 #: Bits of the filter for frequent two-word phrases.
 FILTER = 1 << 27
+#: Phrases that a task hands over at once.
+TOGETHER = 1 << 17
 #: Phrases end at these characters.
 PIECES = byte_table(breaks=b".,;:!?\n\x0b\x0c\r")
 INDEX = "lang string, words binary, preceding binary"
@@ -106,10 +108,10 @@ class PhraseIndex:
     def _intervals(self, keys: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         counts = np.diff(np.append(starts, len(keys)))
-        phrases = self.first[starts][:, None]
+        phrases = self.first[starts].astype(np.int32)[:, None]
         if len(shorter):
             phrases = np.column_stack([phrases, shorter[keys[starts] & 0xFFFFFFFF]])
-        return np.repeat(np.arange(len(starts)), counts), phrases, counts
+        return np.repeat(np.arange(len(starts), dtype=np.int32), counts), phrases, counts
 
     def marks(self, phrases: np.ndarray) -> np.ndarray:
         """A hash of two-word phrases that is the same in every shard."""
@@ -161,8 +163,8 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     indexes = spark.read.schema(INDEX).parquet(folder)
     bits = spark.sparkContext.broadcast(frequent_pairs(indexes, least))
 
-    def phrases(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for lang, index in read_indexes(frames):
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, index in read_indexes(batch.slice(n, 1).to_pandas() for batch in batches for n in range(len(batch))):
             inside, words, counts = index.single()
             found = [(words[1:], counts[1:])]  # the first interval holds the breaks
             inside, pairs, counts = index.extend(inside, words)
@@ -175,9 +177,12 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
             both = kept[inside[starts]] & kept[inside[index.after[starts]]]
             found.append((triples[both], counts[both]))
             for some, n in found:
-                yield pd.DataFrame({"lang": lang, "phrase": index.texts(some).to_pandas(), "size": some.shape[1], "n": n})
+                for at in range(0, len(n), TOGETHER):
+                    texts = index.texts(some[at:at + TOGETHER])
+                    yield pa.record_batch({"lang": pa.repeat(lang, len(texts)), "phrase": texts, "size": pa.repeat(
+                        pa.scalar(some.shape[1], pa.int32()), len(texts)), "n": n[at:at + TOGETHER]})
 
-    counted = indexes.mapInPandas(phrases, "lang string, phrase string, size int, n long")
+    counted = indexes.mapInArrow(phrases, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(
         (F.col("size") == 1) | (F.col("n") >= least))
 
