@@ -89,7 +89,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that a document is toxic; 0.5 or more counts as toxic."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out()).join(labels, "doc_id"))
+    model = toxicity.train(docs.where(~held_out()), labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_column("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

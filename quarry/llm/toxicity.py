@@ -168,7 +168,9 @@ def _describe(data: bytes, offsets: np.ndarray, lexicon: Lexicon, column: int) -
 
     near = np.concatenate([[0], np.cumsum(addressed)])
     at = np.arange(len(words.ids))
-    close = near[np.minimum(at + REACH + 1, len(at))] > near[np.maximum(at - REACH, 0)]
+    begin, end = (np.repeat(edge, np.diff(first)) for edge in (first[:-1], first[1:]))
+    close = near[np.minimum(at + REACH + 1, end)] > near[np.maximum(at - REACH, begin)]
+    repeated = (np.diff(words.ids, prepend=-1) == 0) & (np.diff(words.pieces, prepend=-1) == 0)
     count = np.diff(first).astype(float)
     many, bytes_ = np.maximum(count, 1), np.maximum(size, 1)
     strongest = np.zeros(len(offsets))
@@ -180,8 +182,7 @@ def _describe(data: bytes, offsets: np.ndarray, lexicon: Lexicon, column: int) -
         sums(weight) / many, sums(strong) / many, np.log1p(sums(strong)), np.log1p(sums(some)), strongest,
         sums(word[words.ids] > 2.5) / many, np.log1p(sums(weight * close)), sums(addressed) / many,
         per_text(upper) / np.maximum(alphabetic, 1), per_text(shouted) / bytes_, symbols / bytes_, per_text(again) / bytes_,
-        sums(disguised) / many, np.log1p(count), size / many, sums(np.append(words.ids[1:] == words.ids[:-1], False)) / many
-        if len(words.ids) else np.zeros(len(offsets))])
+        sums(disguised) / many, np.log1p(count), size / many, sums(repeated) / many])
 
 
 @dataclass
@@ -281,20 +282,34 @@ def fit(lexicon: Lexicon, rows: np.ndarray, labels: np.ndarray, parts: np.ndarra
     return ToxicityModel(lexicon, grow(rows, labels), rising_curve(unseen, labels))
 
 
-def train(labelled: DataFrame, max_texts: int = 20_000, seed: int = 0) -> ToxicityModel:
-    """A model from ``labelled(text, toxic)``.
+def sample_texts(docs: DataFrame, labels: DataFrame, max_texts: int, seed: int) -> DataFrame:
+    """About ``max_texts`` different labelled texts as ``(text, toxic, part)``.
 
-    It learns from about ``max_texts`` texts, chosen by a seeded hash of the text, so
-    equal texts are chosen together and stand in one part. Only counts of terms and
-    the features of these texts reach the driver. Rows without a label or text are
-    passed over. With no labelled rows, or none of one kind, every text scores 0.5.
+    A seeded hash of the text chooses them. Copies of a text count once, as toxic if one of
+    them is labelled so. Only ids, hashes and labels are exchanged; the chosen ids, whose
+    number is bounded, are sent to the texts.
     """
-    ship_package(labelled.sparkSession)
-    known = labelled.where("toxic is not null and text is not null").select(F.col("toxic").cast("int").alias("toxic"), "text")
     mark = F.xxhash64(F.lit(seed), "text")
-    share = max_texts / max(1, known.count())
-    chosen = known.where(F.shiftrightunsigned(mark, 11) * F.lit(2.0 ** -53) < share).withColumn(
-        "part", F.pmod(mark, F.lit(FOLDS)).cast("int"))
+    marked = docs.where("text is not null").select("doc_id", mark.alias("mark"))
+    known = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    texts = marked.join(known, "doc_id").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    share = max_texts / max(1, texts.count())
+    chosen = texts.where(F.shiftrightunsigned("mark", 11) * F.lit(2.0 ** -53) < share).select(
+        "doc_id", "mark", "toxic", F.pmod("mark", F.lit(FOLDS)).cast("int").alias("part"))
+    # The hash is compared again in case an id stands for several texts.
+    found = docs.select("doc_id", "text", mark.alias("mark")).join(F.broadcast(chosen), ["doc_id", "mark"])
+    return found.select("text", "toxic", "part")
+
+
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, seed: int = 0) -> ToxicityModel:
+    """A model from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
+
+    It learns from about ``max_texts`` different texts (see ``sample_texts``). Only counts of
+    terms and the features of these texts reach the driver. Rows without a label or text are
+    passed over. With no labelled rows, or none of one kind, every text scores 0.5.
+    """
+    ship_package(docs.sparkSession)
+    chosen = sample_texts(docs, labels, max_texts, seed)
     lexicon = learn_lexicon(chosen)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

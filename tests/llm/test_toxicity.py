@@ -22,10 +22,15 @@ def made_up_text(draw: random.Random, toxic: bool) -> str:
     return " ".join(words)
 
 
+def learn(spark, rows: list[tuple], parts: int = 2) -> toxicity.ToxicityModel:
+    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int").repartition(parts)
+    return toxicity.train(frame.select("doc_id", "text", F.lit(1).alias("mark")), frame.select("doc_id", "toxic"))
+
+
 def test_unseen_texts_are_told_apart(spark):
     draw = random.Random(5)
     rows = [(made_up_text(draw, n % 5 == 0), int(n % 5 == 0)) for n in range(900)]
-    model = toxicity.train(spark.createDataFrame(rows[:600] + [(None, 1), ("no label", None)], "text string, toxic int"))
+    model = learn(spark, rows[:600] + [(None, 1), ("no label", None)])
     chances = model.probabilities([text for text, _ in rows[600:]])
     toxic = np.array([label for _, label in rows[600:]]) == 1
     assert (chances[toxic] >= 0.5).mean() > 0.9
@@ -35,7 +40,7 @@ def test_unseen_texts_are_told_apart(spark):
 def test_whole_texts_and_odd_rows_are_scored(spark):
     draw = random.Random(6)
     rows = [(made_up_text(draw, n % 3 == 0), n % 3 == 0) for n in range(300)]
-    model = toxicity.train(spark.createDataFrame([(t, int(l)) for t, l in rows], "text string, toxic int"))
+    model = learn(spark, [(t, int(l)) for t, l in rows])
     long = " ".join(draw.choices(WORDS, k=400_000))
     texts = [None, "", " \n", "?", long, long + " " + " ".join(INSULTS * 20_000), "ein kurzer Text"]
     frame = spark.createDataFrame([(n, t, "kept") for n, t in enumerate(texts)], "id int, text string, score string")
@@ -49,18 +54,27 @@ def test_whole_texts_and_odd_rows_are_scored(spark):
 
 def test_without_both_labels_every_text_scores_a_half(spark):
     for rows in ([], [("fine", 0), ("also fine", 0)]):
-        model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+        model = learn(spark, rows)
         assert list(model.probabilities(["anything", None])) == [0.5, 0.5]
 
 
 def test_training_repeats(spark):
     draw = random.Random(7)
-    labelled = spark.createDataFrame([(made_up_text(draw, n % 4 == 0), int(n % 4 == 0)) for n in range(200)], "text string, toxic int")
+    rows = [("You " + made_up_text(draw, n % 4 == 0), int(n % 4 == 0)) for n in range(200)]
     texts = [made_up_text(draw, n % 2 == 0) for n in range(40)]
-    first, again = (toxicity.train(frame).probabilities(texts) for frame in (labelled, labelled.repartition(5, F.length("text"))))
+    first, again = (learn(spark, rows, parts).probabilities(texts) for parts in (1, 5))
     assert np.array_equal(first, again)
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    docs = spark.createDataFrame([(n, "the same text" if n % 3 else f"text {n}") for n in range(3000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    chosen = toxicity.sample_texts(docs, labels, 300, 1).toPandas()
+    assert chosen["text"].is_unique
+    assert 220 < len(chosen) < 380
+    assert toxicity.sample_texts(docs, labels, 5000, 1).count() == 1001
+
+
 def test_rising_curve_pools_neighbours_out_of_order():
     scores, chances = toxicity.rising_curve(np.array([3.0, 1.0, 2.0, 4.0]), np.array([0.0, 0.0, 1.0, 1.0]))
     assert list(scores) == [1.0, 2.5, 4.0]
