@@ -30,7 +30,7 @@ from quarry.llm.vocabulary import byte_table, join_texts, split_words
 from quarry.session import ship_package, work_dir
 
 #: Bytes of text in a shard.
-SHARD = 1 << 23
+SHARD = 1 << 22
 #: Bits of the filter for frequent two-word phrases.
 FILTER = 1 << 27
 #: Phrases that a task hands over at once.
@@ -122,24 +122,28 @@ class PhraseIndex:
         return pc.binary_join_element_wise(*(self.words.take(pa.array(column - 1)) for column in phrases.T), " ")
 
 
-def read_indexes(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, PhraseIndex]]:
-    for frame in frames:
-        for lang, words, preceding in zip(frame["lang"], frame["words"], frame["preceding"]):
+def read_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, PhraseIndex]]:
+    for batch in batches:
+        for columns in zip(*batch.select(["lang", "words", "preceding"]).columns):
+            lang, words, preceding = (value.as_py() for value in columns)
             yield lang, PhraseIndex(lang, words, preceding)
 
 
-def count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and count of every two-word phrase of a shard."""
-    for _, index in read_indexes(frames):
+    for _, index in read_indexes(batches):
         inside, words, _ = index.single()
         _, pairs, counts = index.extend(inside, words)
         real = (pairs > 0).all(axis=1)
-        yield pd.DataFrame({"mark": index.marks(pairs[real]), "n": counts[real]})
+        marks, counts = index.marks(pairs[real]), counts[real]
+        del index, inside, words, pairs, real
+        for at in range(0, len(marks), TOGETHER):
+            yield pa.record_batch({"mark": marks[at:at + TOGETHER], "n": counts[at:at + TOGETHER]})
 
 
 def frequent_pairs(indexes: DataFrame, least: int) -> np.ndarray:
     """A filter of ``FILTER`` bits, set for every two-word phrase that occurs ``least`` times or more."""
-    frequent = indexes.mapInPandas(count_pairs, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(
+    frequent = indexes.mapInArrow(count_pairs, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(
         F.col("n") >= least)
     place = F.pmod("mark", F.lit(FILTER)) + 1
     blocks = frequent.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
@@ -164,7 +168,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     bits = spark.sparkContext.broadcast(frequent_pairs(indexes, least))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, index in read_indexes(batch.slice(n, 1).to_pandas() for batch in batches for n in range(len(batch))):
+        for lang, index in read_indexes(batches):
             inside, words, counts = index.single()
             found = [(words[1:], counts[1:])]  # the first interval holds the breaks
             inside, pairs, counts = index.extend(inside, words)

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,8 +60,8 @@ def test_small_texts_match_a_plain_count(spark, rows):
 def test_shards_share_their_counts(spark, monkeypatch):
     rows = [("en", "one two three. one two four, " * 3), ("en", "five one two three four!" * 4), ("de", "one two"), (None, None)]
     monkeypatch.setattr(collocations, "SHARD", 20)
-    indexes = [row for frame in collocations.build_indexes(iter([pd.DataFrame(rows, columns=["lang", "text"])]))
-               for row in collocations.read_indexes(iter([frame]))]
+    frames = collocations.build_indexes(iter([pd.DataFrame(rows, columns=["lang", "text"])]))
+    indexes = list(collocations.read_indexes(pa.RecordBatch.from_pandas(frame) for frame in frames))
     assert len(indexes) > 5
     counts = Counter()
     for lang, index in indexes:
