@@ -61,6 +61,26 @@ def with_row_index(df: DataFrame, order_by: Sequence[str | Column], index: str =
     return joined.select(idx.alias(index), *[F.col(f"`{c}`") for c in df.columns])
 
 
+def running_total(df: DataFrame, order_by: str, value: str, total: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows up to this one, and the row's place in that order as ``row``.
+
+    Rows are cut into ranges of ``order_by``. Each range adds up its own rows and starts from
+    the sum of the ranges before it, of which there is one number each. The ranges are
+    checkpointed, so that all steps see the same ones.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
+    ranged = ranged.withColumn("row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("row", 33))
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    own = F.sum(value).over(Window.partitionBy("_part").orderBy("row"))
+    return ranged.join(F.broadcast(starts), "_part").withColumn(total, F.col("_start") + own).drop("_part", "_start")
+
+
 def head(df: DataFrame, order_by: Sequence[str | Column], n: int = 5, index: str = "row_index") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with their 0-based position."""
     keys = _sort_cols(order_by)

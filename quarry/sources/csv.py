@@ -17,20 +17,19 @@ from pyspark.sql import types as T
 
 from quarry.session import ship_package
 
-# Text that means "no value" in exported CSV files (pandas' common defaults).
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "None")
+# Text that means "no value" in exported CSV files, as pandas reads them.
+MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+                  "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 # Timestamps are written with all six fraction digits so nothing is lost.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# Types a column can be inferred as, narrowest first, and how their values are written.
+# Types a column can be inferred as, in the order they are tried, and how their values are written.
 INFERRED = {
-    "int": r"^[+-]?[0-9]+$",
     "bigint": r"^[+-]?[0-9]+$",
-    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:",
+    "double": r"^(?i)[+-]?([0-9]+\.?[0-9]*|\.[0-9]+|inf(inity)?)(e[+-]?[0-9]+)?$",
     "boolean": r"^(?i)(true|false)$",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$",
 }
 
 
@@ -50,46 +49,62 @@ def typed_from_strings(df: DataFrame, schema: T.StructType, na_values: Sequence[
                        for f in schema.fields])
 
 
-def inferred_schema(raw: DataFrame, na_values: Sequence[str] = MISSING_TOKENS) -> T.StructType:
-    """The narrowest type that holds every value of each string column, missing tokens aside, in one pass.
+def profile_text(raw: DataFrame, na_values: Sequence[str] = MISSING_TOKENS) -> list[dict]:
+    """For every string column of ``raw``: its ``column_name``, ``inferred_type``, ``non_missing`` fields and ``n_rows``.
 
-    Whole numbers, numbers, dates, timestamps and true/false are told apart; a
-    column without values, or with any other text, stays a string.
+    All rows are read, in one pass. The type is the first of ``INFERRED`` that holds every
+    field that is not missing, else string. Without any such field it is double, the type
+    of a column of missing numbers.
     """
-    def holds(name: str, pattern: str, dtype: str) -> Column:
+    def found(name: str) -> Column:
         value = typed_column(F.col(f"`{name}`"), T.StringType(), na_values)
-        fits = value.rlike(pattern) & value.try_cast(dtype).isNotNull()
-        return F.coalesce(F.bool_and(F.when(value.isNotNull(), fits)), F.lit(False))
+        fits = [F.coalesce(F.bool_and(F.when(value.isNotNull(), value.rlike(pattern) & value.try_cast(dtype).isNotNull())),
+                           F.lit(dtype == "double")) for dtype, pattern in INFERRED.items()]
+        return F.struct(F.count(value).alias("n"), F.array(*fits).alias("fits"))
 
-    if not raw.columns:
-        return raw.schema
-    found = raw.agg(*[F.array(*[holds(name, pattern, dtype) for dtype, pattern in INFERRED.items()])
-                      for name in raw.columns]).first()
-    types = [next((dtype for dtype, fits in zip(INFERRED, row, strict=True) if fits), "string") for row in found]
-    return T.StructType([T.StructField(n, T.DataType.fromDDL(t)) for n, t in zip(raw.columns, types, strict=True)])
+    row = raw.agg(F.count(F.lit(1)), *(found(name) for name in raw.columns)).first()
+    return [{"column_name": name, "non_missing": column["n"], "n_rows": row[0],
+             "inferred_type": next((dtype for dtype, fits in zip(INFERRED, column["fits"], strict=True) if fits), "string")}
+            for name, column in zip(raw.columns, row[1:], strict=True)]
+
+
+def inferred_schema(profile: list[dict]) -> T.StructType:
+    """The schema that ``profile_text`` found."""
+    return T.StructType([T.StructField(c["column_name"], T.DataType.fromDDL(c["inferred_type"])) for c in profile])
+
+
+def read_text(spark: SparkSession, path: str | Sequence[str], line_breaks: bool = True) -> DataFrame:
+    """The fields of headered CSV files as text, exactly as written; an unquoted empty field is NULL.
+
+    With ``line_breaks`` quoted fields may hold line breaks. A record's end can then only be
+    found from the start of its file, so each file is read by one task. Pass ``False`` for
+    exports without such fields, and large files are split.
+    """
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", line_breaks))
+    header = reader.csv(path).schema
+    return reader.schema(header).option("enforceSchema", False).csv(path) if header.names else reader.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | None = None,
-             na_values: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+             na_values: Sequence[str] = MISSING_TOKENS, line_breaks: bool = True) -> DataFrame:
     """Read headered, comma-separated, double-quoted CSV files (a file, a folder or a list).
 
     Columns are found by their names in the header, in any order; further ones are
     left out, and a missing one is an error, as is a file whose header differs from
     the others'. Without a ``schema`` types are inferred from the values that are not
-    missing. Files without even a header have no rows.
+    missing, in all files. Files without even a header have no rows. See ``read_text``
+    for ``line_breaks``.
     """
     ship_package(spark)
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", False))
-    header = reader.csv(path).schema
-    if schema is not None and not header.names:
-        return spark.createDataFrame([], schema)
-    raw = reader.schema(header).option("enforceSchema", False).csv(path) if header.names else reader.csv(path)
+    raw = read_text(spark, path, line_breaks)
     if schema is None:
-        return typed_from_strings(raw, inferred_schema(raw, na_values), na_values)
-    missing = [n for n in schema.names if n not in header.names]
+        return typed_from_strings(raw, inferred_schema(profile_text(raw, na_values)), na_values) if raw.columns else raw
+    if not raw.columns:
+        return spark.createDataFrame([], schema)
+    missing = [n for n in schema.names if n not in raw.columns]
     if missing:
-        raise ValueError(f"no column {', '.join(missing)} in the header of {path}: {', '.join(header.names)}")
+        raise ValueError(f"no column {', '.join(missing)} in the header of {path}: {', '.join(raw.columns)}")
     return typed_from_strings(raw, schema, na_values)
 
 
@@ -105,10 +120,11 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headered CSV files into the folder ``path``; ``mode="overwrite"`` replaces the folder.
 
-    NULL and NaN become empty fields; timestamps keep microseconds.
+    NULL and NaN become empty fields; timestamps keep microseconds, and text its spaces and line breaks.
     """
     (nan_as_null(df).write.mode(mode)
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
      .option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

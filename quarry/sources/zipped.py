@@ -28,7 +28,7 @@ def _members(names: Sequence[str], suffix: str):
     column_types = {n: pa.string() for n in names}
     convert = pacsv.ConvertOptions(column_types=column_types, include_columns=list(names),
                                    strings_can_be_null=False, quoted_strings_can_be_null=False)
-    parse = pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=False)
+    parse = pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -83,7 +83,8 @@ def refresh_daily_kpis(store: str, output: str):
         batch = batch.persist()
         try:
             batch.hint("rebalance", "order_month").write.mode("append").partitionBy("order_month").parquet(store)
-            stored = spark.read.parquet(store)
+            # The store may still be empty: a schema can only be taken from the batch.
+            stored = spark.read.schema(batch.schema).parquet(store)
             months = touched_partitions(batch, "order_month")
             dates = touched_partitions(batch, "order_date")
             affected = (stored.where(partition_filter(stored["order_month"], months))

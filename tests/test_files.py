@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from quarry.plans import exports, exports_sql
-from quarry.sources.csv import read_csv, write_csv
+from quarry.plans.intake import load_exports
+from quarry.sources.csv import MISSING_TOKENS, read_csv, write_csv
 from quarry.sources.tables import BIKE_HOURS_SCHEMA, read_table
 from quarry.sources.workbook import read_workbooks, write_workbooks
 from quarry.sources.zipped import read_zipped_csv
@@ -130,9 +131,43 @@ def test_csv_columns_are_found_by_name(spark, scratch):
 def test_csv_types_are_inferred_without_missing_tokens(spark, scratch):
     path = _file(f"{scratch}/inferred", "n,big,x,day,at,yes,text,none\n"
                                         "1,1,0.5,2024-01-02,2024-01-02 08:00:00,true,1d,NA\n"
-                                        "NA,9007199254740993,NaN,N/A,NULL,FALSE,None,\n")
+                                        "#N/A,9007199254740993,inf,N/A,null,FALSE,None,\n")
     got = read_csv(spark, path)
-    assert [t for _, t in got.dtypes] == ["int", "bigint", "double", "date", "timestamp", "boolean", "string", "string"]
+    assert [t for _, t in got.dtypes] == ["bigint", "bigint", "double", "timestamp_ntz", "timestamp_ntz", "boolean", "string",
+                                          "double"]
     first, second = got.collect()
-    assert first["day"] == dt.date(2024, 1, 2) and first["text"] == "1d"
-    assert tuple(second) == (None, 9007199254740993, None, None, None, False, None, None)
+    assert first["day"] == dt.datetime(2024, 1, 2) and first["text"] == "1d"
+    assert tuple(second) == (None, 9007199254740993, float("inf"), None, None, False, None, None)
+
+
+def test_text_with_line_breaks_survives(spark, odd, scratch):
+    # Made-up texts with everything that a CSV file has to quote.
+    texts = ["two\nlines", "a \"quoted\" word", ' "', "comma, and\r\nreturn", "  spaces  ", "\n", *MISSING_TOKENS, "NA\n", "n/a ", "é\u0301"]
+    schema = _schema("id int, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), schema)
+    write_csv(rows.repartition(3), f"{scratch}/texts")
+    back = dict(read_csv(spark, f"{scratch}/texts", schema).collect())
+    assert back == {n: None if text in MISSING_TOKENS else text for n, text in enumerate(texts)}
+
+    os.makedirs(f"{scratch}/zipped")
+    with zipfile.ZipFile(f"{scratch}/zipped/texts.zip", "w") as archive:
+        for name in os.listdir(f"{scratch}/texts"):
+            if name.endswith(".csv"):
+                archive.write(f"{scratch}/texts/{name}", name)
+    assert dict(read_zipped_csv(spark, f"{scratch}/zipped", schema).collect()) == back
+
+    reviews = read_table(spark, odd, "pizza_reviews")
+    write_csv(reviews, f"{scratch}/reviews")
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    assert_matches_sql(read_csv(spark, f"{scratch}/reviews", reviews.schema), odd,
+                       f"SELECT * REPLACE (CASE WHEN review_text NOT IN ({tokens}) THEN review_text END AS review_text) FROM pizza_reviews")
+
+
+def test_one_type_per_column_over_all_files(spark, scratch):
+    _file(f"{scratch}/in/a", "id,n,empty\n1,5,NA\n2,,nan\n")
+    _file(f"{scratch}/in/b", 'id,n,empty\n3,"x\ny",\n')
+    report = load_exports(spark, {"mixed": f"{scratch}/in/*"}, f"{scratch}/typed").collect()
+    assert [tuple(row) for row in report] == [("mixed", 0, "id", "bigint", 3, 3), ("mixed", 1, "n", "string", 2, 3),
+                                              ("mixed", 2, "empty", "double", 0, 3)]
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/typed/mixed.parquet").collect())) == [
+        (1, "5", None), (2, None, None), (3, "x\ny", None)]

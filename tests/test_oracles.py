@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import (bikes, bikes_sql, churn, customers, customers_sql, findings, reviews, sales,
-                          sales_quality, sales_reports, sales_sql, segments, segments_sql, trips, trips_sql)
+from quarry.plans import (baskets, bikes, bikes_sql, churn, customers, customers_sql, findings, fleet, retention, reviews,
+                          sales, sales_quality, sales_reports, sales_sql, segments, segments_sql, series, trips, trips_sql)
 from tests.compare import assert_matches_sql
 
 CASES = {
@@ -85,6 +85,10 @@ CASES = {
     "sales_by_channel": (segments.sales_by_channel, segments_sql.SALES_BY_CHANNEL_SQL),
     "store_hour_heatmap": (segments.store_hour_heatmap, segments_sql.STORE_HOUR_HEATMAP_SQL),
     "loyalty_tier_kpis": (segments.loyalty_tier_kpis, segments_sql.LOYALTY_TIER_KPIS_SQL),
+    "meal_deal_pairs": (baskets.meal_deal_pairs, baskets.MEAL_DEAL_PAIRS_SQL),
+    "bikes_out_at_once": (fleet.bikes_out_at_once, fleet.BIKES_OUT_AT_ONCE_SQL),
+    "bike_hours_gap_fill": (series.bike_hours_gap_fill, series.BIKE_HOURS_GAP_FILL_SQL),
+    "customer_retention_cohorts": (retention.customer_retention_cohorts, retention.CUSTOMER_RETENTION_COHORTS_SQL),
     "unsold_menu_items": (segments.unsold_menu_items, segments_sql.UNSOLD_MENU_ITEMS_SQL),
 }
 

@@ -87,6 +87,24 @@ def test_daily_kpis_join_lines_to_headers_in_any_order(spark, tmp_path):
     assert got[None]["total_orders"] == 1
 
 
+def test_daily_kpis_start_with_a_batch_that_matches_nothing(spark, tmp_path):
+    base = str(tmp_path)
+    menu = spark.createDataFrame([("a_s",)], "item_id string")
+
+    def run():
+        orders.start_daily_order_kpis(spark, f"{base}/o", f"{base}/l", menu, f"{base}/store", f"{base}/out",
+                                      f"{base}/ck").awaitTermination()
+
+    day = T(2024, 3, 1, 12)
+    _append(spark, [(1, 1, 1, "a_s", 2, Decimal("5.00"), Decimal("10.00"), day)], PIZZA_ORDER_LINES_SCHEMA, f"{base}/l")
+    _append(spark, [(2, day, 101, 9, "web", day)], PIZZA_ORDERS_SCHEMA, f"{base}/o")
+    run()
+    assert orders.daily_kpi_table(spark, f"{base}/out").count() == 0
+    _append(spark, [(1, day, 101, 9, "web", day)], PIZZA_ORDERS_SCHEMA, f"{base}/o")
+    run()
+    assert [row["total_revenue"] for row in orders.daily_kpi_table(spark, f"{base}/out").collect()] == [Decimal("10.00")]
+
+
 def test_readings_ingest_writes_each_reading_once_across_restarts(spark, tmp_path):
     from quarry.sources.tables import BIKE_HOURS_SCHEMA
     from quarry.streaming import readings
