@@ -4,12 +4,12 @@ A text is cut into windows of ``WINDOW`` UTF-8 bytes. Every byte has a short
 vector; filters several bytes wide slide over them, the strongest answer of each
 filter in a window is kept, and a softmax layer turns these into languages. The
 windows of a text vote with their log-probabilities. The network is trained in
-numpy on a bounded sample of labelled texts and applied to Arrow batches.
+numpy on windows drawn from anywhere in labelled texts, and applied to Arrow batches.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,8 @@ EMBEDDING = 8
 BLOCK = WINDOW * 16
 #: Returned for texts without a letter.
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Windows that the network learns from, or one of each text if there are more texts.
+LEARNED = 50_000
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +105,11 @@ class ByteNetwork:
         return {"out": np.maximum(pooled, 0).T @ error, "bias": error.sum(axis=0), "bytes": to_bytes,
                 "filters": np.einsum("fw,fwke->fke", back, self.weights["bytes"][seen]) * self.reach}
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int = 400, batch: int = 128, rate: float = 0.01,
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, batch: int = 128, rate: float = 0.01,
             seed: int = 0) -> None:
-        """Adam over windows drawn from the texts, each text as likely as any other."""
-        rows, starts = windows(texts)
-        counts = np.diff(np.append(starts, len(rows)))
+        """Adam over the windows of the texts, each text as likely as any other."""
+        rows, counts = np.concatenate(texts), np.array([len(text) for text in texts])
+        starts = np.cumsum(counts) - counts
         draw = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -122,20 +123,39 @@ class ByteNetwork:
                 self.weights[k] -= (rate * change).astype(np.float32)
 
 
-def train(labelled: DataFrame, max_texts: int = 4000, max_chars: int = 4000, seed: int = 0) -> ByteNetwork:
+def draw_windows(each: int, seed: int):
+    """A function for tasks that draws up to ``each`` different windows from every text, from anywhere in it."""
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            drawn = []
+            for text, mark in zip(frame["text"], frame["mark"]):
+                rows, _ = windows([text.encode()])
+                chosen = np.random.default_rng([seed, mark % 2 ** 63]).permutation(len(rows))[:each]
+                drawn.append(rows[np.sort(chosen)].tobytes())
+            yield pd.DataFrame({"lang": frame["lang"], "mark": frame["mark"], "windows": drawn})
+
+    return draw
+
+
+def train(labelled: DataFrame, max_texts: int = 4000, seed: int = 0) -> ByteNetwork:
     """A network for the languages of ``labelled(text, lang)``.
 
     It learns from ``max_texts`` texts of each language at most, chosen by a seeded hash,
-    so that rare languages are not missed, and from ``max_chars`` characters of each; rows without a text or language are passed
-    over. Without any labelled row the network knows no language.
+    so that rare languages are not missed. Only windows of these texts reach the driver,
+    about ``LEARNED`` in all. Rows without a text or language are passed over. Without any
+    labelled row the network knows no language.
     """
+    ship_package(labelled.sparkSession)
     known = labelled.where("text is not null and lang is not null and text <> ''").select("lang", "text")
-    rows = sample_each(known, "lang", max_texts, seed).withColumn("text", F.left("text", F.lit(max_chars))).toPandas()
+    chosen = sample_each(known, "lang", max_texts, seed)
+    each = -(-LEARNED // max(1, chosen.count()))
+    rows = chosen.mapInPandas(draw_windows(each, seed), "lang string, mark long, windows binary").toPandas()
     rows = rows.sort_values(["lang", "mark"]).groupby("lang").head(max_texts)
     languages = sorted(rows["lang"].unique().tolist())
     network = ByteNetwork(languages, seed)
     if len(languages) > 1:
-        network.fit([t.encode() for t in rows["text"]], np.searchsorted(languages, rows["lang"].to_numpy().astype(str)))
+        network.fit([np.frombuffer(w, np.uint8).reshape(-1, WINDOW) for w in rows["windows"]],
+                    np.searchsorted(languages, rows["lang"].to_numpy().astype(str)))
     return network
 
 
@@ -149,7 +169,7 @@ def language_column(text: str | Column, network: ByteNetwork) -> Column:
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         found = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if network.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if network.languages else []
         for at in range(0, len(known), 256):
             part = known[at:at + 256]
             likely = network.read([texts.iloc[i].encode() for i in part])

@@ -40,6 +40,18 @@ def test_texts_without_letters_or_training_have_no_language(spark):
     docs = spark.createDataFrame([(None, "en"), ("", "en"), ("12 !?", None)], "text string, lang string")
     network = language.train(docs)
     assert {r.lang_pred for r in language.identify_languages(docs, network).collect()} == {language.UNKNOWN}
+    signs = spark.createDataFrame([("½ ² ① _ 7",), ("½ a",), ("字",)], "text string")
+    network = language.ByteNetwork(["x", "y"])
+    assert [r.lang_pred == language.UNKNOWN for r in language.identify_languages(signs, network).collect()] == [True, False, False]
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    """Made-up texts that differ only far behind their beginning."""
+    same = "one two three four " * 1_500
+    rows = [(f"{n} " + same + ending * 4_000, lang) for n in range(30) for lang, ending in (("a", "wug zop "), ("b", "fli kra "))]
+    network = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    likely = network.read([b"wug zop wug zop " * 16, b"fli kra fli kra " * 16])
+    assert likely.argmax(axis=1).tolist() == [0, 1] and likely.max(axis=1).min() > 0.9
 
 
 def test_quality_ranks_held_out_texts(spark, odd):
