@@ -15,8 +15,12 @@ from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 
+#: Probability that a document's language needs.
+LEAST_SURE = 0.5
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, in which no language can be told.
+    """Drop documents without a letter, and those in which no language is likelier than all others together.
 
     A table that is nothing but such documents, or has no labelled one, stays whole
     only as far as its texts have letters.
@@ -26,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(docs["text"].rlike(r"\p{L}"))
     known = language.language_column("text", network)
     language.ship_package(spark)
-    return docs.where(known["lang"] != language.UNKNOWN)
+    return docs.where((known["lang"] != language.UNKNOWN) & (known["score"] >= LEAST_SURE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
