@@ -12,7 +12,7 @@ tokens cannot be personal data here, which is why leaving them out is exact.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,8 @@ SURE = 0.9
 #: Messages have settled when none changes by more; loops that keep swinging end after ``ROUNDS``.
 SETTLED = 1e-3
 ROUNDS = 1000
+#: Texts that a task looks at together.
+TOGETHER = 500
 #: Mentions are the same number if this many last digits agree; the longest agreement counts.
 ENDINGS = (16, 13, 10, 7)
 #: Weight for equal labels of two mentions, from which training starts and to which it is drawn.
@@ -43,6 +45,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 FEATURES = 18
+#: Counts of the labels around a token: two sides, two kinds of edges.
+AROUND = 4 * (len(KINDS) + 1)
 
 
 def luhn(digits: str) -> bool:
@@ -129,6 +133,23 @@ class Graph:
         self.labels = np.array(labels, np.int64)
         self.edges = np.array(edges, np.int64).reshape(-1, 3)
 
+    def situations(self) -> tuple[np.ndarray, np.ndarray]:
+        """All that training needs to know: the different situations of tokens, and how many tokens are in each.
+
+        A situation is a row of the token's label, its features, and how many tokens of each
+        label it is tied to, by side and kind of edge. Unproven mentions of something proven
+        are left out, as their label is not known.
+        """
+        first, second, kind = self.edges.T
+        open_label = np.zeros(len(self.labels), bool)
+        open_label[second[(kind == 1) & (self.labels[first] > 0) & (self.labels[second] == 0)]] = True
+        first, second, kind = self.edges[~(open_label[first] | open_label[second])].T
+        around = np.zeros((len(self.labels), 2, 2, len(KINDS) + 1), np.int32)
+        np.add.at(around, (second, 0, kind, self.labels[first]), 1)
+        np.add.at(around, (first, 1, kind, self.labels[second]), 1)
+        rows = np.column_stack([self.labels, self.features, around.reshape(len(around), AROUND)]).astype(np.int32)
+        return np.unique(rows[~open_label], axis=0, return_counts=True)
+
 
 def note_mentions(mentions: dict[str, list[tuple[int, int]]], digits: list[str], run: int, last: int, token: str,
                   place: tuple[int, int] | None = None) -> None:
@@ -181,30 +202,26 @@ class SkipChainModel:
         self.look = np.zeros((FEATURES, labels))
         self.pair = np.stack([np.zeros((labels, labels)), SAME * np.eye(labels)])
 
-    def fit(self, graph: Graph, steps: int = 300, rate: float = 0.1) -> None:
+    def fit(self, situations: np.ndarray, counts: np.ndarray, steps: int = 300, rate: float = 0.1) -> None:
         """Maximise the pseudo-likelihood of the pattern labels: of each label given those it is tied to.
 
-        Unproven mentions of something proven are left out, as their label is not known.
+        ``situations`` are rows of ``Graph.situations``, and ``counts`` says how many tokens are in each.
         """
-        known = np.eye(len(KINDS) + 1)[graph.labels]
-        first, second, kind = graph.edges.T
-        open_label = np.zeros(len(known), bool)
-        open_label[second[(kind == 1) & (graph.labels[first] > 0) & (graph.labels[second] == 0)]] = True
-        first, second, kind = graph.edges[~(open_label[first] | open_label[second])].T
+        labels = len(KINDS) + 1
+        known, looks, around = np.split(situations.astype(float), [1, 1 + FEATURES], axis=1)
+        known = np.eye(labels)[known[:, 0].astype(int)]
+        share = (counts / max(1, counts.sum()))[:, None]
         start = SkipChainModel()
         moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (self.look, self.pair)]
         for step in range(1, steps + 1):
-            scores = graph.features @ self.look
-            np.add.at(scores, second, self.pair[kind, graph.labels[first]])
-            np.add.at(scores, first, self.pair[kind, :, graph.labels[second]])
-            error = (np.exp(scores - log_sum(scores, 1)[:, None]) - known) / max(1, len(known))
-            error[open_label] = 0
-            pair = np.zeros_like(self.pair)
-            np.add.at(pair, (kind, graph.labels[first]), error[second])
-            np.add.at(pair.transpose(0, 2, 1), (kind, graph.labels[second]), error[first])
+            beside = np.stack([self.pair, self.pair.transpose(0, 2, 1)]).reshape(-1, labels)
+            scores = looks @ self.look + around @ beside
+            error = (np.exp(scores - log_sum(scores, 1)[:, None]) - known) * share
+            after, before = (around.T @ error).reshape(2, *self.pair.shape)
+            pair = after + before.transpose(0, 2, 1)
             pair[1] = (pair[1] + pair[1].T) / 2
             for values, prior, grad, (mean, square) in zip((self.look, self.pair), (start.look, start.pair),
-                                                           (graph.features.T @ error, pair), moments, strict=True):
+                                                           (looks.T @ error, pair), moments, strict=True):
                 grad = grad + 1e-4 * (values - prior)
                 mean += 0.1 * (grad - mean)
                 square += 0.01 * (grad * grad - square)
@@ -261,14 +278,24 @@ def find_spans(texts: list[str | None], model: SkipChainModel) -> list[list[tupl
             for proven, more in zip(graph.spans, added, strict=True)]
 
 
-def train(docs: DataFrame, max_texts: int = 3000, max_chars: int = 20_000, seed: int = 0) -> SkipChainModel:
-    """A model that learns from the pattern matches in at most ``max_texts`` texts of ``docs(text)`` with a digit
-    or an @, chosen by a seeded hash, and from ``max_chars`` characters of each."""
+def count_situations(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The situations in whole texts ``(text)``, each as bytes, with their counts."""
+    for frame in frames:
+        for at in range(0, len(frame), TOGETHER):
+            rows, counts = Graph(frame["text"].iloc[at:at + TOGETHER]).situations()
+            yield pd.DataFrame({"situation": [row.tobytes() for row in rows], "n": counts})
+
+
+def train(docs: DataFrame, max_texts: int = 3000, seed: int = 0) -> SkipChainModel:
+    """A model that learns from the pattern matches in at most ``max_texts`` whole texts of ``docs(text)`` with a
+    digit or an @, chosen by a seeded hash. Only the different situations of tokens reach the driver."""
     likely = bounded_sample(docs.select("text").where(F.col("text").rlike("[0-9@]")), max_texts, seed)
     ship_package(docs.sparkSession)
-    rows = likely.select(F.left("text", F.lit(max_chars)).alias("text")).collect()
+    found = likely.mapInPandas(count_situations, "situation binary, n long").groupBy("situation").agg(F.sum("n").alias("n"))
+    rows = sorted((bytes(row["situation"]), row["n"]) for row in found.collect())
     model = SkipChainModel()
-    model.fit(Graph(r["text"] for r in rows))
+    model.fit(np.frombuffer(b"".join(row for row, _ in rows), np.int32).reshape(-1, 1 + FEATURES + AROUND),
+              np.array([n for _, n in rows], float))
     return model
 
 
@@ -278,9 +305,9 @@ def spans_column(text: str | Column, model: SkipChainModel) -> Column:
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def spans(texts: pd.Series) -> pd.Series:
         found = []
-        for at in range(0, len(texts), 500):
+        for at in range(0, len(texts), TOGETHER):
             found += [[{"kind": k, "start": s, "end": e} for k, s, e in one]
-                      for one in find_spans(texts.iloc[at:at + 500].tolist(), model)]
+                      for one in find_spans(texts.iloc[at:at + TOGETHER].tolist(), model)]
         return pd.Series(found, dtype=object)
 
     return spans(text)

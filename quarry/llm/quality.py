@@ -182,11 +182,15 @@ def train(docs: DataFrame, labelled: DataFrame, max_texts: int = 20_000, seed: i
 
     It learns from ``max_texts`` labelled texts at most, chosen by a seeded hash;
     only their pooled vectors reach the driver. Rows without a label are passed
-    over. Without labelled rows every text scores 0.5.
+    over; equal texts with different labels count as the lower one. Without labelled rows
+    every text scores 0.5.
     """
     vectors = word_vectors(docs)
     known = labelled.where("quality is not null and text is not null").select("quality", "text")
-    rows = bounded_sample(known, max_texts, seed).select("quality", pooled_column("text", vectors).alias("pooled")).toPandas()
+    rows = bounded_sample(known, max_texts, seed).select(F.xxhash64("text").alias("place"), "quality",
+                                                         pooled_column("text", vectors).alias("pooled")).toPandas()
+    # The order of arrival must not matter: batches are drawn by position.
+    rows = rows.sort_values("place")
     if rows.empty:
         width = 3 * DIMENSIONS + 2
         return QualityModel(vectors, [np.zeros(width), np.ones(width), np.zeros((width, 1)), np.zeros(1), np.zeros(1),

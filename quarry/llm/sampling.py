@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 
 def bounded_sample(rows: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """``most`` rows with different values of ``text``, or one of every text if there are fewer.
+    """``most`` rows with different values of ``text``, or one of every text if there are fewer, in no order.
 
-    A seeded hash of the text chooses them. It first leaves somewhat more than ``most``
-    texts on all tasks together, as a plain ordered limit would have every task send as
-    many to the driver. Where copies make these too few, more of the hash's range is
-    taken until there are enough. The range is a plain filter, so that a join in
-    ``rows`` need not move the other texts.
+    A seeded hash of the text chooses them: those with the lowest. Only hashes are sorted,
+    and only from the part of their range that should hold enough; where copies make these
+    too few, more of the range is taken. The choice is a plain filter, so that a join in
+    ``rows`` need not move the other texts. Of rows with the same text the least value of
+    every other column is taken.
     """
-    mark = F.xxhash64(F.lit(seed), "text")
-    draw = F.shiftrightunsigned(mark, 11) * F.lit(2.0 ** -53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) * F.lit(2.0 ** -53)
     wanted = 1.2 * most + 100
     part = wanted / max(1, rows.count())
-    while part < 1:
-        found = rows.where(draw <= part).select(mark.alias("mark")).distinct().count()
-        if found >= most:
+    while True:
+        drawn = rows.where(draw <= part).select(draw.alias("draw")).distinct()
+        found, last = drawn.orderBy("draw").limit(most).agg(F.count("draw"), F.max("draw")).first()
+        if found >= most or part >= 1:
             break
         part *= wanted / max(1, found)
-    return rows.where(draw <= part).dropDuplicates(["text"]).orderBy(mark, "text").limit(most)
+    others = [F.min(f"`{c}`").alias(c) for c in rows.columns if c != "text"]
+    chosen = rows.where(draw <= F.lit(last).cast("double"))
+    return chosen.groupBy("text").agg(*others).select(*[f"`{c}`" for c in rows.columns]) if others else chosen.distinct()
 
 
 def sample_each(rows: DataFrame, group: str, most: int, seed: int = 0) -> DataFrame:

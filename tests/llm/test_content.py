@@ -21,6 +21,14 @@ def test_samples_are_full_however_often_texts_repeat(spark):
     assert [bounded_sample(copies, most).distinct().count() for most in (10, 100)] == [10, 40]
 
 
+def test_samples_do_not_depend_on_the_order_of_copies(spark):
+    rows = [("a", 1, "x"), ("a", 0, "y"), ("b", 1, "z"), (None, None, None)]
+    for some in (rows, rows[::-1], []):
+        docs = spark.createDataFrame(some, "text string, quality int, draw string").coalesce(1)
+        found = {tuple(row) for row in bounded_sample(docs, 5).collect()}
+        assert found == ({("a", 0, "x"), ("b", 1, "z"), (None, None, None)} if some else set())
+
+
 def test_languages_of_held_out_texts(spark, tiny, odd):
     for folder in (tiny, odd):
         found = reports.document_languages(spark, folder).join(
@@ -100,7 +108,7 @@ def test_linked_mentions_are_added_and_proven_spans_stay():
     # Two cards side by side are one number too long for the pattern; the numbers are made up for the test.
     texts = [f"word 4111111111111111 word {i}" for i in range(50)] + ["pay 4111111111111111 5500005555555559 now"]
     model = personal_data.SkipChainModel()
-    model.fit(personal_data.Graph(texts))
+    model.fit(*personal_data.Graph(texts).situations())
     found = personal_data.find_spans(texts + PERSONAL, model)
     assert ("card_like", 4, 37) in found[50] or {("card_like", 4, 20), ("card_like", 21, 37)} <= set(found[50])
     for text, spans in zip(texts + PERSONAL, found, strict=True):
@@ -112,7 +120,7 @@ def test_proven_numbers_pull_distant_mentions_along():
     far = " and".join([" word"] * 200)
     texts = [f"call +1 (407) 555-77{i} or 12 of 300 from 1999 {far} 4111 1111 1111 1111 {far} 2024" for i in range(10, 60)]
     model = personal_data.SkipChainModel()
-    model.fit(personal_data.Graph(texts))
+    model.fit(*personal_data.Graph(texts).situations())
     for proven, others in (("+1 (407) 555-7710", ["407-555-7710", "4075557710", "407 555 7710", "(407) 555-7710"]),
                            ("4111 1111 1111 1111", ["4111.1111.1111.1111", "4111/1111/1111/1111"])):
         for other in others:
@@ -124,11 +132,24 @@ def test_proven_numbers_pull_distant_mentions_along():
 def test_every_later_mention_is_reached():
     # The number is made up for the test.
     model = personal_data.SkipChainModel()
-    model.fit(personal_data.Graph([f"+140755577{i} word 12 word 1234567 word" for i in range(10, 60)]))
+    model.fit(*personal_data.Graph([f"+140755577{i} word 12 word 1234567 word" for i in range(10, 60)]).situations())
     found = personal_data.find_spans(["+14075557710" + " word 407-555-7710" * 40], model)[0]
     assert [k for k, _, _ in found] == ["phone"] + ["phone_like"] * 40
 
 
+def test_personal_data_is_learned_from_the_ends_of_long_texts(spark):
+    # The numbers are made up for the test.
+    texts = ["word " * 10_000 + f"+1 407 555 77{i} or 407-555-77{i}, not 12" for i in range(10, 40)]
+    learned = personal_data.train(spark.createDataFrame([(text, 1) for text in texts * 2 + [None, ""]], "text string, n int"))
+    whole = personal_data.SkipChainModel()
+    whole.fit(*personal_data.Graph(texts).situations())
+    assert np.allclose(learned.look, whole.look) and np.allclose(learned.pair, whole.pair)
+    found = personal_data.find_spans([texts[0]], learned)[0]
+    assert [kind for kind, _, _ in found] == ["phone", "phone_like"]
+    nothing = personal_data.train(spark.createDataFrame([], "text string"))
+    assert not nothing.look.any() and personal_data.find_spans(["12 34", None], nothing) == [[], []]
+
+
 def test_messages_pass_until_they_settle():
     # Every token takes the label of its neighbour, the first one is a made-up address.
     model = personal_data.SkipChainModel()
