@@ -19,18 +19,17 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.vocabulary import byte_table, join_texts, split_words
+from quarry.llm.vocabulary import byte_table, split_words
 from quarry.session import ship_package, work_dir
 
 #: Bytes of text in a shard.
-SHARD = 1 << 22
+SHARD = 1 << 21
 #: Bits of the filter for frequent two-word phrases.
 FILTER = 1 << 27
 #: Phrases that a task hands over at once.
@@ -49,13 +48,15 @@ def shards(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def index_texts(lang: str, texts: list[str | None]) -> Iterator[pd.DataFrame]:
+def index_texts(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
     """One row for each shard: its words, and the number of the word before every suffix, in the suffixes' order.
 
     Suffixes are ordered by their first two words, which is all that phrases of three words
-    need. Number 0 is a break; words count from 1.
+    need. Number 0 is a break; words count from 1. ``texts`` is emptied.
     """
-    for data in shards(join_texts(texts)[0].translate(PIECES)):
+    joined = b"\n".join([*texts, b""])
+    texts.clear()
+    for data in shards(joined.translate(PIECES)):
         words = split_words(data)
         if not len(words.ids):
             continue
@@ -63,17 +64,18 @@ def index_texts(lang: str, texts: list[str | None]) -> Iterator[pd.DataFrame]:
         sequence = np.zeros(len(words.ids) + breaks[-1] + 1, np.int64)
         sequence[np.arange(len(words.ids)) + breaks] = words.ids + 1
         order = np.argsort(sequence << 32 | np.roll(sequence, -1))
-        yield pd.DataFrame({"lang": [lang], "words": [b"\n".join(words.vocabulary.to_pylist())],
-                            "preceding": [sequence[order - 1].astype(np.int32).tobytes()]})
+        yield pa.record_batch({"lang": [lang], "words": [b"\n".join(words.vocabulary.to_pylist())],
+                               "preceding": [sequence[order - 1].astype(np.int32).tobytes()]})
 
 
-def build_indexes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The indexes of one task's texts. About one shard of text waits in memory at a time."""
+def build_indexes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The indexes of one task's texts ``(lang, text)``, as UTF-8. About one shard of text waits in memory at a time."""
     waiting, sizes = defaultdict(list), defaultdict(int)
-    for frame in frames:
-        for lang, text in zip(frame["lang"], frame["text"]):
+    for batch in batches:
+        for lang, text in zip(batch["lang"], batch["text"]):
+            lang, text = lang.as_py(), text.as_py()
             waiting[lang].append(text)
-            sizes[lang] += len(text or "")
+            sizes[lang] += len(text)
             if sum(sizes.values()) >= SHARD:
                 largest = max(sizes, key=sizes.get)
                 sizes.pop(largest)
@@ -162,8 +164,9 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "phrase-indexes")
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    texts.mapInPandas(build_indexes, INDEX).write.parquet(folder)
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts.mapInArrow(build_indexes, INDEX).write.parquet(folder)
     indexes = spark.read.schema(INDEX).parquet(folder)
     bits = spark.sparkContext.broadcast(frequent_pairs(indexes, least))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
-import pandas as pd
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,10 +57,10 @@ def test_small_texts_match_a_plain_count(spark, rows):
 
 
 def test_shards_share_their_counts(spark, monkeypatch):
-    rows = [("en", "one two three. one two four, " * 3), ("en", "five one two three four!" * 4), ("de", "one two"), (None, None)]
+    rows = [("en", "one two three. one two four, " * 3), ("en", "five one two three four!" * 4), ("de", "one two"), ("und", "")]
     monkeypatch.setattr(collocations, "SHARD", 20)
-    frames = collocations.build_indexes(iter([pd.DataFrame(rows, columns=["lang", "text"])]))
-    indexes = list(collocations.read_indexes(pa.RecordBatch.from_pandas(frame) for frame in frames))
+    langs, texts = zip(*((lang, text.encode()) for lang, text in rows))
+    indexes = list(collocations.read_indexes(collocations.build_indexes(iter([pa.record_batch({"lang": langs, "text": texts})]))))
     assert len(indexes) > 5
     counts = Counter()
     for lang, index in indexes:
