@@ -145,8 +145,9 @@ def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequent_pairs(indexes: DataFrame, least: int) -> np.ndarray:
     """A filter of ``FILTER`` bits, set for every two-word phrase that occurs ``least`` times or more."""
-    frequent = indexes.mapInArrow(count_pairs, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= least)
+    # Every shard has counted its own phrases, so adding them up once more before the exchange would only take memory.
+    counted = indexes.mapInArrow(count_pairs, "mark long, n long").repartition("mark")
+    frequent = counted.groupBy("mark").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     place = F.pmod("mark", F.lit(FILTER)) + 1
     blocks = frequent.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
