@@ -69,9 +69,9 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule]) -> DataFra
               .agg(F.bool_or(own.eqNullSafe("block")).alias("blocked"), F.bool_or(own.eqNullSafe("allow")).alias("allowed"))
               .where("blocked and not allowed").select("component"))
     blocked = aliases.join(groups, "component", "left_semi").select(F.col("node").alias("blocked_url"))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    kept = [F.col(f"page.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     fit = fitting_rule(url_host("url"), url_path("url"), rules)
-    return (pages.join(blocked, F.col("url") == F.col("blocked_url"), "left")
+    return (pages.alias("page").join(blocked.alias("alias"), F.col("page.url") == F.col("alias.blocked_url"), "left")
             .select(*kept, url_host("url").alias("host"), url_path("url").alias("path"), fit["rule"].alias("rule"),
-                    F.coalesce(fit["verdict"], F.when(F.col("blocked_url").isNotNull(), "block"), F.lit("allow"))
+                    F.coalesce(fit["verdict"], F.when(F.col("alias.blocked_url").isNotNull(), "block"), F.lit("allow"))
                     .alias("verdict")))

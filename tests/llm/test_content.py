@@ -195,7 +195,7 @@ def test_blocks_travel_along_redirects(spark):
         (1, "http://A.bad.COM/x/1?q#f", "r"), (2, "https://bad.com/y", "r"), (3, "http://one.org/a", "r"),
         (4, "http://two.org/b", "r"), (5, "http://three.org", "r"), (6, None, "r"), (7, "no address", "r"),
         (7, "no address", "r"), (8, "http://notbad.com", "r"), (9, "http://mixed.org/", "r")],
-        "page_id long, url string, rule string")
+        "page_id long, url string, rule string").withColumn("blocked_url", F.lit("r"))
     links = spark.createDataFrame([
         ("http://one.org/a", "http://mid.org/"), ("http://mid.org/", "http://x.net/es/9"), (None, "http://two.org/b"),
         ("http://mixed.org/", "http://x.net/es/1"), ("http://mixed.org/", "http://good.com/")], "src string, dst string")
