@@ -177,18 +177,19 @@ def fit(vectors: np.ndarray, pooled: np.ndarray, labels: np.ndarray, hidden: int
     return model
 
 
-def train(docs: DataFrame, labelled: DataFrame, max_texts: int = 20_000, seed: int = 0) -> QualityModel:
+def train(docs: DataFrame, labelled: DataFrame, max_texts: int = 20_000, seed: int = 0,
+          draw: str | None = None) -> QualityModel:
     """A model with word vectors from all of ``docs(text)``, trained on ``labelled(text, quality)``.
 
     It learns from ``max_texts`` labelled texts at most, chosen by a seeded hash;
     only their pooled vectors reach the driver. Rows without a label are passed
     over; equal texts with different labels count as the lower one. Without labelled rows
-    every text scores 0.5.
+    every text scores 0.5. ``draw`` is a column of ``labelled`` as in ``bounded_sample``.
     """
     vectors = word_vectors(docs)
-    known = labelled.where("quality is not null and text is not null").select("quality", "text")
-    rows = bounded_sample(known, max_texts, seed).select(F.xxhash64("text").alias("place"), "quality",
-                                                         pooled_column("text", vectors).alias("pooled")).toPandas()
+    known = labelled.where("quality is not null and text is not null").select("quality", "text", *([draw] if draw else []))
+    rows = bounded_sample(known, max_texts, seed, draw).select(F.xxhash64("text").alias("place"), "quality",
+                                                               pooled_column("text", vectors).alias("pooled")).toPandas()
     # The order of arrival must not matter: batches are drawn by position.
     rows = rows.sort_values("place")
     if rows.empty:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (collocations, decontamination, language, mixing, near_duplicates, personal_data, quality, sharding,
                         toxicity)
+from quarry.llm.sampling import text_draw
 from quarry.sources.tables import read_table
 
 #: Sources weigh these in turn, share this part of all words, and are repeated this often at most.
@@ -44,7 +45,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that a document is of good quality; 0.3 or more counts as good."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    model = quality.train(docs, docs.where(~held_out()).join(labels, "doc_id"))
+    model = quality.train(docs, docs.where(~held_out()).withColumn("draw", text_draw()).join(labels, "doc_id"), draw="draw")
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.quality_column("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
