@@ -1,4 +1,4 @@
-"""How many bikes are out at once.
+"""How many bikes are out at once, and how many each station needs in the morning.
 
 Hires become events: one bike more at the start, one less at the end. The events are
 summed up per moment and put in order of time, and a running total over them gives the
@@ -8,11 +8,11 @@ starts from the total of the ranges before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.order import running_total
-from quarry.plans.trips import trips
+from quarry.plans.trips import hires_of, trips
 
 BIKES_OUT_AT_ONCE_SQL = """
 WITH hire AS (SELECT DISTINCT rental_id, start_ts, end_ts FROM bike_trips WHERE end_ts > start_ts),
@@ -25,6 +25,19 @@ SELECT moment::DATE AS ride_date, max(bikes)::BIGINT AS peak_out, arg_min(moment
 FROM level GROUP BY ALL HAVING max(bikes) > 0
 """
 
+STATION_MORNING_STOCK_SQL = """
+WITH hire AS (
+    SELECT DISTINCT rental_id, start_ts, end_ts, start_station_id, end_station_id
+    FROM bike_trips WHERE end_ts IS NULL OR end_ts >= start_ts),
+move AS (
+    SELECT start_station_id AS station_id, start_ts AS moment, 1 AS taken FROM hire UNION ALL
+    SELECT end_station_id, end_ts, -1 FROM hire WHERE end_station_id IS NOT NULL AND end_ts IS NOT NULL),
+level AS (SELECT *, sum(taken) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS surplus FROM move)
+SELECT station_id, moment::DATE AS ride_date, count(*) FILTER (taken = 1) AS departures, count(*) FILTER (taken = -1) AS arrivals,
+       greatest(max(surplus), 0)::BIGINT AS bikes_needed, greatest(-min(surplus), 0)::BIGINT AS docks_needed
+FROM level GROUP BY ALL
+"""
+
 
 def bikes_out(hires: DataFrame) -> DataFrame:
     """``moment, bikes``: how many of ``hires(start_ts, end_ts)`` are under way from each moment to the next.
@@ -52,3 +65,33 @@ def bikes_out_at_once(spark: SparkSession, folder: str) -> DataFrame:
     peak = F.min(F.struct((-F.col("bikes")).alias("fewer"), "moment"))
     return bikes_out(hires).groupBy(F.to_date("moment").alias("ride_date")).agg(peak.alias("peak")).where("peak.fewer < 0").select(
         "ride_date", (-F.col("peak.fewer")).alias("peak_out"), F.col("peak.moment").alias("peak_at"))
+
+
+def morning_stock(hires: DataFrame) -> DataFrame:
+    """Per station and date: departures, arrivals, and the bikes and free docks needed at midnight to serve them all.
+
+    ``hires(start_ts, end_ts, start_station_id, end_station_id)`` that end before they start are
+    left out, and those without an end never arrive. What happens at the same moment counts
+    together. The surplus of departures is followed within each minute first and then over the
+    minutes of a day, so a busy station's day is shared among tasks.
+    """
+    moves = hires.where("end_ts is null or end_ts >= start_ts").select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("start_ts").alias("moment"), F.lit(1).alias("taken")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("end_ts").alias("moment"), F.lit(-1).alias("taken")))))
+    moves = moves.where("station_id is not null and moment is not null").withColumn("minute", F.date_trunc("minute", "moment").cast("timestamp_ntz"))
+    # In this order, rows of one moment share their sum.
+    within = F.sum("taken").over(Window.partitionBy("station_id", "minute").orderBy("moment"))
+    minutes = moves.withColumn("surplus", within).groupBy("station_id", "minute").agg(
+        F.count_if(F.col("taken") > 0).alias("departures"), F.count_if(F.col("taken") < 0).alias("arrivals"),
+        F.max("surplus").alias("most"), F.min("surplus").alias("least")).withColumn("ride_date", F.to_date("minute"))
+    earlier = Window.partitionBy("station_id", "ride_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("departures") - F.col("arrivals")).over(earlier), F.lit(0))
+    return minutes.withColumn("before", before).groupBy("station_id", "ride_date").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
+        F.greatest(F.max(F.col("before") + F.col("most")), F.lit(0)).alias("bikes_needed"),
+        F.greatest(-F.min(F.col("before") + F.col("least")), F.lit(0)).alias("docks_needed"))
+
+
+def station_morning_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """The bikes and free docks with which each station gets through a day without running empty or full."""
+    return morning_stock(hires_of(spark, folder, ["start_ts", "end_ts", "start_station_id", "end_station_id"]))

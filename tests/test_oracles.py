@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import (baskets, bikes, bikes_sql, churn, customers, customers_sql, findings, fleet, retention, reviews,
-                          sales, sales_quality, sales_reports, sales_sql, segments, segments_sql, series, trips, trips_sql)
+from quarry.plans import (baskets, bikes, bikes_sql, churn, customers, customers_sql, findings, fleet, restatements, retention,
+                          reviews, sales, sales_quality, sales_reports, sales_sql, segments, segments_sql, series, trips, trips_sql)
 from tests.compare import assert_matches_sql
 
 CASES = {
@@ -87,6 +87,8 @@ CASES = {
     "loyalty_tier_kpis": (segments.loyalty_tier_kpis, segments_sql.LOYALTY_TIER_KPIS_SQL),
     "meal_deal_pairs": (baskets.meal_deal_pairs, baskets.MEAL_DEAL_PAIRS_SQL),
     "bikes_out_at_once": (fleet.bikes_out_at_once, fleet.BIKES_OUT_AT_ONCE_SQL),
+    "station_morning_stock": (fleet.station_morning_stock, fleet.STATION_MORNING_STOCK_SQL),
+    "sales_restatements": (restatements.sales_restatements, restatements.SALES_RESTATEMENTS_SQL),
     "bike_hours_gap_fill": (series.bike_hours_gap_fill, series.BIKE_HOURS_GAP_FILL_SQL),
     "customer_retention_cohorts": (retention.customer_retention_cohorts, retention.CUSTOMER_RETENTION_COHORTS_SQL),
     "unsold_menu_items": (segments.unsold_menu_items, segments_sql.UNSOLD_MENU_ITEMS_SQL),
