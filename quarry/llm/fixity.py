@@ -18,11 +18,17 @@ RANGE_BITS = 20
 FAN_BITS = 4
 
 
-def warc_record(url: str | Column, body: str | Column) -> Column:
-    """A WARC/1.1 resource record, headers and body, as bytes."""
+def warc_record(url: str | Column, body: str | Column, record_id: str | Column, captured: str | Column) -> Column:
+    """A WARC/1.1 resource record, headers and body, as bytes.
+
+    ``record_id`` is a UUID and ``captured`` a ``timestamp_ntz`` in UTC. Nulls are written as empty values.
+    """
+    captured = F.coalesce(F.date_format(captured, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(""))
+    record_id = F.coalesce(F.col(record_id) if isinstance(record_id, str) else record_id, F.lit(""))
     body = F.coalesce(F.col(body) if isinstance(body, str) else body, F.lit(""))
     url = F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit(""))
-    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: "), url,
+    head = F.concat(F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), record_id,
+                    F.lit(">\r\nWARC-Date: "), captured, F.lit("\r\nWARC-Target-URI: "), url,
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
                     F.lit("\r\n\r\n"))
     return F.encode(F.concat(head, body, F.lit("\r\n\r\n")), "UTF-8")
@@ -36,15 +42,18 @@ def record_hashes(records: DataFrame) -> DataFrame:
 
 
 def range_hashes(hashes: DataFrame, height: int) -> list[DataFrame]:
-    """The levels ``(archive, span, digest)`` of the hash trees, lowest first; the last has one root per archive."""
+    """The levels ``(archive, span, digest)`` of the hash trees, lowest first; the last has one root per archive.
+
+    Each level is stored and made from the one below it, so records are hashed over once.
+    """
     def digest(*parts: str) -> Column:
         return F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(*parts)))), 256).alias("digest")
 
     levels = [hashes.groupBy("archive", F.shiftright("offset", RANGE_BITS).alias("span"))
-              .agg(digest("offset", "bytes", "digest"))]
+              .agg(digest("offset", "bytes", "digest")).checkpoint()]
     for _ in range(height):
         levels.append(levels[-1].groupBy("archive", F.shiftright("span", FAN_BITS).alias("above"))
-                      .agg(digest("span", "digest")).withColumnRenamed("above", "span"))
+                      .agg(digest("span", "digest")).withColumnRenamed("above", "span").checkpoint())
     return levels
 
 

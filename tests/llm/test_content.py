@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import language, personal_data, quality, reports
 from quarry.llm.decontamination import ItemIndex, drop_leaks, find_leaks
-from quarry.llm.fixity import damaged_records
+from quarry.llm.fixity import damaged_records, warc_record
 from quarry.llm.sampling import bounded_sample
 from quarry.llm.url_rules import Rule, declared_links, judge_urls
 
@@ -214,6 +214,16 @@ def test_canonical_links_and_redirects_are_read(spark):
     assert sorted(r.dst for r in declared_links(pages).collect()) == ["https://a.org/1", "https://b.org/2"]
 
 
+def test_archive_records_name_all_that_the_format_requires(spark):
+    rows = spark.createDataFrame([("http://a.example/", "é", "6ba7b810-9dad-11d1-80b4-00c04fd430c8"), (None, None, None)], "url string, html string, id string")
+    first, second = (row[0].decode() for row in rows.select(warc_record(
+        "url", "html", "id", F.when(F.col("id").isNotNull(), F.lit("2024-05-01 10:20:30").cast("timestamp_ntz")))).collect())
+    assert first == ("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:6ba7b810-9dad-11d1-80b4-00c04fd430c8>\r\n"
+                     "WARC-Date: 2024-05-01T10:20:30Z\r\nWARC-Target-URI: http://a.example/\r\nContent-Type: text/html\r\n"
+                     "Content-Length: 2\r\n\r\né\r\n\r\n")
+    assert "Content-Length: 0\r\n\r\n\r\n\r\n" in second
+
+
 def test_damage_is_found_where_it_is(spark):
     kept = spark.range(3000).select(
         F.when(F.col("id") % 3 > 0, F.lit("big")).when(F.col("id") > 9, F.lit("small")).alias("archive"),
