@@ -107,6 +107,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, max_epochs:
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``mix_sources`` as many times as it is taken."""
+    """The mix itself: every row of ``mix_sources`` as many times as it is taken, numbered by ``epoch``.
+
+    Another column of that name is replaced.
+    """
     return mixed.where("times > 0").select(
-        *mixed.columns, F.explode(F.expr("sequence(1L, times)")).alias("epoch"))
+        *(f"`{c}`" for c in mixed.columns if c != "epoch"), F.explode(F.expr("sequence(1L, times)")).alias("epoch"))
