@@ -9,6 +9,7 @@ tables the documents belong to.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, language, mixing, near_duplicates, reports, sharding
 from quarry.session import work_dir
@@ -44,8 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources meet their target weights."""
-    return mixing.repeat_rows(mixing.mix_sources(docs, **reports.MIX)).select(*docs.columns)
+    """Repeat and thin out documents until the sources meet their target weights. All their columns stay as they are."""
+    whole = docs.select("doc_id", "text", "source", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    return mixing.repeat_rows(mixing.mix_sources(whole, **reports.MIX)).select("document.*")
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
