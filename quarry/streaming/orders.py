@@ -31,8 +31,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.calendar import month_start, ntz_to_instant
 from quarry.operators.kpi import kpis, per_order
 from quarry.plans.sales import item_key
-from quarry.session import ship_package
 from quarry.sources.tables import PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
 from quarry.streaming.sinks import append_changes, newest_rows, partition_filter, touched_partitions
 
 LATENESS: str | None = None
@@ -41,13 +41,9 @@ KPI_TABLE_COLUMNS = ("order_date", "total_revenue", "avg_order_value", "total_un
 
 
 def order_feeds(spark: SparkSession, orders_source: str, lines_source: str,
-                max_files_per_trigger: int = 1) -> tuple[DataFrame, DataFrame]:
-    ship_package(spark)
-    orders = (spark.readStream.schema(PIZZA_ORDERS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(orders_source))
-    lines = (spark.readStream.schema(PIZZA_ORDER_LINES_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(lines_source))
-    return orders, lines
+                max_bytes_per_trigger: int = BATCH_BYTES) -> tuple[DataFrame, DataFrame]:
+    return (parquet_feed(spark, PIZZA_ORDERS_SCHEMA, orders_source, max_bytes_per_trigger),
+            parquet_feed(spark, PIZZA_ORDER_LINES_SCHEMA, lines_source, max_bytes_per_trigger))
 
 
 def streamed_sales_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame,
@@ -97,10 +93,10 @@ def refresh_daily_kpis(store: str, output: str):
 
 def start_daily_order_kpis(spark: SparkSession, orders_source: str, lines_source: str, menu: DataFrame, store: str,
                            output: str, checkpoint: str, lateness: str | None = LATENESS,
-                           max_files_per_trigger: int = 1,
+                           max_bytes_per_trigger: int = BATCH_BYTES,
                            until_caught_up: bool = True) -> StreamingQuery:
     """Keep the daily KPI table at ``output`` current from the two feeds."""
-    orders, lines = order_feeds(spark, orders_source, lines_source, max_files_per_trigger)
+    orders, lines = order_feeds(spark, orders_source, lines_source, max_bytes_per_trigger)
     joined = streamed_sales_lines(orders, lines, menu, lateness)
     writer = (joined.writeStream.outputMode("append").foreachBatch(refresh_daily_kpis(store, output))
               .option("checkpointLocation", checkpoint))

@@ -148,6 +148,21 @@ def test_a_batch_that_fails_midway_loses_no_earlier_count(spark, tmp_path, monke
     assert _departures(spark, out) == want
 
 
+def _micro_batches(checkpoint):
+    return len([path for path in (checkpoint / "commits").iterdir() if path.name.isdigit()])
+
+
+def test_a_backlog_of_order_files_takes_one_micro_batch(spark, tmp_path):
+    base, day = str(tmp_path), T(2024, 3, 1, 12)
+    for n in range(3):
+        _append(spark, [(n, n, 1, "a_s", 2, Decimal("5.00"), Decimal("10.00"), day)], PIZZA_ORDER_LINES_SCHEMA, f"{base}/l")
+        _append(spark, [(n, day, 101, 9, "web", day)], PIZZA_ORDERS_SCHEMA, f"{base}/o")
+    orders.start_daily_order_kpis(spark, f"{base}/o", f"{base}/l", spark.createDataFrame([("a_s",)], "item_id string"),
+                                  f"{base}/store", f"{base}/out", f"{base}/ck").awaitTermination()
+    assert [row["total_orders"] for row in orders.daily_kpi_table(spark, f"{base}/out").collect()] == [3]
+    assert _micro_batches(tmp_path / "ck") == 1
+
+
 def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     append = sinks.append_changes(out)
