@@ -23,19 +23,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.calendar import instant_to_ntz, ntz_to_instant
-from quarry.session import ship_package
 from quarry.sources.tables import BIKE_TRIPS_SCHEMA
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
 from quarry.streaming.sinks import append_changes, newest_rows
 
 LATENESS: str | None = None
 KEYS = ("start_station_id", "window_start")
 
 
-def hire_feed(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def hire_feed(spark: SparkSession, source: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The hire feed folder as a stream of raw rows, oldest files first."""
-    ship_package(spark)
-    return (spark.readStream.schema(BIKE_TRIPS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+    return parquet_feed(spark, BIKE_TRIPS_SCHEMA, source, max_bytes_per_trigger)
 
 
 def distinct_hires(feed: DataFrame, lateness: str | None = LATENESS) -> DataFrame:
@@ -75,17 +73,17 @@ def _run(counts: DataFrame, output: str, checkpoint: str, until_caught_up: bool)
 
 
 def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str | None = LATENESS,
-                       max_files_per_trigger: int = 1, until_caught_up: bool = True) -> StreamingQuery:
+                       max_bytes_per_trigger: int = BATCH_BYTES, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with hourly hires per station from the feed at ``source``."""
-    counts = hourly_station_hires(hire_feed(spark, source, max_files_per_trigger), lateness)
+    counts = hourly_station_hires(hire_feed(spark, source, max_bytes_per_trigger), lateness)
     return _run(counts, output, checkpoint, until_caught_up)
 
 
 def start_station_departures(spark: SparkSession, source: str, output: str, checkpoint: str,
-                             lateness: str | None = LATENESS, max_files_per_trigger: int = 1,
+                             lateness: str | None = LATENESS, max_bytes_per_trigger: int = BATCH_BYTES,
                              until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with sliding one-hour departures per station."""
-    counts = sliding_station_departures(hire_feed(spark, source, max_files_per_trigger), lateness)
+    counts = sliding_station_departures(hire_feed(spark, source, max_bytes_per_trigger), lateness)
     return _run(counts, output, checkpoint, until_caught_up)
 
 

@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.prepare import prepare_bike_share
-from quarry.session import ship_package
 from quarry.sources.tables import BIKE_HOURS_SCHEMA
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
 
 
-def readings_feed(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    ship_package(spark)
-    return (spark.readStream.schema(BIKE_HOURS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source))
+def readings_feed(spark: SparkSession, source: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    return parquet_feed(spark, BIKE_HOURS_SCHEMA, source, max_bytes_per_trigger)
 
 
 def prepared_readings(feed: DataFrame) -> DataFrame:
@@ -31,9 +29,9 @@ def prepared_readings(feed: DataFrame) -> DataFrame:
 
 
 def start_bike_hours_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            max_files_per_trigger: int = 1, until_caught_up: bool = True) -> StreamingQuery:
+                            max_bytes_per_trigger: int = BATCH_BYTES, until_caught_up: bool = True) -> StreamingQuery:
     """Append every new prepared reading of ``source`` once to the Parquet table ``output``."""
-    writer = (prepared_readings(readings_feed(spark, source, max_files_per_trigger))
+    writer = (prepared_readings(readings_feed(spark, source, max_bytes_per_trigger))
               .writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")

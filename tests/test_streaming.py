@@ -163,6 +163,19 @@ def test_a_backlog_of_order_files_takes_one_micro_batch(spark, tmp_path):
     assert _micro_batches(tmp_path / "ck") == 1
 
 
+def _hire_files(spark, feed):
+    for n in range(3):
+        _append(spark, [_hire(n, T(2024, 1, 1, 8, 5), 5)], BIKE_TRIPS_SCHEMA, feed)
+
+
+def test_a_backlog_of_hire_files_takes_one_micro_batch_of_departures(spark, tmp_path):
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _hire_files(spark, feed)
+    hires.start_station_departures(spark, feed, out, ck).awaitTermination()
+    assert [r["departures"] for r in hires.station_departures_table(spark, out).collect()] == [3] * 4
+    assert _micro_batches(tmp_path / "ck") == 1
+
+
 def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     append = sinks.append_changes(out)
