@@ -6,12 +6,12 @@ and the first row of each ranking is an aggregate that every task merges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.calendar import day_name, month_name
 from quarry.operators.kpi import MONEY_SUM, money_sum
-from quarry.plans.sales import in_period, order_items, regroup, sales_tables
+from quarry.plans.sales import in_period, order_items, sales_tables
 from quarry.plans.sales_quality import output_folder
 
 
@@ -23,19 +23,24 @@ def sales_findings(lines: DataFrame, orders: DataFrame, menu: DataFrame, start:
     and month by orders, and top category and size by revenue.
 
     All findings come from one pass over the tables. Every (order, item) row is
-    expanded to its groups (all, pizza, weekday, month, category, size) and
-    reduced per order, which keeps its ``order_id`` partitioning, then per group.
+    expanded to its groups (all, pizza, weekday, month, category, size) and summed up per
+    group at once. It counts as an order of those groups in which no earlier row of its order
+    is, so only the items of one order are ever held together, not all orders of a task.
     The few group rows yield the KPIs and the first of each ranking.
     """
     items = (order_items(lines, orders, menu, header=("order_ts",))
              .where(in_period("order_ts", start, months)))
     groups = {"all": F.lit(""), "pizza": F.col("item_name"), "weekday": day_name("order_ts"),
               "month": month_name("order_ts"), "category": F.col("category"), "size": F.col("item_size")}
-    expanded = items.select("order_id", "revenue", "units", "n_lines", F.inline(F.array(*[
-        F.struct(F.lit(group).alias("group"), label.alias("label")) for group, label in groups.items()])))
-    per_group = (regroup(expanded, ["order_id", "group", "label"]).groupBy("group", "label")
-                 .agg(money_sum("revenue").alias("revenue"), F.sum("units").alias("units"),
-                      F.count(F.lit(1)).alias("orders")))
+    earlier = Window.partitionBy("order_id").rowsBetween(Window.unboundedPreceding, -1)
+    labelled = items.select("order_id", "revenue", "units", *[F.struct(label.alias("label")).alias(group) for group, label in groups.items()])
+    first_rows = labelled.select("revenue", "units", *groups, *[
+        (~F.array_contains(F.collect_set(group).over(earlier), F.col(group))).alias(f"new_{group}") for group in groups])
+    expanded = first_rows.select("revenue", "units", F.inline(F.array(*[
+        F.struct(F.lit(group).alias("group"), F.col(group)["label"].alias("label"), F.col(f"new_{group}").alias("new"))
+        for group in groups])))
+    per_group = expanded.groupBy("group", "label").agg(
+        money_sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.count_if("new").alias("orders"))
     # Lets the KPIs exist in a period without orders.
     nothing = lines.sparkSession.range(1).select(
         F.lit("all").alias("group"), F.lit("").alias("label"), F.lit(None).cast(MONEY_SUM).alias("revenue"),

@@ -8,8 +8,9 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.plans import audiences, fleet, restatements, suggestions
+from quarry.plans import audiences, findings, fleet, restatements, suggestions
 from quarry.sources.tables import PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
 from tests.test_customer_and_fleet_plans import line, order, save
 
@@ -111,3 +112,19 @@ def test_suggestions_stay_within_a_taste(spark, scratch):
         assert set(found[customer]) == {1, 2, 3} and not had[customer] & set(found[customer].values())
         assert {name[0] for name in found[customer].values()} == {"a" if customer % 2 else "b"}
     assert len(set(found[0].values())) == 3
+
+
+def test_sales_findings_hold_no_row_per_order_and_group(spark):
+    day = T(2024, 3, 1, 12)
+    menu = spark.createDataFrame([("a_s", "alpha", "Classic", "S", ["x"]), ("a_l", "alpha", "Classic", "L", ["x"]), ("b_s", "beta", "Veggie", "S", ["x"])],
+                                 "item_id string, pizza_name string, category string, item_size string, ingredients array<string>")
+    lines = spark.createDataFrame([(1, 1, "a_s", 1, 5), (2, 1, "a_l", 1, 9), (3, 1, "b_s", 1, 6), (4, 2, "b_s", 4, 24), (4, 2, "b_s", 4, 24)],
+                                  "line_id long, order_id long, item_id string, quantity long, total_price long").withColumn(
+                                      "total_price", F.col("total_price").cast("decimal(18,2)"))
+    orders = spark.createDataFrame([(1, day), (2, day), (2, day)], "order_id long, order_ts timestamp_ntz")
+    report = findings.sales_findings(lines, orders, menu)
+    found = {row["finding"]: (row["value_text"], row["value_number"]) for row in report.collect()}
+    assert found["total_orders"] == (None, 2.0) and found["peak_weekday"] == ("Friday", 2.0)
+    assert found["top_pizza_by_orders"] == ("beta", 2.0) and found["bottom_pizza_by_orders"] == ("alpha", 1.0)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [order_id" in line and "label" in line]
