@@ -72,21 +72,21 @@ def morning_stock(hires: DataFrame) -> DataFrame:
 
     ``hires(start_ts, end_ts, start_station_id, end_station_id)`` that end before they start are
     left out, and those without an end never arrive. What happens at the same moment counts
-    together. The surplus of departures is followed within each minute first and then over the
-    minutes of a day, so a busy station's day is shared among tasks.
+    together. The surplus of departures is followed within each hour first and then over the
+    hours of a day, so a busy station's day is shared among tasks, and few rows are left of it.
     """
     moves = hires.where("end_ts is null or end_ts >= start_ts").select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("start_ts").alias("moment"), F.lit(1).alias("taken")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("end_ts").alias("moment"), F.lit(-1).alias("taken")))))
-    moves = moves.where("station_id is not null and moment is not null").withColumn("minute", F.date_trunc("minute", "moment").cast("timestamp_ntz"))
+    moves = moves.where("station_id is not null and moment is not null").withColumn("hour", F.date_trunc("hour", "moment").cast("timestamp_ntz"))
     # In this order, rows of one moment share their sum.
-    within = F.sum("taken").over(Window.partitionBy("station_id", "minute").orderBy("moment"))
-    minutes = moves.withColumn("surplus", within).groupBy("station_id", "minute").agg(
+    within = F.sum("taken").over(Window.partitionBy("station_id", "hour").orderBy("moment"))
+    hours = moves.withColumn("surplus", within).groupBy("station_id", "hour").agg(
         F.count_if(F.col("taken") > 0).alias("departures"), F.count_if(F.col("taken") < 0).alias("arrivals"),
-        F.max("surplus").alias("most"), F.min("surplus").alias("least")).withColumn("ride_date", F.to_date("minute"))
-    earlier = Window.partitionBy("station_id", "ride_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        F.max("surplus").alias("most"), F.min("surplus").alias("least")).withColumn("ride_date", F.to_date("hour"))
+    earlier = Window.partitionBy("station_id", "ride_date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("departures") - F.col("arrivals")).over(earlier), F.lit(0))
-    return minutes.withColumn("before", before).groupBy("station_id", "ride_date").agg(
+    return hours.withColumn("before", before).groupBy("station_id", "ride_date").agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"),
         F.greatest(F.max(F.col("before") + F.col("most")), F.lit(0)).alias("bikes_needed"),
         F.greatest(-F.min(F.col("before") + F.col("least")), F.lit(0)).alias("docks_needed"))

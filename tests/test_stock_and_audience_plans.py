@@ -114,6 +114,15 @@ def test_suggestions_stay_within_a_taste(spark, scratch):
     assert len(set(found[0].values())) == 3
 
 
+def test_a_day_of_a_station_is_followed_by_the_hour(spark):
+    hires = spark.createDataFrame([(T(2024, 1, 1, 8, n), T(2024, 1, 1, 9, n), 1, 2) for n in range(60)],
+                                  "start_ts timestamp_ntz, end_ts timestamp_ntz, start_station_id long, end_station_id long")
+    stock = fleet.morning_stock(hires)
+    assert sorted(tuple(row)[2:] for row in stock.collect()) == [(0, 60, 0, 60), (60, 0, 60, 0)]
+    plan = stock._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_trunc(hour" in plan and "date_trunc(minute" not in plan
+
+
 def test_sales_findings_hold_no_row_per_order_and_group(spark):
     day = T(2024, 3, 1, 12)
     menu = spark.createDataFrame([("a_s", "alpha", "Classic", "S", ["x"]), ("a_l", "alpha", "Classic", "L", ["x"]), ("b_s", "beta", "Veggie", "S", ["x"])],
