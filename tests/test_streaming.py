@@ -176,6 +176,16 @@ def test_a_backlog_of_hire_files_takes_one_micro_batch_of_departures(spark, tmp_
     assert _micro_batches(tmp_path / "ck") == 1
 
 
+def test_hourly_rides_take_a_backlog_at_once_or_in_batches_of_the_given_bytes(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _hire_files(spark, feed)
+    for name, size, batches in (("whole", {}, 1), ("small", {"max_bytes_per_trigger": 1}, 3)):
+        out, ck = str(tmp_path / name), str(tmp_path / f"{name}_ck")
+        hires.start_hourly_rides(spark, feed, out, ck, **size).awaitTermination()
+        assert _departures(spark, out) == {(5, 8): 3}
+        assert _micro_batches(tmp_path / f"{name}_ck") == batches
+
+
 def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     append = sinks.append_changes(out)
