@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.calendar import instant_to_ntz, ntz_to_instant
 from quarry.sources.tables import BIKE_TRIPS_SCHEMA
-from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed, start
 from quarry.streaming.sinks import append_changes, newest_rows
 
 LATENESS: str | None = None
@@ -50,8 +50,7 @@ def hourly_station_hires(feed: DataFrame, lateness: str | None = LATENESS) -> Da
     g = h.groupBy("start_station_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.count(F.when(F.col("bike_type") == "electric", 1)).alias("n_electric"))
-    start = instant_to_ntz(F.col("w.start"))
-    return g.select("start_station_id", start.alias("window_start"), "n_trips", "n_electric")
+    return g.select("start_station_id", instant_to_ntz(F.col("w.start")).alias("window_start"), "n_trips", "n_electric")
 
 
 def sliding_station_departures(feed: DataFrame, lateness: str | None = LATENESS, length: str = "1 hour",
@@ -60,23 +59,21 @@ def sliding_station_departures(feed: DataFrame, lateness: str | None = LATENESS,
     h = distinct_hires(feed, lateness)
     g = h.groupBy("start_station_id", F.window("event_time", length, every).alias("w")).agg(
         F.count(F.lit(1)).alias("departures"))
-    start = instant_to_ntz(F.col("w.start"))
-    return g.select("start_station_id", start.alias("window_start"), "departures")
+    return g.select("start_station_id", instant_to_ntz(F.col("w.start")).alias("window_start"), "departures")
 
 
-def _run(counts: DataFrame, output: str, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
+def _run(spark: SparkSession, counts: DataFrame, output: str, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(append_changes(output))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(spark, writer, until_caught_up)
 
 
 def start_hourly_rides(spark: SparkSession, source: str, output: str, checkpoint: str, lateness: str | None = LATENESS,
                        max_bytes_per_trigger: int = BATCH_BYTES, until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with hourly hires per station from the feed at ``source``."""
     counts = hourly_station_hires(hire_feed(spark, source, max_bytes_per_trigger), lateness)
-    return _run(counts, output, checkpoint, until_caught_up)
+    return _run(spark, counts, output, checkpoint, until_caught_up)
 
 
 def start_station_departures(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -84,7 +81,7 @@ def start_station_departures(spark: SparkSession, source: str, output: str, chec
                              until_caught_up: bool = True) -> StreamingQuery:
     """Keep ``output`` current with sliding one-hour departures per station."""
     counts = sliding_station_departures(hire_feed(spark, source, max_bytes_per_trigger), lateness)
-    return _run(counts, output, checkpoint, until_caught_up)
+    return _run(spark, counts, output, checkpoint, until_caught_up)
 
 
 def hourly_rides_table(spark: SparkSession, output: str) -> DataFrame:

@@ -32,7 +32,7 @@ from quarry.functions.calendar import month_start, ntz_to_instant
 from quarry.operators.kpi import kpis, per_order
 from quarry.plans.sales import item_key
 from quarry.sources.tables import PIZZA_ORDER_LINES_SCHEMA, PIZZA_ORDERS_SCHEMA
-from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed, start
 from quarry.streaming.sinks import append_changes, newest_rows, partition_filter, touched_partitions
 
 LATENESS: str | None = None
@@ -100,8 +100,7 @@ def start_daily_order_kpis(spark: SparkSession, orders_source: str, lines_source
     joined = streamed_sales_lines(orders, lines, menu, lateness)
     writer = (joined.writeStream.outputMode("append").foreachBatch(refresh_daily_kpis(store, output))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(spark, writer, until_caught_up)
 
 
 def daily_kpi_table(spark: SparkSession, output: str) -> DataFrame:

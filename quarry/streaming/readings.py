@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.prepare import prepare_bike_share
 from quarry.sources.tables import BIKE_HOURS_SCHEMA
-from quarry.streaming.feeds import BATCH_BYTES, parquet_feed
+from quarry.streaming.feeds import BATCH_BYTES, parquet_feed, start
 
 
 def readings_feed(spark: SparkSession, source: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
@@ -34,8 +34,7 @@ def start_bike_hours_ingest(spark: SparkSession, source: str, output: str, check
     writer = (prepared_readings(readings_feed(spark, source, max_bytes_per_trigger))
               .writeStream.format("parquet").outputMode("append")
               .option("path", output).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start(spark, writer, until_caught_up)
 
 
 def prepared_table(spark: SparkSession, output: str) -> DataFrame:

@@ -186,6 +186,22 @@ def test_hourly_rides_take_a_backlog_at_once_or_in_batches_of_the_given_bytes(sp
         assert _micro_batches(tmp_path / f"{name}_ck") == batches
 
 
+def test_state_is_kept_on_disk_in_a_session_that_names_no_state_store(spark, tmp_path):
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _hire_files(spark, feed)
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.unset(store)
+    try:
+        query = hires.start_hourly_rides(spark, feed, out, ck)
+        assert spark.conf.get(store, None) is None
+        query.awaitTermination()
+    finally:
+        spark.conf.set(store, before)
+    operators = query.lastProgress["stateOperators"]
+    assert len(operators) == 2 and all("rocksdbPutCount" in operator["customMetrics"] for operator in operators)
+
+
 def test_compaction_keeps_the_newest_rows(spark, tmp_path):
     out = str(tmp_path / "out")
     append = sinks.append_changes(out)
