@@ -7,6 +7,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+
 from quarry.plans import themes, waiting
 from quarry.sources.tables import PIZZA_ORDERS_SCHEMA
 from tests.test_customer_and_fleet_plans import order, save
@@ -47,6 +49,24 @@ def test_waits_without_a_second_order_are_unknown(spark, scratch):
     assert sorted(tuple(row) for row in waiting.next_order_wait(spark, scratch).collect()) == [(1, None), (2, None)]
 
 
+def test_digamma():
+    known = {0.1: -10.4237549404, 0.5: -1.9635100260, 1.0: -0.5772156649, 10.0: 2.2517525890, 1e6: 13.8155100580}
+    found = np.log(themes.exp_digamma(np.array(list(known))))
+    assert np.abs(found - list(known.values())).max() < 1e-5
+
+
+def test_each_pass_shares_out_every_word_of_every_review(spark):
+    # Invented reviews; one is longer than the words that are worked on at once.
+    bags = [["crust", "slow"], ["crust", "crust", "warm"], ["slow"], [f"w{n}" for n in range(themes.TOGETHER + 5)], ["warm", "slow"]] * 3
+    model = themes.fit_themes(spark.createDataFrame([(bag,) for bag in bags], "bag array<string>"), passes=2)
+    shared = dict(zip(model.vocabulary, (model.strengths - themes.PRIOR).sum(axis=1)))
+    for word, uses, reviews in (("crust", 9, 6), ("slow", 9, 9), ("warm", 6, 6), ("w7", 3, 3)):
+        assert math.isclose(shared[word], uses * math.log(16 / (reviews + 1)), rel_tol=1e-6)
+    asked = spark.createDataFrame([(["unheard"],), (["slow"],)], "bag array<string>")
+    weights = {row["bag"][0]: row["weight"] for row in themes.strongest_theme(model, asked).collect()}
+    assert math.isclose(weights["unheard"], 1 / themes.THEMES) and weights["slow"] > 1 / themes.THEMES
+
+
 def test_planted_themes_are_found(spark, scratch):
     draw, rows = random.Random(9), []
 
